@@ -20,7 +20,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def csv_cells(line: Column) -> Column:

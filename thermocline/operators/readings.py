@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import (
     NUMERIC_FIELDS,
     READING_FIELDS,
@@ -233,3 +234,93 @@ def late_messages(messages: DataFrame, threshold_seconds: float = 600.0) -> Data
         F.col("timestamp").alias("broker_time"),
         lateness.alias("lateness_seconds"),
     ).where(F.col("lateness_seconds") > F.lit(threshold_seconds))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+
+_DECODED = _sql.decoded_messages()
+_REASON = f"""CASE
+  WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+  WHEN NOT is_object THEN 'not_object'
+  WHEN timestamp_utc IS NULL OR timestamp_epoch IS NULL OR temp_f IS NULL OR temp_c IS NULL OR device_id IS NULL
+    THEN 'missing_field'
+  WHEN isnan(timestamp_epoch) OR isnan(temp_f) OR isnan(temp_c) OR isnan(device_id) THEN 'nan'
+  WHEN {_sql.parse_time('timestamp_utc')} IS NULL THEN 'bad_time'
+END"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", timestamp_utc, timestamp_epoch, temp_f, temp_c, device_id
+FROM ({_DECODED})"""
+
+
+def _clean_sql(day_first: bool) -> str:
+    return f"""
+SELECT topic, "partition", "offset", ts AS "timestamp", timestamp_epoch, temp_f, temp_c, device_id
+FROM (SELECT *, {_sql.parse_time('timestamp_utc', day_first)} AS ts FROM ({_DECODED}) WHERE {_sql.COMPLETE})
+WHERE ts IS NOT NULL"""
+
+
+CLEAN_READINGS_SQL = _clean_sql(True)
+CLEAN_READINGS_MONTH_FIRST_SQL = _clean_sql(False)
+
+QUARANTINE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", reason, decode(value) AS payload
+FROM (SELECT *, {_REASON} AS reason FROM ({_DECODED}))
+WHERE reason IS NOT NULL"""
+
+REJECTION_SUMMARY_SQL = f"""
+SELECT CAST({_sql.utc('"timestamp"')} AS DATE) AS day, coalesce({_REASON}, 'kept') AS status, count(*) AS messages
+FROM ({_DECODED})
+GROUP BY 1, 2"""
+
+
+def _profile_field(name: str) -> str:
+    path = f"'$.\"{name}\"'"
+    wrong = (
+        f"{_sql.json_number('timestamp_utc')} IS NOT NULL" if name == "timestamp_utc"
+        else f"{_sql.json_number(name)} IS NULL"
+    )
+    non_finite = "false" if name == "timestamp_utc" else f"(isnan({name}) OR isinf({name}))"
+    category = f"""CASE
+      WHEN NOT json_exists(t, {path}) THEN 'absent'
+      WHEN json_type(json_extract(t, {path})) = 'NULL' THEN 'null_value'
+      WHEN {wrong} THEN 'wrong_type'
+      WHEN {non_finite} THEN 'non_finite'
+      ELSE 'usable' END"""
+    return f"""
+SELECT '{name}' AS field, count(*) AS messages,
+       count(*) FILTER (WHERE c = 'absent') AS absent,
+       count(*) FILTER (WHERE c = 'null_value') AS null_value,
+       count(*) FILTER (WHERE c = 'wrong_type') AS wrong_type,
+       count(*) FILTER (WHERE c = 'non_finite') AS non_finite,
+       count(*) FILTER (WHERE c = 'usable') AS usable
+FROM (SELECT {category} AS c FROM ({_DECODED}) WHERE is_object)"""
+
+
+MESSAGE_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(_profile_field(n) for n in READING_FIELDS)
+
+TIME_TEXT_AUDIT_SQL = f"""
+SELECT topic, "partition", "offset", timestamp_utc, epoch_minute, day_first, month_first,
+       CASE WHEN day_first = epoch_minute AND month_first = epoch_minute THEN 'both'
+            WHEN day_first = epoch_minute THEN 'day_first'
+            WHEN month_first = epoch_minute THEN 'month_first'
+            ELSE 'neither' END AS verdict
+FROM (
+  SELECT *, {_sql.epoch_floor('timestamp_epoch', 60)} AS epoch_minute,
+         {_sql.parse_time('timestamp_utc', True)} AS day_first,
+         {_sql.parse_time('timestamp_utc', False)} AS month_first
+  FROM ({_DECODED})
+  WHERE timestamp_utc IS NOT NULL AND {_sql.finite('timestamp_epoch')}
+)"""
+
+UNIT_MISMATCH_READINGS_SQL = f"""
+SELECT topic, "partition", "offset", device_id, temp_f, temp_c, expected_c, temp_c - expected_c AS difference
+FROM (SELECT *, (temp_f - 32.0) * 5.0 / 9.0 AS expected_c FROM ({_DECODED}) WHERE {_sql.VALID})
+WHERE abs(temp_c - expected_c) > 0.1"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", device_id, {_sql.epoch_time('timestamp_epoch')} AS event_time,
+       {_sql.utc('"timestamp"')} AS broker_time, lateness_seconds
+FROM (SELECT *, epoch_us("timestamp") / 1000000.0 - timestamp_epoch AS lateness_seconds
+      FROM ({_DECODED}) WHERE {_sql.finite('timestamp_epoch')})
+WHERE lateness_seconds > 600"""

@@ -7,6 +7,11 @@ folder, and then written back with dynamic partition overwrite. Staging
 means the job never overwrites files it is still reading. One writer at a
 time may upsert a given index.
 
+Each stored document also keeps the ``seq`` of the write that produced it
+(null for documents loaded from elsewhere). A write replaces a document only
+when its ``seq`` is higher, so applying the same or older writes again, in any
+order or after a replayed micro-batch, changes nothing.
+
 The cursor is a one-row table (``tracking_column``, ``last_value``,
 ``last_seq``, ``updated_at``), written only after the index write succeeded.
 """
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermocline.operators.index_sync import INDEX_COLUMNS, upsert_documents
+from thermocline.operators.index_sync import INDEX_COLUMNS
 from thermocline.sources.session import work_folder
 
 STATE_SCHEMA = T.StructType(
@@ -33,13 +38,41 @@ STATE_SCHEMA = T.StructType(
 _DAY = "day"
 
 
+_STORED = (*INDEX_COLUMNS, "seq")
+
+
 def _dated(index: DataFrame) -> DataFrame:
-    return index.select(*INDEX_COLUMNS).withColumn(_DAY, F.to_date("timestamp"))
+    if "seq" not in index.columns:
+        index = index.withColumn("seq", F.lit(None).cast("bigint"))
+    return index.select(*_STORED).withColumn(_DAY, F.to_date("timestamp"))
+
+
+def _write_partitions(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    # A day holds at most one document per minute, so one task per day is cheap
+    # and leaves one file per touched day.
+    writer = df.repartition(_DAY).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(_DAY).parquet(path)
 
 
 def create_index(index: DataFrame, path: str) -> None:
     """Store documents as a new index table at ``path``."""
-    _dated(index).write.mode("overwrite").partitionBy(_DAY).parquet(path)
+    _write_partitions(_dated(index), path)
+
+
+def merge_writes(stored: DataFrame, winners: DataFrame, indexed_at=None) -> DataFrame:
+    """Stored documents after applying ``winners``; the higher ``seq`` wins per document."""
+    stamp = F.current_timestamp() if indexed_at is None else indexed_at
+    writes = winners.select(
+        "document_id", "timestamp", "actual_temp_c", "predicted_temp_c", stamp.alias("indexed_at"), "seq"
+    )
+    both = stored.select(*_STORED).unionByName(writes)
+    rank = F.coalesce(F.col("seq"), F.lit(-(2**63)))
+    best = F.max_by(F.struct(*[c for c in _STORED if c != "document_id"]), rank).alias("_d")
+    return both.groupBy("document_id").agg(best).select(
+        "document_id", *[F.col(f"_d.{c}").alias(c) for c in _STORED if c != "document_id"]
+    )
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -48,20 +81,13 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
     """Write ``winners`` (one row per document key) into the index at ``path``."""
-    winners = winners.withColumn(_DAY, F.to_date("timestamp"))
+    days = winners.select(F.to_date("timestamp").alias(_DAY)).distinct()
     stored = spark.read.parquet(path)
-    touched = stored.join(winners.select(_DAY).distinct(), _DAY, "left_semi")
-    merged = _dated(upsert_documents(touched, winners.drop(_DAY)))
+    touched = stored.join(days, _DAY, "left_semi")
+    merged = _dated(merge_writes(touched, winners))
     staging = work_folder(spark, "index_staging")
-    merged.write.mode("overwrite").partitionBy(_DAY).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*INDEX_COLUMNS, _DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_DAY)
-        .parquet(path)
-    )
+    _write_partitions(merged, staging)
+    _write_partitions(spark.read.parquet(staging).select(*_STORED, _DAY), path, dynamic=True)
 
 
 def write_state(spark: SparkSession, path: str, tracking_column: str, last_value: dt.datetime | None,

@@ -26,3 +26,27 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a stored table as a stream: new parquet files become new rows.
+
+    ``path`` is a folder, or one ``.parquet`` file (its folder is watched and
+    only that file name is taken).
+    """
+    import posixpath
+
+    reader = spark.readStream.schema(schema)
+    if path.endswith(".parquet"):
+        reader = reader.option("pathGlobFilter", posixpath.basename(path))
+        path = posixpath.dirname(path)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
