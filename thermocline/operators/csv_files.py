@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import NUMERIC_FIELDS, READING_FIELDS
 from thermocline.functions.csvtext import (
     BYTE_ORDER_MARK,
@@ -203,3 +204,60 @@ def encode_typed_lines(lines: DataFrame, schemas: DataFrame) -> DataFrame:
     return joined.withColumn("_cells", cells).select(
         "file_name", "line_no", F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("value")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+PARSE_READING_CSV_SQL = f"""
+SELECT file_name, line_no, timestamp_utc, timestamp_epoch, temp_f, temp_c, device_id FROM ({_sql.reading_rows()})"""
+
+_LINE_REASON = f"""CASE
+  WHEN text = '' THEN 'blank'
+  WHEN text = '{READING_HEADER}' THEN 'header'
+  WHEN len(c) <> 5 THEN 'cell_count'
+  WHEN {_sql.number('c[2]')} IS NULL OR {_sql.number('c[3]')} IS NULL OR {_sql.number('c[4]')} IS NULL
+       OR {_sql.number('c[5]')} IS NULL THEN 'bad_number'
+  WHEN isinf({_sql.number('c[2]')}) OR isinf({_sql.number('c[3]')}) OR isinf({_sql.number('c[4]')})
+       OR isinf({_sql.number('c[5]')}) THEN 'not_finite'
+END"""
+
+_LINES = f"""SELECT file_name, line_no, text, {_sql.cells('text')} AS c
+FROM (SELECT file_name, line_no, {_sql.strip_cr('line')} AS text FROM csv_lines)"""
+
+QUARANTINE_CSV_LINES_SQL = f"""
+SELECT file_name, line_no, reason, text AS line
+FROM (SELECT *, {_LINE_REASON} AS reason FROM ({_LINES}) WHERE line_no <> 1)
+WHERE reason IS NOT NULL"""
+
+CSV_FILE_SUMMARY_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN line_no <> 1 THEN {_LINE_REASON} END AS reason FROM ({_LINES})),
+u AS (SELECT file_name, text, {_sql.number('c[2]')} AS epoch, {_sql.number('c[5]')} AS device
+      FROM l WHERE line_no <> 1 AND reason IS NULL),
+f AS (SELECT file_name, count(*) FILTER (WHERE line_no <> 1) AS data_lines,
+             count(*) FILTER (WHERE line_no <> 1 AND reason IS NOT NULL) AS rejected,
+             coalesce(bool_or(line_no = 1 AND starts_with(text, chr(65279))), false) AS has_bom
+      FROM l GROUP BY file_name),
+s AS (SELECT file_name, count(DISTINCT device) AS devices, min(epoch) AS min_epoch, max(epoch) AS max_epoch,
+             count(*) - count(DISTINCT text) AS repeated_lines FROM u GROUP BY file_name)
+SELECT f.file_name, data_lines, data_lines - rejected AS usable, rejected, coalesce(devices, 0) AS devices,
+       min_epoch, max_epoch, coalesce(repeated_lines, 0) AS repeated_lines, has_bom
+FROM f LEFT JOIN s USING (file_name)"""
+
+INFER_READING_CSV_SQL = f"""
+WITH h AS (
+  SELECT file_name, CAST(generate_subscripts(names, 1) AS INTEGER) AS position, trim(unnest(names)) AS column_name
+  FROM (SELECT file_name, string_split(regexp_replace({_sql.strip_cr('line')}, '^' || chr(65279), ''), ',') AS names
+        FROM csv_lines WHERE line_no = 1)
+),
+cellv AS (
+  SELECT file_name, CAST(generate_subscripts(c, 1) AS INTEGER) AS position, trim(unnest(c)) AS v
+  FROM ({_LINES}) WHERE line_no <> 1 AND text <> ''
+),
+st AS (
+  SELECT file_name, position,
+         bool_and(regexp_matches(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) AS all_int,
+         bool_and(regexp_matches(v, {_sql.NUMBER_PATTERN})) AS all_num
+  FROM cellv WHERE v <> '' GROUP BY 1, 2
+)
+SELECT h.file_name, h.position, h.column_name,
+       CASE WHEN all_int THEN 'bigint' WHEN all_num THEN 'double' ELSE 'string' END AS inferred_type
+FROM h LEFT JOIN st USING (file_name, position)"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import epoch_to_time, floor_epoch, positive_zero
 from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
 from thermocline.operators.readings import MESSAGE_KEY, decode_messages, valid_readings
@@ -152,3 +153,53 @@ def device_reporting_gaps(messages: DataFrame, gap_seconds: float = 3600.0,
         epoch_to_time(F.col("timestamp_epoch")).alias("gap_end"),
         silent.alias("silent_seconds"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+_VALID = f"SELECT * FROM ({_sql.decoded_messages()}) WHERE {_sql.VALID}"
+
+DEVICE_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS readings, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c,
+       avg(temp_c) AS avg_temp_c, avg(temp_f) AS avg_temp_f,
+       {_sql.epoch_time('min(timestamp_epoch)')} AS first_event, {_sql.epoch_time('max(timestamp_epoch)')} AS last_event
+FROM ({_VALID}) GROUP BY device_id"""
+
+HOURLY_DEVICE_TEMPERATURES_SQL = f"""
+SELECT device_id, {_sql.epoch_floor('timestamp_epoch', 3600)} AS hour, count(*) AS readings,
+       avg(temp_c) AS avg_temp_c, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c, avg(temp_f) AS avg_temp_f
+FROM ({_VALID}) GROUP BY 1, 2"""
+
+TOP_DEVICES_BY_MESSAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, device_id ASC) AS INTEGER) AS rank, device_id, messages,
+       messages / sum(messages) OVER () AS share
+FROM (SELECT device_id, count(*) AS messages FROM ({_sql.decoded_messages()}) WHERE device_id IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 20"""
+
+DAILY_READING_COUNTS_SQL = f"""
+SELECT {_sql.event_day()} AS day, count(*) AS readings, count(DISTINCT device_id) AS devices,
+       count(*) FILTER (WHERE {_sql.parse_time('timestamp_utc')} IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE epoch_us("timestamp") / 1000000.0 - timestamp_epoch > 600) AS late
+FROM ({_VALID}) GROUP BY 1"""
+
+LATEST_READING_PER_DEVICE_SQL = f"""
+SELECT device_id, {_sql.epoch_time('timestamp_epoch')} AS event_time, temp_f, temp_c,
+       {_sql.utc('"timestamp"')} AS broker_time, "partition", "offset"
+FROM ({_VALID})
+QUALIFY row_number() OVER (PARTITION BY device_id
+                           ORDER BY timestamp_epoch DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+
+DEDUPE_READINGS_SQL = f"""
+SELECT device_id, timestamp_epoch, topic, "partition", "offset", timestamp_utc, temp_f, temp_c, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY device_id, timestamp_epoch) AS copies FROM ({_VALID}))
+QUALIFY row_number() OVER (PARTITION BY device_id, timestamp_epoch ORDER BY "timestamp", "partition", "offset") = 1"""
+
+DEVICE_REPORTING_GAPS_SQL = f"""
+SELECT device_id, {_sql.epoch_time('prev')} AS gap_start, {_sql.epoch_time('timestamp_epoch')} AS gap_end,
+       timestamp_epoch - prev AS silent_seconds
+FROM (SELECT device_id, timestamp_epoch, lag(timestamp_epoch) OVER (PARTITION BY device_id ORDER BY timestamp_epoch) AS prev
+      FROM (SELECT DISTINCT device_id, timestamp_epoch FROM ({_VALID})))
+WHERE timestamp_epoch - prev > 3600"""
+
+APPROX_DISTINCT_DEVICES_PER_DAY_EXACT_SQL = f"""
+SELECT {_sql.event_day()} AS day, count(*) AS readings, count(DISTINCT device_id) AS devices
+FROM ({_VALID}) GROUP BY 1"""

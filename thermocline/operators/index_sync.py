@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.timeparse import document_key
 
 INDEX_COLUMNS = ("document_id", "timestamp", "actual_temp_c", "predicted_temp_c", "indexed_at")
@@ -104,3 +105,51 @@ def format_mismatches(index: DataFrame) -> DataFrame:
     return index.select("document_id", "timestamp", canonical.alias("canonical_id")).where(
         F.col("timestamp").isNull() | (F.col("document_id") != F.col("canonical_id"))
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+_NEW_ROWS = 'SELECT * FROM prediction_log WHERE "timestamp" > (SELECT last_value FROM sync_state)'
+
+READ_LOG_AFTER_CURSOR_SQL = f"""
+SELECT seq, batch_id, {_sql.utc('"timestamp"')} AS "timestamp", actual_temp_c, predicted_temp_c
+FROM ({_NEW_ROWS})"""
+
+ADVANCE_SYNC_CURSOR_SQL = f"""
+SELECT {_sql.utc('c')} AS previous_cursor, rows_read, keys_read, {_sql.utc('greatest(coalesce(m, c), c)')} AS next_cursor
+FROM (SELECT (SELECT last_value FROM sync_state) AS c, count(*) AS rows_read,
+             count(DISTINCT "timestamp") AS keys_read, max("timestamp") AS m
+      FROM ({_NEW_ROWS}))"""
+
+INDEX_FORMAT_MISMATCHES_SQL = f"""
+SELECT document_id, {_sql.utc('"timestamp"')} AS "timestamp", {_sql.doc_key(_sql.utc('"timestamp"'))} AS canonical_id
+FROM index_documents
+WHERE "timestamp" IS NULL OR document_id <> {_sql.doc_key(_sql.utc('"timestamp"'))}"""
+
+INDEX_SNAPSHOT_CHANGES_SQL = f"""
+SELECT w.document_id, CASE WHEN d.document_id IS NULL THEN 'added' ELSE 'replaced' END AS change, w.seq,
+       d.actual_temp_c AS old_actual, d.predicted_temp_c AS old_predicted,
+       w.actual_temp_c AS new_actual, w.predicted_temp_c AS new_predicted
+FROM (SELECT {_sql.doc_key(_sql.utc('"timestamp"'))} AS document_id, seq, actual_temp_c, predicted_temp_c
+      FROM ({_NEW_ROWS})
+      QUALIFY row_number() OVER (PARTITION BY "timestamp" ORDER BY seq DESC) = 1) w
+LEFT JOIN index_documents d ON d.document_id = w.document_id"""
+
+
+def _upserted_sql(new_rows: str) -> str:
+    """Index documents after writing ``new_rows`` (indexed_at left out: it is the write time)."""
+    winners = f"""SELECT {_sql.doc_key(_sql.utc('"timestamp"'))} AS document_id, {_sql.utc('"timestamp"')} AS "timestamp",
+       actual_temp_c, predicted_temp_c
+FROM ({new_rows}) WHERE "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "timestamp" ORDER BY seq DESC) = 1"""
+    return f"""
+SELECT document_id, {_sql.utc('"timestamp"')} AS "timestamp", actual_temp_c, predicted_temp_c
+FROM index_documents WHERE document_id NOT IN (SELECT document_id FROM ({winners}))
+UNION ALL
+{winners}"""
+
+
+SYNC_PREDICTION_INDEX_SQL = _upserted_sql(_NEW_ROWS)
+SYNC_INDEX_BY_SEQUENCE_SQL = _upserted_sql(
+    "SELECT * FROM prediction_log WHERE seq > (SELECT last_seq FROM sync_state)"
+)
+UPSERT_INDEX_DOCUMENTS_SQL = _upserted_sql("SELECT * FROM prediction_log")

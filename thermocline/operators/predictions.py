@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import is_nan
 from thermocline.functions.timeparse import document_key
 from thermocline.operators.sequences import max_before
@@ -137,3 +138,53 @@ def last_prediction_per_minute(log: DataFrame) -> DataFrame:
         F.col("w.actual_temp_c").alias("actual_temp_c"),
         F.col("w.predicted_temp_c").alias("predicted_temp_c"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+_TS = _sql.utc('"timestamp"')
+_SCORED = (
+    f'"timestamp" IS NOT NULL AND actual_temp_c IS NOT NULL AND NOT {_sql.stored_nan("actual_temp_c")} '
+    f'AND predicted_temp_c IS NOT NULL AND NOT {_sql.stored_nan("predicted_temp_c")}'
+)
+
+MINUTE_PREDICTION_STATS_SQL = f"""
+SELECT {_TS} AS "timestamp", count(*) AS rows, avg(actual_temp_c) AS avg_actual, avg(predicted_temp_c) AS avg_predicted,
+       sqrt(avg((actual_temp_c - predicted_temp_c) * (actual_temp_c - predicted_temp_c))) AS rmse
+FROM prediction_log WHERE {_SCORED} GROUP BY 1"""
+
+DAILY_PREDICTION_ERROR_SQL = f"""
+SELECT CAST({_TS} AS DATE) AS day,
+       count(*) FILTER (WHERE {_SCORED}) AS rows,
+       sqrt(avg((actual_temp_c - predicted_temp_c) * (actual_temp_c - predicted_temp_c)) FILTER (WHERE {_SCORED})) AS rmse,
+       avg(actual_temp_c - predicted_temp_c) FILTER (WHERE {_SCORED}) AS mean_residual,
+       count(*) FILTER (WHERE predicted_temp_c IS NULL OR {_sql.stored_nan("predicted_temp_c")}) AS nan_predictions
+FROM prediction_log WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+REPLAYED_PREDICTION_BATCHES_SQL = """
+SELECT batch_id, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS extra_rows,
+       min(lo) AS first_seq, max(hi) AS last_seq
+FROM (SELECT batch_id, count(*) AS n, min(seq) AS lo, max(seq) AS hi
+      FROM prediction_log GROUP BY batch_id, "timestamp", actual_temp_c, predicted_temp_c)
+GROUP BY batch_id HAVING sum(n) > count(*)"""
+
+DEDUPE_PREDICTION_LOG_SQL = f"""
+SELECT seq, batch_id, {_TS} AS "timestamp", actual_temp_c, predicted_temp_c
+FROM prediction_log
+QUALIFY row_number() OVER (PARTITION BY batch_id, "timestamp", actual_temp_c, predicted_temp_c ORDER BY seq) = 1"""
+
+INDEX_KEY_COLLISIONS_SQL = f"""
+SELECT {_sql.doc_key(_TS)} AS document_id, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+       count(*) - 1 AS lost_rows, min(actual_temp_c) AS min_actual, max(actual_temp_c) AS max_actual
+FROM prediction_log WHERE "timestamp" IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+CURSOR_MISSED_PREDICTIONS_SQL = f"""
+SELECT seq, {_TS} AS "timestamp", {_sql.utc('cursor_before')} AS cursor_before,
+       CAST(epoch(cursor_before) - epoch("timestamp") AS BIGINT) AS behind_seconds
+FROM (SELECT seq, "timestamp", max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS cursor_before FROM prediction_log)
+WHERE "timestamp" IS NOT NULL AND "timestamp" <= cursor_before"""
+
+LAST_PREDICTION_PER_MINUTE_SQL = f"""
+SELECT {_sql.doc_key(_TS)} AS document_id, {_TS} AS "timestamp", seq, batch_id, actual_temp_c, predicted_temp_c
+FROM prediction_log WHERE "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "timestamp" ORDER BY seq DESC) = 1"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import floor_epoch
 from thermocline.functions.timeparse import DAY_FIRST
 from thermocline.operators.devices import event_day
@@ -139,3 +140,66 @@ def daily_feature_drift(messages: DataFrame, model: LinearModel) -> DataFrame:
     return wide.select("day", "rows", F.inline(F.array(*rows))).select(
         "day", "feature", "rows", "mean", "stddev", "shift"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+_VALID = f"SELECT * FROM ({_sql.decoded_messages()}) WHERE {_sql.VALID}"
+_CLEAN = f"""SELECT *, {_sql.parse_time('timestamp_utc')} AS ts FROM ({_sql.decoded_messages()})
+WHERE {_sql.COMPLETE} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL"""
+
+SCORE_MESSAGES_BATCH_SQL = f"""
+SELECT topic, "partition", "offset", ts AS "timestamp", device_id, temp_c AS actual_temp_c,
+       {_sql.model_prediction()} AS predicted_temp_c, m.model_version
+FROM ({_CLEAN}), {_sql.NEWEST_MODEL} AS m"""
+
+SCORE_READING_STREAM_SQL = f"""
+SELECT ts AS "timestamp", temp_c AS actual_temp_c, {_sql.model_prediction()} AS predicted_temp_c
+FROM ({_CLEAN}), {_sql.NEWEST_MODEL} AS m"""
+
+SCORE_WITH_EPOCH_TIME_SQL = f"""
+SELECT {_sql.epoch_floor('timestamp_epoch', 60)} AS "timestamp", temp_c AS actual_temp_c,
+       {_sql.model_prediction()} AS predicted_temp_c
+FROM (SELECT * FROM ({_sql.decoded_messages()})
+      WHERE {_sql.finite('timestamp_epoch')} AND temp_f IS NOT NULL AND NOT isnan(temp_f)
+        AND temp_c IS NOT NULL AND NOT isnan(temp_c) AND device_id IS NOT NULL AND NOT isnan(device_id)),
+     {_sql.NEWEST_MODEL} AS m"""
+
+EVALUATE_MODEL_VERSIONS_SQL = f"""
+SELECT model_version, count(*) AS rows, sqrt(avg(res * res)) AS rmse, avg(res) AS mean_residual,
+       max(abs(res)) AS max_abs_residual
+FROM (SELECT m.model_version, temp_c - {_sql.model_prediction()} AS res FROM ({_VALID}), model_versions AS m)
+GROUP BY model_version"""
+
+_RESIDUALS = f"""SELECT *, {_sql.model_prediction()} AS prediction, temp_c - {_sql.model_prediction()} AS residual
+FROM ({_VALID}), {_sql.NEWEST_MODEL} AS m"""
+
+RESIDUAL_OUTLIERS_SQL = f"""
+SELECT topic, "partition", "offset", device_id, timestamp_epoch, temp_c, prediction, residual
+FROM ({_RESIDUALS}) WHERE abs(residual) > 1.0"""
+
+DEVICE_ERROR_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS rows, sqrt(avg(residual * residual)) AS rmse, avg(residual) AS mean_residual,
+       max(abs(residual)) AS max_abs_residual
+FROM ({_RESIDUALS}) GROUP BY device_id"""
+
+TOP_DEVICES_BY_ERROR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rmse DESC, device_id ASC) AS INTEGER) AS rank, device_id, rows, rmse
+FROM (SELECT device_id, count(*) AS rows, sqrt(avg(residual * residual)) AS rmse FROM ({_RESIDUALS})
+      GROUP BY device_id HAVING count(*) >= 100)
+QUALIFY rank <= 10"""
+
+HOURLY_MODEL_ERROR_SQL = f"""
+SELECT {_sql.epoch_floor('timestamp_epoch', 3600)} AS hour, count(*) AS rows, sqrt(avg(residual * residual)) AS rmse,
+       avg(residual) AS mean_residual, count(DISTINCT device_id) AS devices
+FROM ({_RESIDUALS}) GROUP BY 1"""
+
+DAILY_FEATURE_DRIFT_SQL = f"""
+SELECT day, feature, count(*) AS rows, avg(x) AS mean, stddev_pop(x) AS stddev, avg(x) - center AS shift
+FROM (
+  SELECT {_sql.event_day()} AS day, f.feature, f.center,
+         CASE f.feature WHEN 'timestamp_epoch' THEN timestamp_epoch WHEN 'temp_f' THEN temp_f
+                        WHEN 'temp_c' THEN temp_c WHEN 'device_id' THEN device_id END AS x
+  FROM ({_VALID}),
+       (SELECT unnest(features) AS feature, unnest(centers) AS center FROM {_sql.NEWEST_MODEL}) AS f
+)
+GROUP BY day, feature, center"""

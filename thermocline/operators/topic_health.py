@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import is_finite
 from thermocline.operators.readings import decode_messages
 from thermocline.operators.sequences import max_before, previous_in_group
@@ -79,3 +80,37 @@ def out_of_order_readings(messages: DataFrame, block_size: int = 1 << 20) -> Dat
         "topic", "partition", "offset", "timestamp_epoch", "prior_max",
         (F.col("prior_max") - F.col("timestamp_epoch")).alias("trail_seconds"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       {_sql.utc('min("timestamp")')} AS first_time, {_sql.utc('max("timestamp")')} AS last_time,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values,
+       coalesce(sum(octet_length(value)), 0) AS payload_bytes
+FROM topic_messages GROUP BY 1, 2"""
+
+INGEST_RATE_PER_MINUTE_SQL = f"""
+SELECT topic, "partition", date_trunc('minute', {_sql.utc('"timestamp"')}) AS minute, count(*) AS messages,
+       coalesce(sum(octet_length(value)), 0) AS bytes
+FROM topic_messages GROUP BY 1, 2, 3"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM topic_messages)
+WHERE "offset" > prev + 1"""
+
+DUPLICATE_PAYLOADS_SQL = f"""
+SELECT decode(value) AS payload, count(*) AS copies, {_sql.utc('min("timestamp")')} AS first_time,
+       {_sql.utc('max("timestamp")')} AS last_time, count(DISTINCT "partition") AS partitions
+FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING count(*) >= 2"""
+
+OUT_OF_ORDER_READINGS_SQL = f"""
+SELECT topic, "partition", "offset", timestamp_epoch, prior_max, prior_max - timestamp_epoch AS trail_seconds
+FROM (SELECT *, max(timestamp_epoch) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM ({_sql.decoded_messages()}) WHERE {_sql.finite('timestamp_epoch')})
+WHERE prior_max > timestamp_epoch"""

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
 from thermocline.operators import csv_files
 from thermocline.operators.readings import complete_reading
@@ -97,3 +98,11 @@ def publish_replay_files(spark: SparkSession, folder: str) -> DataFrame:
         who = "total" if row["writer"] is None else f"writer {row['writer']}"
         log.info("published %s messages (%s)", row["messages"], who)
     return outbox
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+SCORE_CSV_READINGS_SQL = f"""
+SELECT file_name, line_no, {_sql.parse_time('timestamp_utc')} AS "timestamp", temp_c AS actual_temp_c,
+       {_sql.model_prediction()} AS predicted_temp_c
+FROM ({_sql.reading_rows()}), {_sql.NEWEST_MODEL} AS m
+WHERE {_sql.COMPLETE} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL"""

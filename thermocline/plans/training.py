@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.operators import csv_files, readings
 from thermocline.operators.model import (
     DEFAULT_FEATURES,
@@ -118,3 +119,59 @@ def per_device_models(spark: SparkSession, folder: str, min_rows: int = 20) -> D
 
 def current_model(spark: SparkSession, folder: str, version: int | None = None) -> LinearModel:
     return load_model(model_versions(spark, folder), version)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+_CSV_ROWS = f"SELECT * FROM ({_sql.reading_rows()}) WHERE {_sql.VALID}"
+_MESSAGE_ROWS = f"SELECT * FROM ({_sql.decoded_messages()}) WHERE {_sql.VALID}"
+
+TRAIN_TEMPERATURE_MODEL_SQL = f"""
+SELECT [w1, w2, w3] AS weights, b AS intercept, train_rows, test_rows, rmse
+FROM ({_sql.ridge_fit(_CSV_ROWS, 'line_no % 10 = 0')})"""
+
+FIT_RIDGE_ON_MESSAGES_SQL = f"""
+SELECT [w1, w2, w3] AS weights, b AS intercept, train_rows, test_rows, rmse
+FROM ({_sql.ridge_fit(_MESSAGE_ROWS, '"offset" % 10 = 0')})"""
+
+REG_PARAM_SWEEP_SQL = f"""
+SELECT lam AS reg_param, [w1, w2, w3] AS weights, b AS intercept, rmse
+FROM ({_sql.ridge_fit(_CSV_ROWS, 'line_no % 10 = 0', '(VALUES (0.0::DOUBLE), (0.01::DOUBLE), (0.1::DOUBLE), (1.0::DOUBLE), (10.0::DOUBLE)) AS g(lam)')})"""
+
+HOLDOUT_PREDICTIONS_SQL = f"""
+SELECT file_name, line_no, temp_c, prediction, temp_c - prediction AS residual
+FROM (SELECT r.file_name, r.line_no, r.temp_c,
+             f.b + f.w1 * r.timestamp_epoch + f.w2 * r.temp_f + f.w3 * r.device_id AS prediction
+      FROM ({_CSV_ROWS}) AS r, ({_sql.ridge_fit(_CSV_ROWS, 'line_no % 10 = 0')}) AS f
+      WHERE r.line_no % 10 = 0)"""
+
+TRAIN_THEN_SCORE_SQL = f"""
+SELECT {_sql.parse_time('timestamp_utc')} AS "timestamp", temp_c AS actual_temp_c,
+       f.b + f.w1 * timestamp_epoch + f.w2 * temp_f + f.w3 * device_id AS predicted_temp_c
+FROM ({_sql.decoded_messages()}), ({_sql.ridge_fit(_CSV_ROWS, 'line_no % 10 = 0')}) AS f
+WHERE {_sql.COMPLETE} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL"""
+
+PER_DEVICE_MODELS_SQL = f"""
+WITH d AS ({_MESSAGE_ROWS}),
+mo AS (
+  SELECT device_id, count(*) AS n, avg(timestamp_epoch) AS m1, avg(temp_f) AS m2, avg(temp_c) AS my,
+         stddev_pop(timestamp_epoch) AS s1, stddev_pop(temp_f) AS s2, stddev_pop(temp_c) AS sy,
+         covar_pop(timestamp_epoch, temp_f) AS v12, covar_pop(timestamp_epoch, temp_c) AS v1y,
+         covar_pop(temp_f, temp_c) AS v2y
+  FROM d GROUP BY device_id HAVING count(*) >= 20
+),
+k AS (SELECT *, CASE WHEN sy > 0 THEN 1 + 0.1 / sy END AS kk,
+             CASE WHEN s1 > 0 AND sy > 0 THEN v1y / (s1 * sy) ELSE 0 END AS c1,
+             CASE WHEN s2 > 0 AND sy > 0 THEN v2y / (s2 * sy) ELSE 0 END AS c2,
+             CASE WHEN s1 > 0 AND s2 > 0 THEN v12 / (s1 * s2) ELSE 0 END AS p
+      FROM mo),
+w AS (
+  SELECT *,
+    CASE WHEN sy > 0 AND s1 > 0 THEN (c1 * kk - p * c2) / (kk * kk - p * p) * sy / s1 ELSE 0 END AS w1,
+    CASE WHEN sy > 0 AND s2 > 0 THEN (kk * c2 - p * c1) / (kk * kk - p * p) * sy / s2 ELSE 0 END AS w2
+  FROM k
+),
+f AS (SELECT *, my - w1 * m1 - w2 * m2 AS b FROM w)
+SELECT f.device_id, f.n AS rows, [f.w1, f.w2] AS weights, f.b AS intercept,
+       sqrt(avg(pow(d.temp_c - (f.b + f.w1 * d.timestamp_epoch + f.w2 * d.temp_f), 2))) AS rmse
+FROM f JOIN d USING (device_id)
+GROUP BY f.device_id, f.n, f.w1, f.w2, f.b"""

@@ -121,3 +121,70 @@ FROM (
   FROM (SELECT file_name, line_no, {strip_cr('line')} AS text FROM csv_lines WHERE line_no <> 1)
   WHERE text <> ''
 )"""
+
+
+def stored_nan(col: str) -> str:
+    """NaN test for a double read from parquet.
+
+    DuckDB's statistics pruning can turn ``isnan`` on a scanned column into a
+    constant false, so the value's text is tested instead.
+    """
+    return f"(lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
+NEWEST_MODEL = "(SELECT * FROM model_versions ORDER BY model_version DESC LIMIT 1)"
+
+
+def model_prediction(m: str = "m") -> str:
+    """intercept + sum_j weights[j] * (x_j - centers[j]), summed left to right."""
+    def x(j: int) -> str:
+        return (
+            f"CASE {m}.features[{j}] WHEN 'timestamp_epoch' THEN timestamp_epoch WHEN 'temp_f' THEN temp_f "
+            f"WHEN 'temp_c' THEN temp_c WHEN 'device_id' THEN device_id END"
+        )
+
+    expr = f"{m}.intercept"
+    for j in range(1, 5):
+        term = f"{m}.weights[{j}] * (({x(j)}) - {m}.centers[{j}])"
+        expr = f"({expr} + CASE WHEN len({m}.features) >= {j} THEN {term} ELSE 0.0 END)"
+    return expr
+
+
+def ridge_fit(rows: str, held_out: str, reg_values: str = "(VALUES (0.1::DOUBLE)) AS g(lam)") -> str:
+    """Ridge fit of temp_c on (timestamp_epoch, temp_f, device_id) by Cramer's rule.
+
+    ``rows`` is a statement with the three features, ``temp_c`` and whatever
+    ``held_out`` needs. With R the training correlation matrix, r the
+    feature-label correlations and k = 1 + lam / sigma_y, the standardized
+    weights solve (R - I + k I) beta = r; raw weights are beta * sigma_y / sigma_j.
+    Returns lam, w1..w3, b, train_rows, test_rows and rmse over held-out rows.
+    """
+    return f"""
+WITH d AS (SELECT *, ({held_out}) AS h FROM ({rows})),
+mo AS (
+  SELECT lam,
+         count(*) FILTER (WHERE NOT h) AS n, count(*) FILTER (WHERE h) AS nt,
+         avg(timestamp_epoch) FILTER (WHERE NOT h) AS m1, avg(temp_f) FILTER (WHERE NOT h) AS m2,
+         avg(device_id) FILTER (WHERE NOT h) AS m3, avg(temp_c) FILTER (WHERE NOT h) AS my,
+         stddev_pop(timestamp_epoch) FILTER (WHERE NOT h) AS s1, stddev_pop(temp_f) FILTER (WHERE NOT h) AS s2,
+         stddev_pop(device_id) FILTER (WHERE NOT h) AS s3, stddev_pop(temp_c) FILTER (WHERE NOT h) AS sy,
+         corr(timestamp_epoch, temp_f) FILTER (WHERE NOT h) AS p, corr(timestamp_epoch, device_id) FILTER (WHERE NOT h) AS q,
+         corr(temp_f, device_id) FILTER (WHERE NOT h) AS r,
+         corr(timestamp_epoch, temp_c) FILTER (WHERE NOT h) AS c1, corr(temp_f, temp_c) FILTER (WHERE NOT h) AS c2,
+         corr(device_id, temp_c) FILTER (WHERE NOT h) AS c3
+  FROM d, {reg_values} GROUP BY lam
+),
+k AS (SELECT *, 1 + lam / sy AS kk FROM mo),
+dt AS (SELECT *, kk * (kk * kk - r * r) - p * (p * kk - r * q) + q * (p * r - kk * q) AS det FROM k),
+w AS (
+  SELECT *,
+    (c1 * (kk * kk - r * r) - p * (c2 * kk - r * c3) + q * (c2 * r - kk * c3)) / det * sy / s1 AS w1,
+    (kk * (c2 * kk - r * c3) - c1 * (p * kk - r * q) + q * (p * c3 - c2 * q)) / det * sy / s2 AS w2,
+    (kk * (kk * c3 - c2 * r) - p * (p * c3 - c2 * q) + c1 * (p * r - kk * q)) / det * sy / s3 AS w3
+  FROM dt
+),
+fit AS (SELECT *, my - w1 * m1 - w2 * m2 - w3 * m3 AS b FROM w)
+SELECT fit.lam, fit.w1, fit.w2, fit.w3, fit.b, fit.n AS train_rows, fit.nt AS test_rows,
+       (SELECT sqrt(avg(pow(d.temp_c - (fit.b + fit.w1 * d.timestamp_epoch + fit.w2 * d.temp_f + fit.w3 * d.device_id), 2)))
+        FROM d WHERE d.h) AS rmse
+FROM fit"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import epoch_to_time
 from thermocline.functions.timeparse import DAY_FIRST
 from thermocline.operators.readings import (
@@ -137,3 +138,27 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return _run_append(spark, "stream_late_readings", late_messages(_topic(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the final tables of the streams above.
+_DECODED = _sql.decoded_messages()
+_CLEAN = f"""SELECT *, {_sql.parse_time('timestamp_utc')} AS ts FROM ({_DECODED})
+WHERE {_sql.COMPLETE} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL"""
+
+STREAM_CLEAN_COUNTS_SQL = f"""
+SELECT topic, "partition", count(*) AS received, count(*) FILTER (WHERE kept) AS kept,
+       count(*) - count(*) FILTER (WHERE kept) AS rejected
+FROM (SELECT topic, "partition",
+             coalesce({_sql.COMPLETE.replace(' AND ', ' AND ')} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL, false) AS kept
+      FROM ({_DECODED}))
+GROUP BY 1, 2"""
+
+STREAM_MINUTE_AVERAGES_SQL = f"""
+SELECT ts AS minute, count(*) AS readings, avg(temp_c) AS avg_temp_c, avg(temp_f) AS avg_temp_f,
+       count(DISTINCT device_id) AS devices
+FROM ({_CLEAN}) GROUP BY 1"""
+
+STREAM_DEVICE_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS readings, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c,
+       avg(temp_c) AS avg_temp_c, {_sql.epoch_time('max(timestamp_epoch)')} AS last_event
+FROM ({_DECODED}) WHERE {_sql.VALID} GROUP BY device_id"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import READING_FIELDS
 from thermocline.functions.numbers import floor_epoch, is_finite
 from thermocline.functions.timeparse import DAY_FIRST
@@ -106,3 +107,9 @@ def raw_payload_tap(spark: SparkSession, folder: str) -> DataFrame:
     query = start(raw_tap(_topic_stream(spark, folder)), batch_folder_writer(f"{root}/tap"), f"{root}/checkpoint")
     run_to_end(query)
     return read_batches(spark, f"{root}/tap", TAP_SCHEMA).select(*TAP_SCHEMA.names)
+
+
+# Reference SQL (DuckDB) for the raw tap's final table.
+RAW_PAYLOAD_TAP_SQL = f"""
+SELECT topic, "partition", "offset", decode(value) AS payload, timestamp_utc, timestamp_epoch, temp_f, temp_c, device_id
+FROM ({_sql.decoded_messages(unescape=False)})"""
