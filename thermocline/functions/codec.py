@@ -34,12 +34,6 @@ READING_SCHEMA = T.StructType(
     + [T.StructField(name, T.DoubleType()) for name in NUMERIC_FIELDS]
 )
 
-# The same fields read as raw JSON text, used to tell "present but mistyped"
-# from "absent" when profiling payloads.
-_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in READING_FIELDS])
-# timestamp_utc read as a number: non-null only when the JSON value is numeric.
-_TIME_AS_NUMBER_SCHEMA = T.StructType([T.StructField("timestamp_utc", T.DoubleType())])
-
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
@@ -101,16 +95,6 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
     )
 
 
-def field_texts(text: Column) -> Column:
-    """The five fields as raw JSON text: null for JSON null or a missing key."""
-    return F.from_json(text, _TEXT_SCHEMA)
-
-
-def time_as_number(text: Column) -> Column:
-    """``timestamp_utc`` parsed as a number; non-null only for numeric JSON values."""
-    return F.from_json(text, _TIME_AS_NUMBER_SCHEMA)["timestamp_utc"]
-
-
 def object_map(text: Column) -> Column:
     """The payload as a string map; null unless the text is one JSON object."""
     return F.from_json(text, _ANY_OBJECT)

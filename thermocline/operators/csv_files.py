@@ -65,74 +65,74 @@ def finite_reading_rows(csv_lines: DataFrame) -> DataFrame:
     return rows.where(ok)
 
 
-def line_rejection_reason(text: Column) -> Column:
-    """First reason a data line cannot give a complete numeric reading, or null.
-
-    'blank', 'header', 'cell_count' (other than five cells), 'bad_number'
-    (cells 2 to 5 empty or not a number) or 'not_finite' (too large for a
-    double). The time cell is not checked.
+def with_line_checks(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``cells``, the four numbers of cells 2 to 5 (``n1``..``n4``) and ``reason``.
+
+    ``reason`` is the first reason a data line cannot give a complete numeric
+    reading, or null: 'blank', 'header', 'cell_count' (other than five
+    cells), 'bad_number' (cells 2 to 5 empty or not a number) or
+    'not_finite' (too large for a double). The time cell is not checked.
+    Cells and numbers are computed once per line.
     """
-    cells = csv_cells(text)
-    numbers = [number_from_text(cell(cells, i)) for i in range(1, 5)]
-    bad = numbers[0].isNull()
-    for n in numbers[1:]:
-        bad = bad | n.isNull()
-    infinite = ~is_finite(numbers[0])
-    for n in numbers[1:]:
-        infinite = infinite | ~is_finite(n)
-    return (
+    text = F.col(text_col)
+    with_cells = lines.withColumn("cells", csv_cells(text))
+    numbers = {f"n{i}": number_from_text(cell(F.col("cells"), i)) for i in range(1, 5)}
+    checked = with_cells.withColumns(numbers)
+    n = [F.col(f"n{i}") for i in range(1, 5)]
+    bad = n[0].isNull() | n[1].isNull() | n[2].isNull() | n[3].isNull()
+    infinite = ~(is_finite(n[0]) & is_finite(n[1]) & is_finite(n[2]) & is_finite(n[3]))
+    reason = (
         F.when(text == "", "blank")
         .when(text == READING_HEADER, "header")
-        .when(F.size(cells) != len(READING_FIELDS), "cell_count")
+        .when(F.size("cells") != len(READING_FIELDS), "cell_count")
         .when(bad, "bad_number")
         .when(infinite, "not_finite")
     )
+    return checked.withColumn("reason", reason)
 
 
 def quarantine_csv_lines(csv_lines: DataFrame) -> DataFrame:
     """Data lines that cannot give a complete numeric reading, with the first reason."""
     lines = csv_lines.where(F.col("line_no") != 1).select(*FILE_KEY, _text().alias("line"))
-    return lines.select(*FILE_KEY, line_rejection_reason(F.col("line")).alias("reason"), "line").where(
-        F.col("reason").isNotNull()
-    )
+    return with_line_checks(lines, "line").where(F.col("reason").isNotNull()).select(*FILE_KEY, "reason", "line")
 
 
 def csv_file_summary(csv_lines: DataFrame) -> DataFrame:
-    """Per file: data lines, usable and rejected lines, sensors, epoch range, repeats, byte-order mark."""
-    text = _text()
-    lines = csv_lines.select(
-        "file_name", "line_no", text.alias("text"),
-        (F.col("line_no") == 1).alias("is_header"),
-    ).withColumn("reason", F.when(~F.col("is_header"), line_rejection_reason(F.col("text"))))
-    usable = ~F.col("is_header") & F.col("reason").isNull()
-    cells = csv_cells(F.col("text"))
-    epoch = F.when(usable, number_from_text(cell(cells, 1)))
-    device = F.when(usable, number_from_text(cell(cells, 4)))
-    per_file = lines.groupBy("file_name").agg(
-        F.count_if(~F.col("is_header")).alias("data_lines"),
-        F.count_if(~F.col("is_header") & F.col("reason").isNotNull()).alias("rejected"),
-        F.count_distinct(device).alias("devices"),
-        F.min(epoch).alias("min_epoch"),
-        F.max(epoch).alias("max_epoch"),
-        F.coalesce(F.max(F.col("is_header") & F.col("text").startswith(BYTE_ORDER_MARK)), F.lit(False)).alias("has_bom"),
+    """Per file: data lines, usable and rejected lines, sensors, epoch range, repeats, byte-order mark.
+
+    Lines are first grouped by (file, text, is header): a line's checks depend
+    on its text alone, so one grouping carries every count, and repeated
+    lines (however many) collapse before the per-file aggregation.
+    """
+    lines = csv_lines.select("file_name", (F.col("line_no") == 1).alias("is_header"), _text().alias("text"))
+    checked = with_line_checks(lines)
+    by_text = checked.groupBy("file_name", "text", "is_header").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("reason").alias("reason"),
+        F.first("n1").alias("epoch"),
+        F.first("n4").alias("device"),
     )
-    repeats = (
-        lines.where(usable)
-        .groupBy("file_name", "text")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("file_name")
-        .agg((F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"))
+    data = ~F.col("is_header")
+    usable = data & F.col("reason").isNull()
+    per_file = by_text.groupBy("file_name").agg(
+        F.sum(F.when(data, F.col("n"))).alias("data_lines"),
+        F.sum(F.when(data & F.col("reason").isNotNull(), F.col("n"))).alias("rejected"),
+        F.count_distinct(F.when(usable, F.col("device"))).alias("devices"),
+        F.min(F.when(usable, F.col("epoch"))).alias("min_epoch"),
+        F.max(F.when(usable, F.col("epoch"))).alias("max_epoch"),
+        (F.sum(F.when(usable, F.col("n"))) - F.count_if(usable)).alias("repeated_lines"),
+        F.max(F.col("is_header") & F.col("text").startswith(BYTE_ORDER_MARK)).alias("has_bom"),
     )
-    return per_file.join(repeats, "file_name", "left").select(
+    return per_file.select(
         "file_name",
-        "data_lines",
-        (F.col("data_lines") - F.col("rejected")).alias("usable"),
-        "rejected",
+        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
+        (F.coalesce("data_lines", F.lit(0)) - F.coalesce("rejected", F.lit(0))).cast("bigint").alias("usable"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         "devices",
         "min_epoch",
         "max_epoch",
         F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"),
-        "has_bom",
+        F.coalesce("has_bom", F.lit(False)).alias("has_bom"),
     )
 
 

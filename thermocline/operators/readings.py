@@ -17,10 +17,9 @@ from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import (
     NUMERIC_FIELDS,
     READING_FIELDS,
-    field_texts,
+    decode_text,
     message_text,
     object_map,
-    time_as_number,
     with_decoded,
 )
 from thermocline.functions.numbers import is_finite, is_nan
@@ -135,22 +134,23 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
 
     Per field: ``absent`` (key missing, exact spelling), ``null_value``,
     ``wrong_type`` (text for a number, or a non-text time), ``non_finite``
-    (NaN or an infinity), ``usable``; the five add up to ``messages``.
+    (NaN or an infinity), ``usable``; the five add up to ``messages``. Two
+    parses per payload: a string map for presence and JSON nulls, and the
+    typed reading struct.
     """
     text = message_text(F.col("value"))
     parsed = messages.select(
+        text.alias("text"),
         object_map(text).alias("obj"),
-        field_texts(text).alias("raw"),
-        F.from_json(text, "timestamp_utc STRING, timestamp_epoch DOUBLE, temp_f DOUBLE, temp_c DOUBLE, device_id DOUBLE").alias("typed"),
-        time_as_number(text).alias("time_number"),
+        decode_text(text).alias("typed"),
     ).where(F.col("obj").isNotNull())
 
+    cats = ("absent", "null_value", "wrong_type", "non_finite", "usable")
     aggs = [F.count(F.lit(1)).alias("messages")]
     for name in READING_FIELDS:
         present = F.map_contains_key("obj", F.lit(name))
-        raw = F.col("raw")[name]
         if name == "timestamp_utc":
-            wrong = F.col("time_number").isNotNull()
+            wrong = ~F.col("text").rlike(r'"timestamp_utc"\s*:\s*"')
             non_finite = F.lit(False)
         else:
             typed = F.col("typed")[name]
@@ -158,19 +158,19 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
             non_finite = ~is_finite(typed)
         category = (
             F.when(~present, "absent")
-            .when(raw.isNull(), "null_value")
+            .when(F.col("obj")[name].isNull(), "null_value")
             .when(wrong, "wrong_type")
             .when(non_finite, "non_finite")
             .otherwise("usable")
         )
-        for cat in ("absent", "null_value", "wrong_type", "non_finite", "usable"):
+        for cat in cats:
             aggs.append(F.count_if(category == cat).alias(f"{name}|{cat}"))
     wide = parsed.agg(*aggs)
     rows = [
         F.struct(
             F.lit(name).alias("field"),
             F.col("messages"),
-            *[F.col(f"`{name}|{cat}`").alias(cat) for cat in ("absent", "null_value", "wrong_type", "non_finite", "usable")],
+            *[F.col(f"`{name}|{cat}`").alias(cat) for cat in cats],
         )
         for name in READING_FIELDS
     ]
@@ -277,7 +277,7 @@ GROUP BY 1, 2"""
 def _profile_field(name: str) -> str:
     path = f"'$.\"{name}\"'"
     wrong = (
-        f"{_sql.json_number('timestamp_utc')} IS NOT NULL" if name == "timestamp_utc"
+        f"json_type(json_extract(t, {path})) <> 'VARCHAR'" if name == "timestamp_utc"
         else f"{_sql.json_number(name)} IS NULL"
     )
     non_finite = "false" if name == "timestamp_utc" else f"(isnan({name}) OR isinf({name}))"

@@ -10,7 +10,9 @@ from thermocline.functions.numbers import is_finite
 from thermocline.operators.readings import decode_messages
 from thermocline.operators.sequences import max_before, previous_in_group
 
-_EMPTY = F.col("value").isNull() | (F.octet_length("value") == 0)
+def _empty():
+    """Null or zero-byte payload."""
+    return F.col("value").isNull() | (F.octet_length("value") == 0)
 
 
 def topic_partition_summary(messages: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def topic_partition_summary(messages: DataFrame) -> DataFrame:
             F.max("offset").alias("max_offset"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
-            F.count_if(_EMPTY).alias("empty_values"),
+            F.count_if(_empty()).alias("empty_values"),
             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("payload_bytes"),
         )
         .withColumn("missing_offsets", F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages"))
@@ -57,7 +59,7 @@ def offset_gaps(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Byte-identical payloads held by two or more messages."""
-    present = messages.where(~_EMPTY)
+    present = messages.where(~_empty())
     return (
         present.groupBy("value")
         .agg(

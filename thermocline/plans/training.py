@@ -42,31 +42,41 @@ def fit_on_rows(rows: DataFrame, key: str, reg_param=REG_PARAM, features=DEFAULT
     return fit_ridge(rows, list(features), label, reg_param, holdout=held_out(key))
 
 
-def _fit_result(fit: DataFrame) -> DataFrame:
-    return fit.select("weights", "intercept", "train_rows", "test_rows", "rmse")
-
-
 def fit_uploaded_files(lines: DataFrame, reg_param=REG_PARAM) -> DataFrame:
     return fit_on_rows(csv_files.finite_reading_rows(lines), "line_no", reg_param)
 
 
-def fitted_model(fit: DataFrame, version: int | None = None, features=DEFAULT_FEATURES) -> LinearModel:
-    """Collect the one-row fit (a few coefficients) as a model."""
+def _first_fit(fit: DataFrame):
+    """Collect the one-row fit: a few coefficients and counts."""
     row = fit.first()
     if row is None or row["train_rows"] == 0:
         raise ValueError("no training rows")
-    return model_from_fit(row, features, version=version, trained_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return row
+
+
+def _model(row, version: int | None = None, features=DEFAULT_FEATURES) -> LinearModel:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return model_from_fit(row, features, version=version, trained_at=now)
+
+
+def fitted_model(fit: DataFrame, version: int | None = None, features=DEFAULT_FEATURES) -> LinearModel:
+    """Collect the one-row fit as a model."""
+    return _model(_first_fit(fit), version, features)
+
+
+_RESULT_SCHEMA = "weights array<double>, intercept double, train_rows bigint, test_rows bigint, rmse double"
+
+
+def _result(spark: SparkSession, row) -> DataFrame:
+    values = (list(row["weights"]), row["intercept"], row["train_rows"], row["test_rows"], row["rmse"])
+    return spark.createDataFrame([values], _RESULT_SCHEMA)
 
 
 def train_temperature_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the uploaded files, report held-out RMSE, and save the model (replacing any earlier one)."""
-    fit = fit_uploaded_files(csv_lines(spark, folder)).cache()
-    model = fitted_model(fit)
-    save_model(spark, model, f"{work_folder(spark, 'models')}/temperature_model")
-    result = _fit_result(fit)
-    rows = result.collect()
-    fit.unpersist()
-    return spark.createDataFrame(rows, result.schema)
+    row = _first_fit(fit_uploaded_files(csv_lines(spark, folder)))
+    save_model(spark, _model(row), f"{work_folder(spark, 'models')}/temperature_model")
+    return _result(spark, row)
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,14 +101,11 @@ def reg_param_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def fit_ridge_on_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on the whole message history (offset divisible by 10 held out); save as a new version."""
     valid = readings.valid_readings(topic_messages(spark, folder), ("offset",))
-    fit = fit_on_rows(valid, "offset").cache()
+    row = _first_fit(fit_on_rows(valid, "offset"))
     latest = model_versions(spark, folder).agg(F.max("model_version")).first()[0]
-    model = fitted_model(fit, version=(latest or 0) + 1)
-    save_model(spark, model, f"{work_folder(spark, 'models')}/model_versions", mode="append")
-    result = _fit_result(fit)
-    rows = result.collect()
-    fit.unpersist()
-    return spark.createDataFrame(rows, result.schema)
+    save_model(spark, _model(row, version=(latest or 0) + 1), f"{work_folder(spark, 'models')}/model_versions",
+               mode="append")
+    return _result(spark, row)
 
 
 def train_then_score(spark: SparkSession, folder: str) -> DataFrame:
