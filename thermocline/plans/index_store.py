@@ -39,6 +39,17 @@ _DAY = "day"
 
 
 _STORED = (*INDEX_COLUMNS, "seq")
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("document_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("actual_temp_c", T.DoubleType()),
+        T.StructField("predicted_temp_c", T.DoubleType()),
+        T.StructField("indexed_at", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField(_DAY, T.DateType()),
+    ]
+)
 
 
 def _dated(index: DataFrame) -> DataFrame:
@@ -75,19 +86,23 @@ def merge_writes(stored: DataFrame, winners: DataFrame, indexed_at=None) -> Data
     )
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INDEX_COLUMNS)
+    return _stored(spark, path).select(*INDEX_COLUMNS)
 
 
 def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
     """Write ``winners`` (one row per document key) into the index at ``path``."""
     days = winners.select(F.to_date("timestamp").alias(_DAY)).distinct()
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path)
     touched = stored.join(days, _DAY, "left_semi")
     merged = _dated(merge_writes(touched, winners))
     staging = work_folder(spark, "index_staging")
     _write_partitions(merged, staging)
-    _write_partitions(spark.read.parquet(staging).select(*_STORED, _DAY), path, dynamic=True)
+    _write_partitions(_stored(spark, staging), path, dynamic=True)
 
 
 def write_state(spark: SparkSession, path: str, tracking_column: str, last_value: dt.datetime | None,
