@@ -16,6 +16,7 @@ from thermocline.functions.numbers import epoch_to_time, floor_epoch, positive_z
 from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
 from thermocline.operators.readings import MESSAGE_KEY, decode_messages, valid_readings
 from thermocline.operators.sequences import previous_in_group
+from thermocline.sources.session import materialize
 
 
 def event_day():
@@ -144,7 +145,8 @@ def device_reporting_gaps(messages: DataFrame, gap_seconds: float = 3600.0,
                           block_seconds: float = 86400.0) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct event times of a sensor."""
     valid = valid_readings(messages, ())
-    times = valid.select("device_id", "timestamp_epoch").distinct()
+    # The window and its block summary both read these rows: decode once.
+    times = materialize(valid.select("device_id", "timestamp_epoch").distinct())
     pairs = previous_in_group(times, ["device_id"], "timestamp_epoch", block_seconds, prev_name="prev")
     silent = F.col("timestamp_epoch") - F.col("prev")
     return pairs.where(silent > F.lit(gap_seconds)).select(

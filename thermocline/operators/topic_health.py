@@ -9,6 +9,7 @@ from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import is_finite
 from thermocline.operators.readings import decode_messages
 from thermocline.operators.sequences import max_before, previous_in_group
+from thermocline.sources.session import materialize
 
 def _empty():
     """Null or zero-byte payload."""
@@ -76,7 +77,8 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 def out_of_order_readings(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Messages whose event time trails one stored earlier (smaller offset) in the same partition."""
     decoded = decode_messages(messages, ("topic", "partition", "offset")).where(is_finite(F.col("timestamp_epoch")))
-    rows = decoded.select("topic", "partition", "offset", "timestamp_epoch")
+    # The window and its block summary both read these rows: decode once.
+    rows = materialize(decoded.select("topic", "partition", "offset", "timestamp_epoch"))
     with_prior = max_before(rows, ["topic", "partition"], "offset", "timestamp_epoch", block_size)
     return with_prior.where(F.col("prior_max") > F.col("timestamp_epoch")).select(
         "topic", "partition", "offset", "timestamp_epoch", "prior_max",

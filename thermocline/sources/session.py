@@ -43,3 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/thermocline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    For a narrow intermediate that several branches of a plan read (decoded
+    fields feeding a window and its block summary): the expensive input is
+    processed once, lineage is cut, and lost executors re-read the files
+    instead of recomputing. Runs eagerly.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
