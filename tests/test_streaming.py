@@ -71,3 +71,28 @@ def test_first_sightings_one_row_per_key(spark, small_folder):
     keys = monitors.first_sightings(messages).select("device_id", "timestamp_epoch").distinct().count()
     assert rows.count() == keys
     assert rows.select("device_id", "timestamp_epoch").distinct().count() == keys
+
+
+def test_watermark_drops_rows_beyond_it(spark):
+    import datetime as dt
+    import time
+
+    from thermocline.sources.topic import TOPIC_SCHEMA
+
+    def message(offset, hour, minute):
+        # Made-up reading in the producers' format, day first as the cleaner parses it.
+        text = f'{{"timestamp_utc":"1/3/2021 {hour}:{minute:02d}","timestamp_epoch":1,"temp_f":60.0,"temp_c":15.6,"device_id":1.0}}'
+        return (None, text.encode(), "t", 0, offset, dt.datetime(2021, 3, 1, hour, minute), 0)
+
+    folder = work_folder(spark, "test_watermark")
+    files = [[message(0, 10, 0), message(1, 10, 30)], [message(2, 11, 0)], [message(3, 10, 25), message(4, 9, 0)]]
+    for rows in files:
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)  # the file source takes files in modification order
+    stream = monitors.windows_with_watermark(folder_stream(spark, folder, max_files_per_trigger=1))
+    root = work_folder(spark, "test_watermark_out")
+    run_to_end(start(stream, batch_folder_writer(f"{root}/rows"), f"{root}/checkpoint"))
+    starts = sorted(r["window_start"] for r in read_batches(spark, f"{root}/rows", stream.schema).collect())
+    # Spark drops a row older than the watermark of two batches before (10:20 for
+    # the third batch): 9:00 is dropped, 10:25 is kept. 11:00 is still open.
+    assert starts == [dt.datetime(2021, 3, 1, 10, 0), dt.datetime(2021, 3, 1, 10, 25), dt.datetime(2021, 3, 1, 10, 30)]

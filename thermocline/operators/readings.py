@@ -22,8 +22,8 @@ from thermocline.functions.codec import (
     object_map,
     with_decoded,
 )
-from thermocline.functions.numbers import is_finite, is_nan
-from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
+from thermocline.functions.numbers import epoch_to_time, floor_epoch, is_finite, is_nan
+from thermocline.functions.timeparse import DAY_FIRST, MONTH_FIRST, parse_event_time
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -183,9 +183,6 @@ def time_text_audit(messages: DataFrame) -> DataFrame:
     ``verdict`` is 'both', 'day_first', 'month_first' or 'neither', by which
     parse equals the epoch cut to the minute.
     """
-    from thermocline.functions.numbers import floor_epoch
-    from thermocline.functions.timeparse import MONTH_FIRST
-
     decoded = decode_messages(messages).where(
         F.col("timestamp_utc").isNotNull() & is_finite(F.col("timestamp_epoch"))
     )
@@ -222,8 +219,6 @@ def late_messages(messages: DataFrame, threshold_seconds: float = 600.0) -> Data
 
     Needs only a finite epoch; the device id is carried as decoded (may be null).
     """
-    from thermocline.functions.numbers import epoch_to_time
-
     decoded = decode_messages(messages, (*MESSAGE_KEY, "timestamp")).where(is_finite(F.col("timestamp_epoch")))
     broker_seconds = F.unix_micros(F.col("timestamp")) / F.lit(1_000_000.0)
     lateness = broker_seconds - F.col("timestamp_epoch")

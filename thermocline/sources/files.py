@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.codec import READING_SCHEMA
@@ -38,8 +38,6 @@ def csv_as_lines(spark: SparkSession, path: str) -> DataFrame:
     the count of lines in earlier splits of its file plus its position in its
     own split. Only one summary row per split crosses tasks.
     """
-    from pyspark.sql import Window
-
     text = spark.read.format("text").load(path)
     located = text.select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 TOPIC_MESSAGES = "topic_messages"
@@ -34,8 +36,6 @@ def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     ``path`` is a folder, or one ``.parquet`` file (its folder is watched and
     only that file name is taken).
     """
-    import posixpath
-
     reader = spark.readStream.schema(schema)
     if path.endswith(".parquet"):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))

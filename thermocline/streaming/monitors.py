@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermocline import reference_sql_parts as _sql
 from thermocline.functions.numbers import epoch_to_time

@@ -37,9 +37,16 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        if skip_empty and out.isEmpty():
+        if not skip_empty:
+            out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
             return
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        # The emptiness check and the write read the same rows: keep them once.
+        out = out.persist()
+        try:
+            if not out.isEmpty():
+                out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        finally:
+            out.unpersist()
 
     return write
 
