@@ -63,3 +63,10 @@ def test_replay_messages(spark):
     assert sorted(r["line_no"] for r in limited) == [2, 4]
     counts = {r["writer"]: r["messages"] for r in publish_counts(replay_messages(df)).collect()}
     assert counts == {0: 2, 1: 1, None: 3}
+
+
+def test_infinite_values_are_bare_tokens(spark):
+    payload = '{"timestamp_utc":"3/4/2022 9:05","timestamp_epoch":1648976700,"temp_f":Infinity,"temp_c":-Infinity,"device_id":1}'
+    messages = spark.createDataFrame([(None, payload.encode(), "t", 0, 0, dt.datetime(2022, 4, 3), 0)], TOPIC_SCHEMA)
+    value = encode_clean_messages(messages).first()["value"]
+    assert '"temp_f":Infinity' in value and '"temp_c":-Infinity' in value

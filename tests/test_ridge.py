@@ -103,3 +103,22 @@ def test_sweep_in_one_pass(spark):
     rows = fit_ridge(df, ["temp_f"], "temp_c", [0.0, 0.1, 1.0]).orderBy("reg_param").collect()
     assert [r["reg_param"] for r in rows] == [0.0, 0.1, 1.0]
     assert rows[0]["weights"][0] > rows[1]["weights"][0] > rows[2]["weights"][0]
+
+
+def test_saved_model_reloads_and_predicts_the_same(spark):
+    from thermocline.operators.model import load_model, model_from_fit, save_model
+    from thermocline.sources.session import work_folder
+
+    df = spark.createDataFrame([(32.0, 1.0, 0.0), (50.0, 2.0, 10.0), (41.0, 4.0, 5.2)], "temp_f double, temp_c0 double, temp_c double")
+    fit = fit_ridge(df, ["temp_f", "temp_c0"], "temp_c", 0.1).first()
+    model = model_from_fit(fit, ["temp_f", "temp_c0"], version=1)
+    path = work_folder(spark, "test_model")
+    save_model(spark, model, path)
+    save_model(spark, model, path)
+    again = load_model(spark.read.parquet(path))
+    assert spark.read.parquet(path).count() == 1
+    before = [r[0] for r in df.select(model.prediction()).collect()]
+    after = [r[0] for r in df.select(again.prediction()).collect()]
+    assert before == after
+    raw = [fit["intercept"] + fit["weights"][0] * a + fit["weights"][1] * b for a, b, _ in df.collect()]
+    assert after == pytest.approx(raw, rel=1e-12)

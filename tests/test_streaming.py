@@ -96,3 +96,18 @@ def test_watermark_drops_rows_beyond_it(spark):
     # Spark drops a row older than the watermark of two batches before (10:20 for
     # the third batch): 9:00 is dropped, 10:25 is kept. 11:00 is still open.
     assert starts == [dt.datetime(2021, 3, 1, 10, 0), dt.datetime(2021, 3, 1, 10, 25), dt.datetime(2021, 3, 1, 10, 30)]
+
+
+def test_scoring_and_tap_run_as_separate_queries(spark, small_folder):
+    from thermocline.streaming.scoring import TAP_SCHEMA, start_scoring_with_tap
+
+    model = load_model(spark.read.parquet(os.path.join(small_folder, "model_versions.parquet")))
+    messages, topic = _split_topic(spark, small_folder)
+    root = work_folder(spark, "test_pair")
+    scoring, tap = start_scoring_with_tap(folder_stream(spark, topic), folder_stream(spark, topic), model, root,
+                                          trigger=None, tap_trigger=None)
+    run_to_end(scoring)
+    run_to_end(tap)
+    assert scoring.id != tap.id
+    assert read_batches(spark, f"{root}/tap", TAP_SCHEMA).count() == messages.count()
+    assert read_batches(spark, f"{root}/predictions", PREDICTION_SCHEMA).count() == score_clean_readings(messages, model).count()

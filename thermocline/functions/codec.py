@@ -80,10 +80,11 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
                    device_id: Column) -> Column:
     """One JSON object with the five reading keys, nulls written explicitly.
 
-    Spark writes non-finite doubles as the ``NaN`` / ``Infinity`` /
-    ``-Infinity`` tokens, which the decoder reads back.
+    Spark's JSON writer quotes non-finite doubles; the numeric fields get the
+    bare ``Infinity`` / ``-Infinity`` / ``NaN`` tokens instead, which the
+    decoder reads back.
     """
-    return F.to_json(
+    text = F.to_json(
         F.struct(
             timestamp_text.alias("timestamp_utc"),
             epoch.alias("timestamp_epoch"),
@@ -93,6 +94,7 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
         ),
         {"ignoreNullFields": "false"},
     )
+    return F.regexp_replace(text, '"(timestamp_epoch|temp_f|temp_c|device_id)":"(-?Infinity|NaN)"', '"$1":$2')
 
 
 def object_map(text: Column) -> Column:

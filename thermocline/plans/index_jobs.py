@@ -17,6 +17,7 @@ from thermocline.operators import index_sync
 from thermocline.plans.common import index_documents, prediction_log, sync_state
 from thermocline.plans.index_store import create_index, read_index, read_state, upsert_index, write_state
 from thermocline.sources.session import work_folder
+from thermocline.sources.tables import path_exists
 
 
 def time_cursor_pass(spark: SparkSession, log: DataFrame, index_path: str, state_path: str,
@@ -26,7 +27,8 @@ def time_cursor_pass(spark: SparkSession, log: DataFrame, index_path: str, state
     winners = index_sync.winning_writes(new_rows)
     upsert_index(spark, index_path, winners)
     advance = index_sync.advance_time_cursor(new_rows, previous).first()
-    write_state(spark, state_path, "timestamp", advance["next_cursor"], last_seq)
+    if advance["rows_read"] > 0 or not path_exists(spark, state_path):
+        write_state(spark, state_path, "timestamp", advance["next_cursor"], last_seq)
     return advance
 
 
@@ -37,7 +39,8 @@ def seq_cursor_pass(spark: SparkSession, log: DataFrame, index_path: str, state_
     upsert_index(spark, index_path, index_sync.winning_writes(new_rows))
     top = new_rows.agg(F.max("seq")).first()[0]
     next_seq = last_seq if top is None else max(int(top), last_seq)
-    write_state(spark, state_path, "seq", last_value, next_seq)
+    if top is not None or not path_exists(spark, state_path):
+        write_state(spark, state_path, "seq", last_value, next_seq)
     return next_seq
 
 

@@ -18,6 +18,7 @@ from thermocline.operators.model import (
     DEFAULT_FEATURES,
     LinearModel,
     load_model,
+    model_frame,
     model_from_fit,
     raw_intercept,
     save_model,
@@ -102,9 +103,13 @@ def fit_ridge_on_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on the whole message history (offset divisible by 10 held out); save as a new version."""
     valid = readings.valid_readings(topic_messages(spark, folder), ("offset",))
     row = _first_fit(fit_on_rows(valid, "offset"))
-    latest = model_versions(spark, folder).agg(F.max("model_version")).first()[0]
-    save_model(spark, _model(row, version=(latest or 0) + 1), f"{work_folder(spark, 'models')}/model_versions",
-               mode="append")
+    models = model_versions(spark, folder)
+    latest = models.agg(F.max("model_version")).first()[0]
+    new = model_frame(spark, [_model(row, version=(latest or 0) + 1)])
+    # The saved table holds every earlier version and the new one.
+    new.unionByName(models.select(*new.columns)).coalesce(1).write.parquet(
+        f"{work_folder(spark, 'models')}/model_versions"
+    )
     return _result(spark, row)
 
 

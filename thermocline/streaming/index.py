@@ -38,7 +38,8 @@ def start_time_cursor_sync(spark: SparkSession, log_stream: DataFrame, index_pat
         new_rows = index_sync.after_time_cursor(batch, state["last_value"])
         upsert_index(spark, index_path, index_sync.winning_writes(new_rows))
         advance = index_sync.advance_time_cursor(new_rows, state["last_value"]).first()
-        write_state(spark, state_path, "timestamp", advance["next_cursor"], state["last_seq"])
+        if advance["rows_read"] > 0:
+            write_state(spark, state_path, "timestamp", advance["next_cursor"], state["last_seq"])
 
     return start(log_stream, poll, checkpoint, trigger=trigger)
 

@@ -78,6 +78,19 @@ def start_scoring(messages: DataFrame, model: LinearModel, predictions_path: str
     return start(scored, batch_folder_writer(predictions_path), checkpoint, trigger=trigger, name=None)
 
 
+def start_scoring_with_tap(messages: DataFrame, tap_source: DataFrame, model: LinearModel, root: str,
+                           trigger: str | None = "5 seconds", tap_trigger: str | None = "10 seconds"):
+    """Start the scoring stream and, beside it, the raw payload tap as its own query.
+
+    ``messages`` and ``tap_source`` are two subscriptions to the same topic;
+    the tap keeps its own checkpoint and sink, so a failing tap does not stop
+    scoring. Wait on the returned scoring query only.
+    """
+    scoring = start_scoring(messages, model, f"{root}/predictions", f"{root}/checkpoint", trigger=trigger)
+    tap = start(raw_tap(tap_source), batch_folder_writer(f"{root}/tap"), f"{root}/tap_checkpoint", trigger=tap_trigger)
+    return scoring, tap
+
+
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return folder_stream(spark, tables.table_path(folder, tables.TOPIC_MESSAGES))
