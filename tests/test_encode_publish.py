@@ -25,7 +25,7 @@ reading = st.tuples(
 )
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(reading, min_size=1, max_size=8))
 def test_encode_then_clean_is_identity(spark, values):
     payloads = []

@@ -177,12 +177,15 @@ def _json_scalar(c: Column) -> Column:
     return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
 
 
-def encode_typed_lines(lines: DataFrame, schemas: DataFrame) -> DataFrame:
+def encode_typed_lines(lines: DataFrame, schemas: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One JSON object per line with its file's header names and inferred types.
 
     ``lines`` has ``file_name``, ``line_no`` and ``text``; ``schemas`` has one
     row per file with ``names`` and ``types`` (arrays in header order). Cells
     past the header's count are dropped, missing and empty cells are null.
+    ``carry`` names extra columns of ``lines`` to keep. The join with the
+    per-file schemas is left to the adaptive planner: broadcast while the
+    schema table is small, a skew-split shuffle join beyond.
     """
     joined = lines.join(schemas, "file_name")
     cells = csv_cells(F.col("text"))
@@ -191,8 +194,8 @@ def encode_typed_lines(lines: DataFrame, schemas: DataFrame) -> DataFrame:
         raw = F.trim(F.get(F.col("_cells"), i))
         v = F.when(raw != "", raw)
         value = (
-            F.when(kind == "bigint", _json_scalar(v.cast("bigint")))
-            .when(kind == "double", _json_scalar(v.cast("double")))
+            F.when(kind == "bigint", _json_scalar(v.try_cast("bigint")))
+            .when(kind == "double", _json_scalar(v.try_cast("double")))
             .otherwise(_json_scalar(v))
         )
         return F.concat(_json_scalar(name), F.lit(":"), value)
@@ -202,7 +205,7 @@ def encode_typed_lines(lines: DataFrame, schemas: DataFrame) -> DataFrame:
         lambda z, i: member(z["n"], z["t"], i),
     )
     return joined.withColumn("_cells", cells).select(
-        "file_name", "line_no", F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("value")
+        "file_name", "line_no", *carry, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("value")
     )
 
 

@@ -73,11 +73,8 @@ def replay_messages(lines: DataFrame, limit: int = REPLAY_LIMIT, writers: int =
     ).select("file_name", F.col("cols.column_name").alias("names"), F.col("cols.inferred_type").alias("types"))
     data = csv_files.data_lines(replay)
     ranked = rank_in_group(data, ["file_name"], "line_no", block_size).where(F.col("rank") < limit)
-    encoded = csv_files.encode_typed_lines(ranked, schemas)
-    writer = (F.pmod(F.col("rank"), F.lit(writers))).cast("int")
-    return encoded.join(ranked.select("file_name", "line_no", writer.alias("writer")), ["file_name", "line_no"]).select(
-        "file_name", "line_no", "writer", "value"
-    )
+    dealt = ranked.withColumn("writer", F.pmod(F.col("rank"), F.lit(writers)).cast("int"))
+    return csv_files.encode_typed_lines(dealt, schemas, carry=("writer",))
 
 
 def publish_counts(messages: DataFrame) -> DataFrame:
