@@ -77,6 +77,8 @@ JOBS = {
     "stream_minute_averages": monitors.stream_minute_averages,
     "stream_device_summary": monitors.stream_device_summary,
     "raw_payload_tap": scoring.raw_payload_tap,
+    "sensor_calibration_offsets": topic_reports.sensor_calibration_offsets,
+    "model_error_by_temperature_band": model_reports.model_error_by_temperature_band,
 }
 
 WRITE_TIME_JOBS = {

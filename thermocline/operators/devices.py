@@ -141,6 +141,24 @@ def dedupe_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def sensor_calibration_offsets(messages: DataFrame) -> DataFrame:
+    """Per sensor: how far its Celsius sits from its own converted Fahrenheit.
+
+    ``offset = temp_c - (temp_f - 32) * 5 / 9`` over valid readings: mean,
+    population spread and largest absolute value. A sensor whose mean offset
+    is far from 0 reports the two units inconsistently (a calibration fault),
+    which also biases a model that learns Celsius from Fahrenheit.
+    """
+    valid = valid_readings(messages, ())
+    offset = F.col("temp_c") - (F.col("temp_f") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
+    return valid.select("device_id", offset.alias("offset")).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("offset").alias("mean_offset"),
+        F.stddev_pop("offset").alias("stddev_offset"),
+        F.max(F.abs("offset")).alias("max_abs_offset"),
+    )
+
+
 def device_reporting_gaps(messages: DataFrame, gap_seconds: float = 3600.0,
                           block_seconds: float = 86400.0) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct event times of a sensor."""
@@ -205,3 +223,7 @@ WHERE timestamp_epoch - prev > 3600"""
 APPROX_DISTINCT_DEVICES_PER_DAY_EXACT_SQL = f"""
 SELECT {_sql.event_day()} AS day, count(*) AS readings, count(DISTINCT device_id) AS devices
 FROM ({_VALID}) GROUP BY 1"""
+
+SENSOR_CALIBRATION_OFFSETS_SQL = f"""
+SELECT device_id, count(*) AS readings, avg(o) AS mean_offset, stddev_pop(o) AS stddev_offset, max(abs(o)) AS max_abs_offset
+FROM (SELECT device_id, temp_c - (temp_f - 32.0) * 5.0 / 9.0 AS o FROM ({_VALID})) GROUP BY device_id"""

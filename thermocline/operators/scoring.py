@@ -119,6 +119,24 @@ def hourly_model_error(messages: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def model_error_by_temperature_band(messages: DataFrame, model: LinearModel, band: float = 1.0) -> DataFrame:
+    """The current model's error per band of measured Celsius (``band`` degrees wide).
+
+    A linear model of Celsius on Fahrenheit should err evenly across the
+    range; a band with a large RMSE or bias shows where it does not.
+    """
+    scored = with_residual(valid_readings(messages, ()), model)
+    low = F.floor(F.col("temp_c") / F.lit(band)) * F.lit(band)
+    r = F.col("residual")
+    return scored.groupBy(low.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(r * r)).alias("rmse"),
+        F.avg(r).alias("mean_residual"),
+    ).withColumn("band_end", F.col("band_start") + F.lit(band)).select(
+        "band_start", "band_end", "rows", "rmse", "mean_residual"
+    )
+
+
 def daily_feature_drift(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Per event day and model input: mean, population spread and shift from the model's center."""
     valid = valid_readings(messages, ())
@@ -201,3 +219,8 @@ FROM (
        (SELECT unnest(features) AS feature, unnest(centers) AS center FROM {_sql.NEWEST_MODEL}) AS f
 )
 GROUP BY day, feature, center"""
+
+MODEL_ERROR_BY_TEMPERATURE_BAND_SQL = f"""
+SELECT floor(temp_c / 1.0) * 1.0 AS band_start, floor(temp_c / 1.0) * 1.0 + 1.0 AS band_end, count(*) AS rows,
+       sqrt(avg(residual * residual)) AS rmse, avg(residual) AS mean_residual
+FROM ({_RESIDUALS}) GROUP BY 1, 2"""

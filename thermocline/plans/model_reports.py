@@ -37,5 +37,9 @@ def hourly_model_error(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.hourly_model_error(topic_messages(spark, folder), current_model(spark, folder))
 
 
+def model_error_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.model_error_by_temperature_band(topic_messages(spark, folder), current_model(spark, folder))
+
+
 def daily_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.daily_feature_drift(topic_messages(spark, folder), current_model(spark, folder))

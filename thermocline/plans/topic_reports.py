@@ -111,6 +111,10 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
     return store(devices.dedupe_readings(topic_messages(spark, folder)), spark, "dedupe_readings")
 
 
+def sensor_calibration_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.sensor_calibration_offsets(topic_messages(spark, folder))
+
+
 def device_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return devices.device_reporting_gaps(topic_messages(spark, folder))
 

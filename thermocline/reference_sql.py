@@ -75,6 +75,8 @@ def all_queries() -> dict[str, str]:
         "stream_minute_averages": monitors.STREAM_MINUTE_AVERAGES_SQL,
         "stream_device_summary": monitors.STREAM_DEVICE_SUMMARY_SQL,
         "raw_payload_tap": stream_scoring.RAW_PAYLOAD_TAP_SQL,
+        "sensor_calibration_offsets": devices.SENSOR_CALIBRATION_OFFSETS_SQL,
+        "model_error_by_temperature_band": scoring.MODEL_ERROR_BY_TEMPERATURE_BAND_SQL,
     }
 
 
