@@ -108,3 +108,12 @@ def test_late_messages_threshold(spark):
     late = readings.late_messages(_messages(spark, [VALID]), threshold_seconds=30.0).collect()
     assert len(late) == 1 and late[0]["lateness_seconds"] == 60.0
     assert readings.late_messages(_messages(spark, [VALID]), threshold_seconds=60.0).count() == 0
+
+
+def test_flatten_and_drop_incomplete(spark):
+    df = spark.createDataFrame([(1.0, float("nan")), (2.0, float("inf")), (None, 1.0)], "a double, b double")
+    assert [tuple(r) for r in readings.drop_incomplete(df).collect()] == [(2.0, float("inf"))]
+    assert readings.drop_incomplete(df, ["a"]).count() == 2
+    nested = spark.createDataFrame([((1, "x"), 5)], "s struct<p:int,q:string>, other int")
+    flat = readings.flatten_struct(nested, "s")
+    assert flat.columns == ["p", "q"] and tuple(flat.first()) == (1, "x")

@@ -45,6 +45,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY, un
     return with_decoded(messages, keep=keep, unescape=unescape)
 
 
+def flatten_struct(df: DataFrame, col: str) -> DataFrame:
+    """Lift a struct column's fields to top-level columns, dropping everything else."""
+    return df.select(F.inline(F.array(F.col(col))))
+
+
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Drop rows where any of ``subset`` (default: all columns) is null or NaN; infinities stay."""
+    return df.na.drop(how="any", subset=subset)
+
+
 def all_numbers_finite() -> Column:
     """Epoch, Fahrenheit, Celsius and device id all non-null and finite."""
     return _all([is_finite(F.col(c)) for c in NUMERIC_FIELDS])

@@ -13,6 +13,12 @@ from thermocline.operators.model import LinearModel
 from thermocline.operators.readings import MESSAGE_KEY, clean_readings, valid_readings
 
 
+def rmse(df: DataFrame, label: str = "temp_c", prediction: str = "prediction") -> DataFrame:
+    """One row: the root mean squared error of ``prediction`` against ``label``."""
+    err = F.col(label) - F.col(prediction)
+    return df.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
 def project_predictions(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The prediction table's columns: event time, measured and predicted Celsius."""
     return scored.select(
