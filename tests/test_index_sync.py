@@ -67,3 +67,27 @@ def test_merge_is_order_independent_and_idempotent(spark):
     twice = merge_writes(in_order, winning_writes(log))
     cols = ["document_id", "seq", "actual_temp_c"]
     assert sorted(late_first.select(cols).collect()) == sorted(in_order.select(cols).collect()) == sorted(twice.select(cols).collect())
+
+
+def test_upsert_rewrites_only_touched_days(spark):
+    import glob
+    import os
+
+    from thermocline.plans.index_store import upsert_index
+
+    path = work_folder(spark, "test_touched") + "/index"
+    docs = [
+        ("2022-04-01T09:05:00.000Z", dt.datetime(2022, 4, 1, 9, 5), 1.0, 1.1, dt.datetime(2022, 4, 1, 9, 6)),
+        ("2022-04-02T09:05:00.000Z", dt.datetime(2022, 4, 2, 9, 5), 2.0, 2.1, dt.datetime(2022, 4, 2, 9, 6)),
+        ("2022-04-02 09:05:00", dt.datetime(2022, 4, 2, 9, 5), 2.5, 2.6, dt.datetime(2022, 4, 2, 9, 6)),
+    ]
+    create_index(spark.createDataFrame(docs, INDEX_SCHEMA), path)
+    local = path.replace("file:", "")
+    untouched = {f: os.path.getmtime(f) for f in glob.glob(f"{local}/day=2022-04-01/*.parquet")}
+    writes = spark.createDataFrame([(7, 3, dt.datetime(2022, 4, 2, 9, 5), 9.0, 9.1)], LOG_SCHEMA)
+    upsert_index(spark, path, winning_writes(writes))
+    after = {r["document_id"]: r for r in read_index(spark, path).collect()}
+    assert after["2022-04-02T09:05:00.000Z"]["actual_temp_c"] == 9.0
+    assert after["2022-04-02 09:05:00"]["actual_temp_c"] == 2.5
+    assert after["2022-04-01T09:05:00.000Z"]["indexed_at"] == dt.datetime(2022, 4, 1, 9, 6)
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{local}/day=2022-04-01/*.parquet")} == untouched
