@@ -125,3 +125,13 @@ def test_untouched_documents_keep_their_write_time(spark):
     joined = untouched.alias("b").join(after.alias("a"), "document_id")
     assert joined.where(F.col("a.indexed_at") != F.col("b.indexed_at")).count() == 0
     assert joined.count() == untouched.count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_scoring_log_rows_match_reference(spark, folder):
+    from thermocline.streaming.scoring import SCORE_STREAM_TO_LOG_SQL
+
+    path = os.path.join(data_root(), folder)
+    df = scoring.score_stream_to_log(spark, path).drop("seq", "batch_id")
+    problems = compare_with_reference(df, SCORE_STREAM_TO_LOG_SQL, path, rel=1e-7, abs_tol=1e-9)
+    assert not problems, "\n".join(problems)

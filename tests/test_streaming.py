@@ -111,3 +111,26 @@ def test_scoring_and_tap_run_as_separate_queries(spark, small_folder):
     assert scoring.id != tap.id
     assert read_batches(spark, f"{root}/tap", TAP_SCHEMA).count() == messages.count()
     assert read_batches(spark, f"{root}/predictions", PREDICTION_SCHEMA).count() == score_clean_readings(messages, model).count()
+
+
+def test_scoring_log_feeds_the_sequence_sync(spark, small_folder):
+    from thermocline.operators.index_sync import INDEX_COLUMNS
+    from thermocline.plans.index_jobs import seq_cursor_pass
+    from thermocline.plans.index_store import create_index, read_index
+    from thermocline.streaming.scoring import LOG_SCHEMA, start_scoring_to_log
+
+    model = load_model(spark.read.parquet(os.path.join(small_folder, "model_versions.parquet")))
+    messages, topic = _split_topic(spark, small_folder)
+    root = work_folder(spark, "test_log")
+    query = run_to_end(start_scoring_to_log(folder_stream(spark, topic, max_files_per_trigger=3), model,
+                                            f"{root}/log", f"{root}/checkpoint"))
+    assert len(query.recentProgress) > 1
+    log = read_batches(spark, f"{root}/log", LOG_SCHEMA)
+    assert log.count() == log.select("seq").distinct().count() == score_clean_readings(messages, model).count()
+    # Later batches always carry larger seq values.
+    bounds = log.groupBy("batch_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("batch_id").collect()
+    assert all(a["hi"] < b["lo"] for a, b in zip(bounds, bounds[1:]))
+    index = f"{root}/index"
+    create_index(spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(INDEX_COLUMNS, ["string", "timestamp", "double", "double", "timestamp"]))), index)
+    seq_cursor_pass(spark, log, index, f"{root}/state", -1)
+    assert read_index(spark, index).count() == log.select("timestamp").distinct().count()

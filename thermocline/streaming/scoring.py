@@ -16,6 +16,7 @@ from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import READING_FIELDS
 from thermocline.functions.numbers import floor_epoch, is_finite
 from thermocline.functions.timeparse import DAY_FIRST
+from thermocline.operators import scoring as _scoring_sql
 from thermocline.operators.model import LinearModel, load_model
 from thermocline.operators.readings import MESSAGE_KEY, decode_messages
 from thermocline.operators.scoring import score_clean_readings
@@ -78,6 +79,60 @@ def start_scoring(messages: DataFrame, model: LinearModel, predictions_path: str
     return start(scored, batch_folder_writer(predictions_path), checkpoint, trigger=trigger, name=None)
 
 
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("actual_temp_c", T.DoubleType()),
+        T.StructField("predicted_temp_c", T.DoubleType()),
+    ]
+)
+# Positions inside one micro-batch fit below this power of two.
+_BATCH_SHIFT = 40
+
+
+def log_writer(path: str):
+    """A ``foreachBatch`` function appending predictions to a log with ``seq`` and ``batch_id``.
+
+    ``seq`` is unique and grows with write order: ``batch_id << 40`` plus the
+    row's position in its batch. The position comes from per-partition row
+    counts of the persisted batch (a dense index without a global sort or a
+    single-task window). A replayed batch overwrites its own folder with the
+    same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            counts = {
+                r["pid"]: r["n"]
+                for r in rows.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
+            }
+            if not counts:
+                return
+            starts, running = [], 0
+            for pid in range(max(counts) + 1):
+                starts.append(running)
+                running += counts.get(pid, 0)
+            pid = F.spark_partition_id()
+            in_partition = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)
+            start_of_partition = F.element_at(F.array(*[F.lit(x) for x in starts]), pid + 1)
+            seq = F.lit(batch_id << _BATCH_SHIFT) + start_of_partition + in_partition
+            rows.select(seq.alias("seq"), *PREDICTION_SCHEMA.names).write.mode("overwrite").parquet(
+                f"{path}/batch_id={batch_id}"
+            )
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def start_scoring_to_log(messages: DataFrame, model: LinearModel, log_path: str, checkpoint: str,
+                         trigger: str | None = None) -> StreamingQuery:
+    """The scoring stream appending to a prediction log that the sync jobs read."""
+    return start(score_stream(messages, model), log_writer(log_path), checkpoint, trigger=trigger)
+
+
 def start_scoring_with_tap(messages: DataFrame, tap_source: DataFrame, model: LinearModel, root: str,
                            trigger: str | None = "5 seconds", tap_trigger: str | None = "10 seconds"):
     """Start the scoring stream and, beside it, the raw payload tap as its own query.
@@ -114,6 +169,15 @@ def score_with_epoch_time(spark: SparkSession, folder: str) -> DataFrame:
     return _run_scoring(spark, folder, epoch_time=True)
 
 
+def score_stream_to_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic, score it, and append a prediction log with ``seq`` and ``batch_id``."""
+    model = load_model(model_versions(spark, folder))
+    root = work_folder(spark, "score_stream_to_log")
+    run_to_end(start_scoring_to_log(_topic_stream(spark, folder), model, f"{root}/log", f"{root}/checkpoint"))
+    log = read_batches(spark, f"{root}/log", LOG_SCHEMA)
+    return log.select("seq", "batch_id", "timestamp", "actual_temp_c", "predicted_temp_c")
+
+
 def raw_payload_tap(spark: SparkSession, folder: str) -> DataFrame:
     """A second, independent stream on the topic showing raw payloads and their parsed fields."""
     root = work_folder(spark, "raw_payload_tap")
@@ -123,6 +187,10 @@ def raw_payload_tap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the raw tap's final table.
+# The scored rows of the log; seq and batch_id depend on micro-batching.
+SCORE_STREAM_TO_LOG_SQL = f"""
+SELECT "timestamp", actual_temp_c, predicted_temp_c FROM ({_scoring_sql.SCORE_READING_STREAM_SQL})"""
+
 RAW_PAYLOAD_TAP_SQL = f"""
 SELECT topic, "partition", "offset", decode(value) AS payload, timestamp_utc, timestamp_epoch, temp_f, temp_c, device_id
 FROM ({_sql.decoded_messages(unescape=False)})"""
