@@ -37,11 +37,17 @@ def _normalize(df: DataFrame) -> DataFrame:
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest",
                  fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None,
-                 **options: str) -> DataFrame:
+                 min_partitions: int | None = None, **options: str) -> DataFrame:
     """Subscribe to one Kafka topic from its start, tolerating expired offsets.
 
-    Extra options (``kafka.security.protocol``, trust stores, ...) pass through.
-    Needs the ``spark-sql-kafka`` package on the classpath.
+    A topic has few partitions (ten for the reading topic), and by default
+    Spark reads each in one task; decoding would then use ten cores however
+    large the cluster. ``min_partitions`` (default: the session's default
+    parallelism) splits each micro-batch's offset ranges into at least that
+    many tasks. ``max_offsets_per_trigger`` bounds a micro-batch, so the first
+    one after a long stop does not take the whole backlog. Extra options
+    (``kafka.security.protocol``, trust stores, ...) pass through. Needs the
+    ``spark-sql-kafka`` package on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -49,6 +55,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
