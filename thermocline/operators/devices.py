@@ -72,10 +72,10 @@ def approx_distinct_devices_per_day(messages: DataFrame, lg_config_k: int = 14)
     counts while a day has few sensors and about 1% error beyond.
     """
     valid = valid_readings(messages, ())
-    device_text = positive_zero(F.col("device_id")).cast("string")
+    device_key = F.xxhash64(positive_zero(F.col("device_id")))
     return valid.groupBy(event_day().alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(device_text, lg_config_k)).alias("approx_devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(device_key, lg_config_k)).alias("approx_devices"),
     )
 
 
@@ -93,11 +93,16 @@ def daily_reading_counts(messages: DataFrame, late_after_seconds: float = 600.0,
     valid = valid_readings(messages, ("timestamp",))
     kept = parse_event_time(F.col("timestamp_utc"), pattern).isNotNull()
     late = (F.unix_micros("timestamp") / F.lit(1_000_000.0) - F.col("timestamp_epoch")) > F.lit(late_after_seconds)
-    return valid.groupBy(event_day().alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("device_id").alias("devices"),
-        F.count_if(kept).alias("kept"),
-        F.count_if(late).alias("late"),
+    # Counting per (day, sensor) first gives the distinct sensors as a row
+    # count, in two plain aggregations.
+    per_device = valid.groupBy(event_day().alias("day"), "device_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(kept).alias("k"), F.count_if(late).alias("l")
+    )
+    return per_device.groupBy("day").agg(
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("k").alias("kept"),
+        F.sum("l").alias("late"),
     )
 
 

@@ -117,11 +117,15 @@ def hourly_model_error(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Per event hour: rows, RMSE, mean residual and distinct sensors."""
     scored = with_residual(valid_readings(messages, ()), model)
     r = F.col("residual")
-    return scored.groupBy(floor_epoch(F.col("timestamp_epoch"), 3600).alias("hour")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg(r * r)).alias("rmse"),
-        F.avg(r).alias("mean_residual"),
-        F.count_distinct("device_id").alias("devices"),
+    # Per (hour, sensor) partial sums first: the sensor count is then a row count.
+    per_device = scored.groupBy(floor_epoch(F.col("timestamp_epoch"), 3600).alias("hour"), "device_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("ss"), F.sum(r).alias("s")
+    )
+    return per_device.groupBy("hour").agg(
+        F.sum("n").alias("rows"),
+        F.sqrt(F.sum("ss") / F.sum("n")).alias("rmse"),
+        (F.sum("s") / F.sum("n")).alias("mean_residual"),
+        F.count(F.lit(1)).alias("devices"),
     )
 
 
