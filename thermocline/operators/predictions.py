@@ -101,13 +101,16 @@ def dedupe_prediction_log(log: DataFrame) -> DataFrame:
 def index_key_collisions(log: DataFrame) -> DataFrame:
     """Minute keys written by two or more predictions: how many rows the index loses."""
     keyed = log.where(F.col("timestamp").isNotNull()).withColumn("document_id", document_key(F.col("timestamp")))
+    per_batch = keyed.groupBy("document_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("actual_temp_c").alias("lo"), F.max("actual_temp_c").alias("hi")
+    )
     return (
-        keyed.groupBy("document_id")
+        per_batch.groupBy("document_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("batch_id").alias("batches"),
-            F.min("actual_temp_c").alias("min_actual"),
-            F.max("actual_temp_c").alias("max_actual"),
+            F.sum("n").alias("rows"),
+            F.count(F.lit(1)).alias("batches"),
+            F.min("lo").alias("min_actual"),
+            F.max("hi").alias("max_actual"),
         )
         .where(F.col("rows") >= 2)
         .select("document_id", "rows", "batches", (F.col("rows") - 1).alias("lost_rows"), "min_actual", "max_actual")
