@@ -79,6 +79,7 @@ JOBS = {
     "raw_payload_tap": scoring.raw_payload_tap,
     "sensor_calibration_offsets": topic_reports.sensor_calibration_offsets,
     "model_error_by_temperature_band": model_reports.model_error_by_temperature_band,
+    "model_drift_alerts": model_reports.model_drift_alerts,
 }
 
 WRITE_TIME_JOBS = {

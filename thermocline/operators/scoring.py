@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline import reference_sql_parts as _sql
-from thermocline.functions.numbers import floor_epoch
+from thermocline.functions.numbers import epoch_to_time, floor_epoch
 from thermocline.functions.timeparse import DAY_FIRST
 from thermocline.operators.devices import event_day
 from thermocline.operators.model import LinearModel
@@ -147,6 +147,39 @@ def model_error_by_temperature_band(messages: DataFrame, model: LinearModel, ban
     )
 
 
+def model_drift_alerts(messages: DataFrame, model: LinearModel, ratio: float = 2.0, min_rows: int = 5,
+                       trailing_hours: int = 24) -> DataFrame:
+    """Sensor-hours whose model RMSE exceeds ``ratio`` times the sensor's trailing RMSE.
+
+    Per sensor and event hour with at least ``min_rows`` valid readings: the
+    hour's RMSE against the RMSE over the same sensor's previous
+    ``trailing_hours`` hours (pooled squared residuals; hours without readings
+    count for nothing). Hours with no trailing readings give no row. The
+    window runs over per-(sensor, hour) aggregates, so a group is bounded by
+    the hours of history, not by the readings.
+    """
+    scored = with_residual(valid_readings(messages, ()), model)
+    r = F.col("residual")
+    hours = scored.groupBy("device_id", F.floor(F.col("timestamp_epoch") / F.lit(3600)).alias("h")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(r * r).alias("sse")
+    )
+    trailing = Window.partitionBy("device_id").orderBy("h").rangeBetween(-trailing_hours, -1)
+    with_trailing = hours.select(
+        "device_id", "h", "rows", "sse",
+        F.sum("rows").over(trailing).alias("t_rows"),
+        F.sum("sse").over(trailing).alias("t_sse"),
+    )
+    out = with_trailing.where((F.col("rows") >= min_rows) & F.col("t_rows").isNotNull()).select(
+        "device_id",
+        epoch_to_time(F.col("h") * F.lit(3600)).alias("hour"),
+        "rows",
+        F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
+        F.col("t_rows").alias("trailing_rows"),
+        F.sqrt(F.col("t_sse") / F.col("t_rows")).alias("trailing_rmse"),
+    )
+    return out.withColumn("ratio", F.col("rmse") / F.col("trailing_rmse")).where(F.col("ratio") > F.lit(ratio))
+
+
 def daily_feature_drift(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Per event day and model input: mean, population spread and shift from the model's center."""
     valid = valid_readings(messages, ())
@@ -234,3 +267,16 @@ MODEL_ERROR_BY_TEMPERATURE_BAND_SQL = f"""
 SELECT floor(temp_c / 1.0) * 1.0 AS band_start, floor(temp_c / 1.0) * 1.0 + 1.0 AS band_end, count(*) AS rows,
        sqrt(avg(residual * residual)) AS rmse, avg(residual) AS mean_residual
 FROM ({_RESIDUALS}) GROUP BY 1, 2"""
+
+MODEL_DRIFT_ALERTS_SQL = f"""
+WITH h AS (
+  SELECT device_id, CAST(floor(timestamp_epoch / 3600) AS BIGINT) AS h, count(*) AS rows, sum(residual * residual) AS sse
+  FROM ({_RESIDUALS}) GROUP BY 1, 2
+),
+t AS (
+  SELECT *, sum(rows) OVER w AS t_rows, sum(sse) OVER w AS t_sse
+  FROM h WINDOW w AS (PARTITION BY device_id ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT device_id, make_timestamp(h * 3600 * 1000000) AS hour, rows, sqrt(sse / rows) AS rmse,
+       t_rows AS trailing_rows, sqrt(t_sse / t_rows) AS trailing_rmse, sqrt(sse / rows) / sqrt(t_sse / t_rows) AS ratio
+FROM t WHERE rows >= 5 AND t_rows IS NOT NULL AND sqrt(sse / rows) / sqrt(t_sse / t_rows) > 2.0"""

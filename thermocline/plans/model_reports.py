@@ -41,5 +41,9 @@ def model_error_by_temperature_band(spark: SparkSession, folder: str) -> DataFra
     return scoring.model_error_by_temperature_band(topic_messages(spark, folder), current_model(spark, folder))
 
 
+def model_drift_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.model_drift_alerts(topic_messages(spark, folder), current_model(spark, folder))
+
+
 def daily_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.daily_feature_drift(topic_messages(spark, folder), current_model(spark, folder))

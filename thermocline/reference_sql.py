@@ -77,6 +77,7 @@ def all_queries() -> dict[str, str]:
         "raw_payload_tap": stream_scoring.RAW_PAYLOAD_TAP_SQL,
         "sensor_calibration_offsets": devices.SENSOR_CALIBRATION_OFFSETS_SQL,
         "model_error_by_temperature_band": scoring.MODEL_ERROR_BY_TEMPERATURE_BAND_SQL,
+        "model_drift_alerts": scoring.MODEL_DRIFT_ALERTS_SQL,
     }
 
 
