@@ -96,17 +96,22 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
     """Write ``winners`` (one row per document key) into the index at ``path``."""
-    # The touched dates are few (one per calendar day in the pass), so they are
-    # listed on the driver and pruned statically from the stored table.
-    days = [r[0] for r in winners.select(F.to_date("timestamp")).distinct().collect()]
-    if not days:
-        return
-    stored = _stored(spark, path)
-    touched = stored.where(F.col(_DAY).isin(days))
-    merged = _dated(merge_writes(touched, winners))
-    staging = work_folder(spark, "index_staging")
-    _write_partitions(merged, staging)
-    _write_partitions(_stored(spark, staging), path, dynamic=True)
+    # Winners hold one row per key and are read twice (dates, merge): keep them.
+    winners = winners.persist()
+    try:
+        # The touched dates are few (one per calendar day in the pass), so they
+        # are listed on the driver and pruned statically from the stored table.
+        days = [r[0] for r in winners.select(F.to_date("timestamp")).distinct().collect()]
+        if not days:
+            return
+        stored = _stored(spark, path)
+        touched = stored.where(F.col(_DAY).isin(days))
+        merged = _dated(merge_writes(touched, winners))
+        staging = work_folder(spark, "index_staging")
+        _write_partitions(merged, staging)
+        _write_partitions(_stored(spark, staging), path, dynamic=True)
+    finally:
+        winners.unpersist()
 
 
 def write_state(spark: SparkSession, path: str, tracking_column: str, last_value: dt.datetime | None,

@@ -47,7 +47,11 @@ def clean_counts(messages: DataFrame, pattern: str = DAY_FIRST) -> DataFrame:
 
 
 def minute_averages(messages: DataFrame, pattern: str = DAY_FIRST) -> DataFrame:
-    """Running per-event-minute count, means and distinct sensors of clean readings (no lateness cut)."""
+    """Running per-event-minute count, means and distinct sensors of clean readings (no lateness cut).
+
+    The exact sensor count keeps, per minute, the set of sensors seen in it:
+    bounded by the fleet size, not by the number of readings.
+    """
     clean = clean_readings(messages, pattern, keep=())
     return clean.groupBy(F.col("timestamp").alias("minute")).agg(
         F.count(F.lit(1)).alias("readings"),
