@@ -80,6 +80,7 @@ JOBS = {
     "sensor_calibration_offsets": topic_reports.sensor_calibration_offsets,
     "model_error_by_temperature_band": model_reports.model_error_by_temperature_band,
     "model_drift_alerts": model_reports.model_drift_alerts,
+    "sensor_daily_coverage": topic_reports.sensor_daily_coverage,
 }
 
 WRITE_TIME_JOBS = {

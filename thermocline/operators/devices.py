@@ -164,6 +164,22 @@ def sensor_calibration_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def sensor_daily_coverage(messages: DataFrame) -> DataFrame:
+    """Per sensor and event day: readings, minutes with at least one reading, and their share of the day.
+
+    Counted per (sensor, minute) first, so a sensor that sends many readings a
+    minute costs one row per minute in the second aggregation.
+    """
+    valid = valid_readings(messages, ())
+    minute = F.floor(F.col("timestamp_epoch") / F.lit(60))
+    per_minute = valid.groupBy("device_id", minute.alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    day = F.to_date(epoch_to_time(F.col("m") * F.lit(60)))
+    return per_minute.groupBy("device_id", day.alias("day")).agg(
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("minutes_reported"),
+    ).withColumn("coverage", F.col("minutes_reported") / F.lit(1440.0))
+
+
 def device_reporting_gaps(messages: DataFrame, gap_seconds: float = 3600.0,
                           block_seconds: float = 86400.0) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct event times of a sensor."""
@@ -232,3 +248,9 @@ FROM ({_VALID}) GROUP BY 1"""
 SENSOR_CALIBRATION_OFFSETS_SQL = f"""
 SELECT device_id, count(*) AS readings, avg(o) AS mean_offset, stddev_pop(o) AS stddev_offset, max(abs(o)) AS max_abs_offset
 FROM (SELECT device_id, temp_c - (temp_f - 32.0) * 5.0 / 9.0 AS o FROM ({_VALID})) GROUP BY device_id"""
+
+SENSOR_DAILY_COVERAGE_SQL = f"""
+SELECT device_id, CAST({_sql.epoch_time('m * 60')} AS DATE) AS day, sum(n) AS readings, count(*) AS minutes_reported,
+       count(*) / 1440.0 AS coverage
+FROM (SELECT device_id, floor(timestamp_epoch / 60) AS m, count(*) AS n FROM ({_VALID}) GROUP BY 1, 2)
+GROUP BY 1, 2"""

@@ -111,6 +111,10 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
     return store(devices.dedupe_readings(topic_messages(spark, folder)), spark, "dedupe_readings")
 
 
+def sensor_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.sensor_daily_coverage(topic_messages(spark, folder))
+
+
 def sensor_calibration_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return devices.sensor_calibration_offsets(topic_messages(spark, folder))
 

@@ -78,6 +78,7 @@ def all_queries() -> dict[str, str]:
         "sensor_calibration_offsets": devices.SENSOR_CALIBRATION_OFFSETS_SQL,
         "model_error_by_temperature_band": scoring.MODEL_ERROR_BY_TEMPERATURE_BAND_SQL,
         "model_drift_alerts": scoring.MODEL_DRIFT_ALERTS_SQL,
+        "sensor_daily_coverage": devices.SENSOR_DAILY_COVERAGE_SQL,
     }
 
 
