@@ -58,10 +58,11 @@ def _dated(index: DataFrame) -> DataFrame:
     return index.select(*_STORED).withColumn(_DAY, F.to_date("timestamp"))
 
 
-def _write_partitions(df: DataFrame, path: str, dynamic: bool = False) -> None:
+def _write_partitions(df: DataFrame, path: str, dynamic: bool = False, by_day: bool = True) -> None:
     # A day holds at most one document per minute, so one task per day is cheap
-    # and leaves one file per touched day.
-    writer = df.repartition(_DAY).write.mode("overwrite")
+    # and leaves one file per touched day. Staged data already has one file per
+    # day and is written back as it is read.
+    writer = (df.repartition(_DAY) if by_day else df).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(_DAY).parquet(path)
@@ -109,7 +110,7 @@ def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
         merged = _dated(merge_writes(touched, winners))
         staging = work_folder(spark, "index_staging")
         _write_partitions(merged, staging)
-        _write_partitions(_stored(spark, staging), path, dynamic=True)
+        _write_partitions(_stored(spark, staging), path, dynamic=True, by_day=False)
     finally:
         winners.unpersist()
 
