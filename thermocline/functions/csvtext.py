@@ -40,4 +40,5 @@ def cell(cells: Column, position: int) -> Column:
 
 
 def strip_byte_order_mark(text: Column) -> Column:
+    """The text without a leading byte-order mark."""
     return F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")

@@ -101,6 +101,7 @@ def load_all_models(models: DataFrame, max_models: int = 1000) -> list[LinearMod
 
 
 def model_frame(spark: SparkSession, models: list[LinearModel]) -> DataFrame:
+    """Saved-model rows for ``models``, in the model table's schema."""
     return spark.createDataFrame([m.to_row() for m in models], MODEL_SCHEMA)
 
 

@@ -50,6 +50,7 @@ def score_messages_batch(messages: DataFrame, model: LinearModel, pattern: str =
 
 
 def with_residual(valid: DataFrame, model: LinearModel) -> DataFrame:
+    """Add the model's ``prediction`` and ``residual`` (temp_c minus prediction)."""
     return valid.withColumn("prediction", model.prediction()).withColumn(
         "residual", F.col("temp_c") - F.col("prediction")
     )

@@ -24,31 +24,37 @@ def spread(df: DataFrame, spark: SparkSession, keys: tuple[str, ...]) -> DataFra
 
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic rows of ``folder``, spread over the cores when stored as one split."""
     use_utc(spark)
     return spread(tables.read_table(spark, folder, tables.TOPIC_MESSAGES), spark, ("partition", "offset"))
 
 
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded file lines of ``folder``, spread over the cores when stored as one split."""
     use_utc(spark)
     return spread(tables.read_table(spark, folder, tables.CSV_LINES), spark, ("file_name", "line_no"))
 
 
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction log of ``folder``, spread over the cores when stored as one split."""
     use_utc(spark)
     return spread(tables.read_table(spark, folder, tables.PREDICTION_LOG), spark, ("seq",))
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving index documents of ``folder``."""
     use_utc(spark)
     return tables.read_table(spark, folder, tables.INDEX_DOCUMENTS)
 
 
 def sync_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row sync cursor table of ``folder``."""
     use_utc(spark)
     return tables.read_table(spark, folder, tables.SYNC_STATE)
 
 
 def model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model table of ``folder``."""
     use_utc(spark)
     return tables.read_table(spark, folder, tables.MODEL_VERSIONS)
 

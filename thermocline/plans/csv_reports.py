@@ -25,10 +25,12 @@ WRITERS = 2
 
 
 def parse_reading_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the uploaded files bound to the five reading columns, bad cells as nulls."""
     return csv_files.parse_reading_lines(csv_lines(spark, folder))
 
 
 def infer_reading_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Each uploaded file's header columns with the type a schema-less reader would infer."""
     return csv_files.inferred_column_types(csv_lines(spark, folder))
 
 
@@ -38,6 +40,7 @@ def quarantine_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded file: lines, usable and rejected lines, sensors, epoch range, repeats, byte-order mark."""
     return csv_files.csv_file_summary(csv_lines(spark, folder))
 
 

@@ -78,6 +78,7 @@ def advance_sync_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_log_after_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction rows a time-cursor pass would read: strictly later than the stored cursor."""
     state = read_state(sync_state(spark, folder))
     return index_sync.after_time_cursor(prediction_log(spark, folder), state["last_value"])
 
@@ -97,4 +98,5 @@ def index_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_format_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Index documents whose id is not the canonical rendering of their timestamp (upserts never replace them)."""
     return index_sync.format_mismatches(index_documents(spark, folder))

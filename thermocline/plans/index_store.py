@@ -92,6 +92,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index documents stored at ``path``."""
     return _stored(spark, path).select(*INDEX_COLUMNS)
 
 
@@ -117,6 +118,7 @@ def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
 
 def write_state(spark: SparkSession, path: str, tracking_column: str, last_value: dt.datetime | None,
                 last_seq: int | None) -> None:
+    """Replace the cursor table at ``path`` with one row."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = [(tracking_column, last_value, last_seq, now)]
     spark.createDataFrame(row, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)

@@ -34,6 +34,7 @@ REG_PARAM_GRID = [0.0, 0.01, 0.1, 1.0, 10.0]
 
 
 def held_out(key: str) -> Column:
+    """Rows whose key is divisible by 10: the held-out set, the same on every run."""
     return F.pmod(F.col(key), F.lit(10)) == 0
 
 
@@ -44,6 +45,7 @@ def fit_on_rows(rows: DataFrame, key: str, reg_param=REG_PARAM, features=DEFAULT
 
 
 def fit_uploaded_files(lines: DataFrame, reg_param=REG_PARAM) -> DataFrame:
+    """Fit the temperature model on the finite rows of the uploaded files (one pass)."""
     return fit_on_rows(csv_files.finite_reading_rows(lines), "line_no", reg_param)
 
 
@@ -130,6 +132,7 @@ def per_device_models(spark: SparkSession, folder: str, min_rows: int = 20) -> D
 
 
 def current_model(spark: SparkSession, folder: str, version: int | None = None) -> LinearModel:
+    """The saved model to score with: the highest version unless one is named."""
     return load_model(model_versions(spark, folder), version)
 
 

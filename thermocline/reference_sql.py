@@ -16,6 +16,7 @@ from thermocline.streaming import scoring as stream_scoring
 
 
 def all_queries() -> dict[str, str]:
+    """Statements that fix every output column of their job."""
     return {
         "decode_messages": readings.DECODE_MESSAGES_SQL,
         "clean_readings": readings.CLEAN_READINGS_SQL,
@@ -83,6 +84,7 @@ def all_queries() -> dict[str, str]:
 
 
 def without_write_time() -> dict[str, str]:
+    """Statements for index jobs, compared without ``indexed_at``."""
     return {
         "sync_prediction_index": index_sync.SYNC_PREDICTION_INDEX_SQL,
         "sync_index_by_sequence": index_sync.SYNC_INDEX_BY_SEQUENCE_SQL,

@@ -41,6 +41,7 @@ FROM (
 
 
 def finite(col: str) -> str:
+    """The column is non-null, not NaN and not infinite."""
     return f"({col} IS NOT NULL AND NOT isnan({col}) AND NOT isinf({col}))"
 
 
@@ -56,6 +57,7 @@ _SHAPE = "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$'"
 
 
 def parse_time(col: str, day_first: bool = True) -> str:
+    """Strict day-first (or month-first) time-text parse; null when the text does not fit."""
     fmt = "'%d/%m/%Y %H:%M'" if day_first else "'%m/%d/%Y %H:%M'"
     return f"(CASE WHEN regexp_matches(trim({col}), {_SHAPE}) THEN try_strptime(trim({col}), {fmt}) END)"
 
@@ -76,6 +78,7 @@ def utc(col: str) -> str:
 
 
 def event_day(col: str = "timestamp_epoch") -> str:
+    """The UTC date of epoch seconds."""
     return f"CAST({epoch_time(col)} AS DATE)"
 
 
@@ -83,6 +86,7 @@ DOC_KEY_FORMAT = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
 
 def doc_key(col: str) -> str:
+    """The index document id of a timestamp."""
     return f"strftime({col}, {DOC_KEY_FORMAT})"
 
 
@@ -99,10 +103,12 @@ NUMBER_PATTERN = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
 def number(cell: str) -> str:
+    """A decimal or E-notation cell as a double, else null."""
     return f"(CASE WHEN regexp_matches(trim({cell}), {NUMBER_PATTERN}) THEN CAST(trim({cell}) AS DOUBLE) END)"
 
 
 def strip_cr(col: str) -> str:
+    """The text without one trailing carriage return."""
     return f"regexp_replace({col}, '\\r$', '')"
 
 

@@ -15,6 +15,7 @@ MODEL_VERSIONS = "model_versions"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of ``folder`` is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -24,6 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as parquet at ``path`` (overwrite by default), optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

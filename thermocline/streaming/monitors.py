@@ -116,30 +116,37 @@ def _run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
 
 
 def stream_clean_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; running received, kept and rejected counts per partition."""
     return _run_keyed(spark, "stream_clean_counts", clean_counts(_topic(spark, folder)), ["topic", "partition"])
 
 
 def stream_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; running count, means and sensors per event minute, late rows included."""
     return _run_keyed(spark, "stream_minute_averages", minute_averages(_topic(spark, folder)), ["minute"])
 
 
 def stream_device_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; running per-sensor count, Celsius range and mean, last event."""
     return _run_keyed(spark, "stream_device_summary", device_stats(_topic(spark, folder)), ["device_id"])
 
 
 def stream_windows_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; per-minute windows closed by a 10-minute watermark."""
     return _run_append(spark, "stream_windows_with_watermark", windows_with_watermark(_topic(spark, folder)))
 
 
 def stream_dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; one row per sensor and event second, seen keys kept in state."""
     return _run_append(spark, "stream_dedupe_readings", first_sightings(_topic(spark, folder)))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; every rejected message with its reason, stored once per micro-batch."""
     return _run_append(spark, "stream_quarantine", quarantine_messages(_topic(spark, folder)))
 
 
 def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic; alerts for readings more than ten minutes late."""
     return _run_append(spark, "stream_late_readings", late_messages(_topic(spark, folder)))
 
 
