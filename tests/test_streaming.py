@@ -134,3 +134,24 @@ def test_scoring_log_feeds_the_sequence_sync(spark, small_folder):
     create_index(spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(INDEX_COLUMNS, ["string", "timestamp", "double", "double", "timestamp"]))), index)
     seq_cursor_pass(spark, log, index, f"{root}/state", -1)
     assert read_index(spark, index).count() == log.select("timestamp").distinct().count()
+
+
+def test_index_upsert_over_many_batches_equals_batch_upsert(spark, small_folder):
+    from thermocline.plans.index_jobs import upsert_index_documents
+    from thermocline.plans.index_store import create_index, read_index
+    from thermocline.sources.tables import table_stream
+    from thermocline.streaming.index import start_index_upsert
+
+    log = spark.read.parquet(os.path.join(small_folder, "prediction_log.parquet"))
+    parts = work_folder(spark, "test_log_parts")
+    # Later writes arrive first: the highest seq must still win whatever the batch order.
+    for k in reversed(range(4)):
+        log.where(F.pmod(F.col("batch_id"), F.lit(4)) == k).coalesce(1).write.mode("append").parquet(parts)
+    root = work_folder(spark, "test_stream_upsert")
+    create_index(spark.read.parquet(os.path.join(small_folder, "index_documents.parquet")), f"{root}/index")
+    query = run_to_end(start_index_upsert(spark, table_stream(spark, parts, log.schema, 1), f"{root}/index",
+                                          f"{root}/checkpoint"))
+    assert len(query.recentProgress) >= 4
+    streamed = read_index(spark, f"{root}/index").drop("indexed_at").collect()
+    batch = upsert_index_documents(spark, small_folder).drop("indexed_at").collect()
+    assert not compare_rows(streamed, batch, rel=0.0, abs_tol=0.0)
