@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import compare_rows
 from tests.conftest import data_root
@@ -73,8 +75,9 @@ def _expected_replay(folder: str, limit: int = 1_000_000):
     return expected
 
 
-def test_replay_messages_match_plain_python(spark):
-    folder = os.path.join(data_root(), "sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_replay_messages_match_plain_python(spark, name):
+    folder = os.path.join(data_root(), name)
     got = [(r["file_name"], r["line_no"], r["writer"], json.loads(r["value"]))
            for r in csv_reports.publish_replay_files(spark, folder).collect()]
     expected = _expected_replay(folder)
@@ -90,3 +93,41 @@ def test_streamed_time_cursor_sync_equals_one_pass(spark):
         streamed = stream_index.stream_time_cursor_sync(spark, folder).drop("indexed_at").collect()
         batch = index_jobs.sync_prediction_index(spark, folder).drop("indexed_at").collect()
         assert not compare_rows(streamed, batch, rel=0.0, abs_tol=0.0)
+
+
+def test_streamed_polls_equal_sequential_passes(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from thermocline.plans.index_jobs import time_cursor_pass
+    from thermocline.plans.index_store import create_index, read_index, write_state
+    from thermocline.sources.session import work_folder
+    from thermocline.sources.tables import table_stream
+    from thermocline.streaming.index import start_time_cursor_sync
+    from thermocline.streaming.sinks import run_to_end
+
+    folder = os.path.join(data_root(), "sf0.001")
+    log = spark.read.parquet(os.path.join(folder, "prediction_log.parquet"))
+    docs = spark.read.parquet(os.path.join(folder, "index_documents.parquet"))
+    start = dt.datetime(2021, 2, 10)
+    cuts = list(log.select(F.percentile_approx("seq", [0.25, 0.5, 0.75])).first()[0])
+    bounds = list(zip([-1, *cuts], [*cuts, 2**62]))
+    parts = work_folder(spark, "test_polls")
+    for lo, hi in bounds:
+        log.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.mode("append").parquet(parts)
+        time.sleep(1.1)  # the file source takes files in modification order
+    root = work_folder(spark, "test_polls_stream")
+    create_index(docs, f"{root}/index")
+    write_state(spark, f"{root}/state", "timestamp", start, None)
+    run_to_end(start_time_cursor_sync(spark, table_stream(spark, parts, log.schema, 1), f"{root}/index",
+                                      f"{root}/state", f"{root}/checkpoint"))
+    passes = work_folder(spark, "test_polls_batch")
+    create_index(docs, f"{passes}/index")
+    cursor = start
+    for _, hi in bounds:
+        cursor = time_cursor_pass(spark, log.where(F.col("seq") <= hi), f"{passes}/index", f"{passes}/state", cursor)["next_cursor"]
+    streamed = read_index(spark, f"{root}/index").drop("indexed_at").collect()
+    batch = read_index(spark, f"{passes}/index").drop("indexed_at").collect()
+    assert not compare_rows(streamed, batch, rel=0.0, abs_tol=0.0)
+    assert spark.read.parquet(f"{root}/state").first()["last_value"] == cursor
