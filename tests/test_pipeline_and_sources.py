@@ -87,3 +87,14 @@ def test_csv_lines_keep_order_across_splits(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r["line"] == f"line {r['line_no'] - 1:06d},{r['line_no'] - 1}" for r in rows)
+
+
+def test_command_line_runs_a_job(spark, small_folder):
+    from thermocline import cli
+
+    out = work_folder(spark, "test_cli")
+    cli.main(["device_summary", small_folder, "--out", out])
+    assert spark.read.parquet(out).count() > 0
+    assert cli.find_job("sync_prediction_index").__name__ == "sync_prediction_index"
+    with pytest.raises(SystemExit):
+        cli.find_job("store")
