@@ -131,3 +131,22 @@ def test_streamed_polls_equal_sequential_passes(spark):
     batch = read_index(spark, f"{passes}/index").drop("indexed_at").collect()
     assert not compare_rows(streamed, batch, rel=0.0, abs_tol=0.0)
     assert spark.read.parquet(f"{root}/state").first()["last_value"] == cursor
+
+
+def test_cell_split_matches_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from thermocline.functions.csvtext import csv_cells
+
+    lines = st.text(alphabet='a1,". ', max_size=24)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(lines, min_size=1, max_size=40))
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, line string")
+        got = {r["i"]: r["c"] for r in df.select("i", csv_cells(F.col("line")).alias("c")).collect()}
+        assert [got[i] for i in range(len(batch))] == [_cells(t) for t in batch]
+
+    check()
