@@ -117,3 +117,66 @@ def test_flatten_and_drop_incomplete(spark):
     nested = spark.createDataFrame([((1, "x"), 5)], "s struct<p:int,q:string>, other int")
     flat = readings.flatten_struct(nested, "s")
     assert flat.columns == ["p", "q"] and tuple(flat.first()) == (1, "x")
+
+
+def _python_decode(payload: str):
+    """The decode rule in plain Python, for payloads whose time field is text or absent."""
+    import json
+
+    special = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
+    try:
+        obj = json.loads(payload.replace("\\/", "/"), parse_constant=lambda c: special[c])
+    except ValueError:
+        return (None,) * 5
+    if not isinstance(obj, dict):
+        return (None,) * 5
+    out = [obj.get("timestamp_utc") if isinstance(obj.get("timestamp_utc"), str) else None]
+    for name in ("timestamp_epoch", "temp_f", "temp_c", "device_id"):
+        v = obj.get(name)
+        if isinstance(v, bool) or v is None:
+            out.append(None)
+        elif isinstance(v, (int, float)):
+            out.append(float(v))
+        elif isinstance(v, str) and v in special:
+            out.append(special[v])
+        else:
+            out.append(None)
+    return tuple(out)
+
+
+def test_decode_matches_plain_python(spark):
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    number = st.one_of(
+        st.floats(width=64), st.integers(-(10**12), 10**12), st.sampled_from(["NaN", "Infinity", "-Infinity"]),
+        st.text(alphabet="0123456789.", min_size=1, max_size=5), st.none(), st.booleans(),
+    )
+    field = st.fixed_dictionaries(
+        {},
+        optional={
+            "timestamp_utc": st.one_of(st.none(), st.text(alphabet="0123456789/: ", max_size=16)),
+            "timestamp_epoch": number, "temp_f": number, "temp_c": number, "device_id": number,
+            "TEMP_F": number, "battery_pct": st.integers(0, 100),
+        },
+    )
+    payloads = field.map(lambda d: json.dumps(d))
+    mangled = st.one_of(payloads, payloads.map(lambda p: p[:-1]), payloads.map(lambda p: "[" + p + "]"))
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(mangled, min_size=1, max_size=30))
+    def check(batch):
+        # Made-up payloads in the producers' style.
+        got = {r["offset"]: tuple(r[c] for c in ("timestamp_utc", "timestamp_epoch", "temp_f", "temp_c", "device_id"))
+               for r in readings.decode_messages(_messages(spark, batch)).collect()}
+        for i, payload in enumerate(batch):
+            want = _python_decode(payload)
+            for a, b in zip(got[i], want):
+                if isinstance(b, float) and b != b:
+                    assert isinstance(a, float) and a != a, (payload, got[i], want)
+                else:
+                    assert a == b, (payload, got[i], want)
+
+    check()
