@@ -47,3 +47,41 @@ def test_pattern_shape():
 def test_document_key(spark):
     df = spark.createDataFrame([(dt.datetime(2021, 2, 7, 0, 3),)], "ts timestamp")
     assert df.select(document_key(F.col("ts"))).first()[0] == "2021-02-07T00:03:00.000Z"
+
+
+def test_day_first_matches_plain_python(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    shape = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$")
+
+    def python_parse(text):
+        m = shape.match(text.strip(" "))
+        if not m:
+            return None
+        d, mo, y, h, mi = map(int, m.groups())
+        try:
+            return dt.datetime(y, mo, d, h, mi)
+        except ValueError:
+            return None
+
+    part = st.integers(0, 40).map(str) | st.integers(0, 9).map(lambda v: f"0{v}") | st.just("")
+    year = st.integers(1000, 2999).map(str) | st.sampled_from(["21", "20211", ""])
+    texts = st.builds(
+        lambda d, m, y, h, mi, pad: f"{pad}{d}/{m}/{y} {h}:{mi}{pad}",
+        part, part, year, part, part | st.integers(0, 99).map(lambda v: f"{v:02d}"), st.sampled_from(["", " ", "\t"]),
+    )
+
+    # Year 0000 is a valid proleptic year for Spark but not for Python's datetime.
+    noise = st.text(alphabet="0123456789/: ", max_size=18).filter(lambda t: "/0000" not in t)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(texts | noise, min_size=1, max_size=40))
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+        got = {r["i"]: r["p"] for r in df.select("i", parse_event_time(F.col("t"), DAY_FIRST).alias("p")).collect()}
+        assert [got[i] for i in range(len(batch))] == [python_parse(t) for t in batch]
+
+    check()
