@@ -98,3 +98,24 @@ def test_command_line_runs_a_job(spark, small_folder):
     assert cli.find_job("sync_prediction_index").__name__ == "sync_prediction_index"
     with pytest.raises(SystemExit):
         cli.find_job("store")
+
+
+def test_csv_files_round_trip_the_stored_lines(spark, small_folder):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(small_folder, "csv_lines.parquet")).to_pylist()
+    folder = work_folder(spark, "test_csv_round_trip")
+    os.makedirs(folder, exist_ok=True)
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r["file_name"], []).append(r)
+    for name, lines in by_file.items():
+        lines.sort(key=lambda r: r["line_no"])
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(r["line"] + "\n" for r in lines))
+    got = sorted(
+        (os.path.basename(r["file_name"]), r["line_no"], r["line"].rstrip("\r"))
+        for r in csv_as_lines(spark, folder).collect()
+    )
+    want = sorted((r["file_name"], r["line_no"], r["line"].rstrip("\r")) for r in rows)
+    assert got == want
