@@ -119,3 +119,18 @@ def test_csv_files_round_trip_the_stored_lines(spark, small_folder):
     )
     want = sorted((r["file_name"], r["line_no"], r["line"].rstrip("\r")) for r in rows)
     assert got == want
+
+
+def test_kafka_shaped_rows_map_to_the_topic_schema(spark):
+    import datetime as dt
+
+    from thermocline.sources.topic import TOPIC_SCHEMA, folder_batch
+
+    path = work_folder(spark, "test_kafka_shape")
+    rows = [(None, b'{"temp_f":1}', "t", 3, 7, dt.datetime(2021, 2, 1), 0, "extra")]
+    spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, other string"
+    ).write.parquet(path)
+    df = folder_batch(spark, path)
+    assert df.schema == TOPIC_SCHEMA
+    assert df.first()["timestamp_type"] == 0
