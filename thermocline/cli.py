@@ -47,7 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"thermocline-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"thermocline-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = find_job(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
