@@ -67,11 +67,10 @@ class CountTree:
             yield rows, boxes
 
 
-def linked_roots(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
+def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the least row that it is connected to by links of enough similarity.
 
-    Pairs that are connected already need no exact comparison. With ``side``,
-    only pairs from different sides are compared.
+    Pairs that are connected already need no exact comparison.
     """
     root = np.arange(len(sets))
 
@@ -82,9 +81,6 @@ def linked_roots(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
         return row
 
     for rows, others in CountTree(sets, percent).candidates():
-        if side is not None:
-            apart = side[rows] != side[others]
-            rows, others = rows[apart], others[apart]
         while len(rows):
             _, first = np.unique(rows, return_index=True)
             for at in first:
