@@ -72,28 +72,22 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
     Pairs that are connected already need no exact comparison.
     """
-    root = np.arange(len(sets))
-
-    def find(row: int) -> int:
-        while root[row] != row:
-            root[row] = root[root[row]]
-            row = root[row]
-        return row
-
+    label = np.arange(len(sets))
+    vocabulary, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(items) for items in sets])
+    items = np.split(numbered, np.cumsum(sizes)[:-1])
+    present = np.zeros(len(vocabulary), bool)
     for rows, others in CountTree(sets, percent).candidates():
-        while len(rows):
-            _, first = np.unique(rows, return_index=True)
-            for at in first:
-                a, b = int(rows[at]), int(others[at])
-                x, y = find(a), find(b)
-                if x != y:
-                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    if similar_enough(shared, len(sets[a]) + len(sets[b]), percent):
-                        root[max(x, y)] = min(x, y)
-            for row in range(len(root)):
-                root[row] = root[root[row]]
-            keep = np.ones(len(rows), bool)
-            keep[first] = False
-            keep &= root[rows] != root[others]
-            rows, others = rows[keep], others[keep]
-    return np.array([find(row) for row in range(len(sets))])
+        order = np.argsort(rows, kind="stable")
+        row_numbers, first = np.unique(rows[order], return_index=True)
+        for row, near in zip(row_numbers, np.split(others[order], first[1:]), strict=True):
+            present[items[row]] = True
+            # In a dense group the first link often connects the row to all the others.
+            for some in (near[:1], near[1:]):
+                apart = some[label[some] != label[row]]
+                shared = np.array([np.count_nonzero(present[items[other]]) for other in apart], np.int64)
+                for other in apart[similar_enough(shared, sizes[row] + sizes[apart], percent)]:
+                    low, high = sorted((label[row], label[other]))
+                    label[label == high] = low
+            present[items[row]] = False
+    return label
