@@ -25,7 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 BLOCK_WORDS = 128
-SLOTS_PER_SHARD = 1 << 20
+SLOTS_PER_SHARD = 1 << 17
 
 
 def targets(sizes: list[int], weights: list[float], max_passes: int = MAX_PASSES) -> list[float]:
@@ -66,25 +66,40 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _slots(source_rows: Iterator[pd.DataFrame], shards: int, seed: int) -> Iterator[pd.DataFrame]:
-    """Every slot of the mix that a source fills: its shard, pass and block."""
+def _source_seed(source_no: int, seed: int) -> int:
+    return int.from_bytes(hashlib.sha256(f"{seed}:{source_no}".encode()).digest()[:7], "little")
+
+
+def _draw(source_rows: Iterator[pd.DataFrame], shards: int, seed: int) -> Iterator[pd.DataFrame]:
+    """How many of a source's slots each output shard gets, and the number of its first one."""
     for rows in source_rows:
         for row in rows.itertuples():
-            source_seed = int.from_bytes(hashlib.sha256(f"{seed}:{row.source_no}".encode()).digest()[:8], "little")
-            rng = np.random.default_rng(source_seed)
+            rng = np.random.default_rng(_source_seed(row.source_no, seed))
             drawn = rng.multinomial(row.draws, np.full(shards, 1 / shards))
-            first = np.concatenate([[0], np.cumsum(drawn)])
-            for shard in range(shards):
-                for begin in range(first[shard], first[shard + 1], 1 << 17):
-                    slots = np.arange(begin, min(begin + (1 << 17), first[shard + 1]))
-                    passes = slots // row.blocks
-                    block = np.empty(len(slots), np.int64)
-                    for number in np.unique(passes):
-                        at = passes == number
-                        block[at] = permuted(slots[at] % row.blocks, row.blocks, source_seed % 2**62 + int(number))
-                    yield pd.DataFrame(
-                        {"source_no": row.source_no, "shard": shard, "slot": slots, "pass": passes, "block": block}
-                    )
+            yield pd.DataFrame(
+                {
+                    "source_no": row.source_no,
+                    "blocks": row.blocks,
+                    "shard": np.arange(shards),
+                    "first_slot": np.cumsum(drawn) - drawn,
+                    "drawn": drawn,
+                }
+            )
+
+
+def _slots(drawn_rows: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    """Every slot of the mix: its shard, and the pass over its source and the block that it takes."""
+    for rows in drawn_rows:
+        for row in rows.itertuples():
+            slots = np.arange(row.first_slot, row.first_slot + row.drawn)
+            passes, block = slots // row.blocks, np.empty(len(slots), np.int64)
+            for number in np.unique(passes):
+                at = passes == number
+                key = _source_seed(row.source_no, seed) + int(number)
+                block[at] = permuted(slots[at] % row.blocks, row.blocks, key)
+            yield pd.DataFrame(
+                {"source_no": row.source_no, "shard": row.shard, "slot": slots, "pass": passes, "block": block}
+            )
 
 
 def mix_plan(
@@ -133,9 +148,12 @@ def mix_plan(
 
     shards = max(1, math.ceil(sum(row[5] for row in rows) / SLOTS_PER_SHARD))
     draws = sources.where("draws > 0").select("source_no", "blocks", "draws")
-    slots = draws.repartition(max(1, len(rows)), "source_no").mapInPandas(
-        lambda batches: _slots(batches, shards, seed),
-        "source_no int, shard int, slot long, pass int, block long",
+    drawn = draws.mapInPandas(
+        lambda batches: _draw(batches, shards, seed),
+        "source_no int, blocks long, shard int, first_slot long, drawn long",
+    )
+    slots = drawn.repartition("source_no", "shard").mapInPandas(
+        lambda batches: _slots(batches, seed), "source_no int, shard int, slot long, pass int, block long"
     )
     last = F.floor((F.col("first") + F.col("size") - 1) / block_words)
     pieces = (
