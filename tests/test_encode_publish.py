@@ -45,8 +45,8 @@ def test_encode_then_clean_is_identity(spark, values):
 
 def test_replay_messages(spark):
     header = "timestamp_utc,timestamp_epoch,temp_f,temp_c,device_id"
-    lines = ["\ufeff" + header + "\r", "2/7/2021 0:03,1612656199,63.3,17.4,2.70718E+15\r", "\r",
-             "2/7/2021 0:04,1612656244,63.7,,2.70718E+15\r", "2/7/2021 0:05,1612656300,64.1,17.8,2.70718E+15,extra\r"]
+    lines = ["\ufeff" + header + "\r", "5/9/2022 14:21,1652106071,81.5,27.5,4.40213E+15\r", "\r",
+             "5/9/2022 14:37,1652107052,80.9,,4.40213E+15\r", "5/9/2022 15:02,1652108520,79.2,26.2,4.40213E+15,extra\r"]
     df = spark.createDataFrame(
         [("replay_x.csv", i + 1, line) for i, line in enumerate(lines)] + [("upload_y.csv", 1, header), ("upload_y.csv", 2, "a,1,2,3,4")],
         "file_name string, line_no bigint, line string",
@@ -56,11 +56,9 @@ def test_replay_messages(spark):
     assert [r["writer"] for r in out] == [0, 1, 0]
     first = json.loads(out[0]["value"])
     assert list(first) == header.split(",")
-    assert first["timestamp_epoch"] == 1612656199 and isinstance(first["timestamp_epoch"], int)
-    assert first["device_id"] == 2.70718e15 and first["timestamp_utc"] == "2/7/2021 0:03"
+    assert first["timestamp_epoch"] == 1652106071 and isinstance(first["timestamp_epoch"], int)
+    assert first["device_id"] == 4.40213e15 and first["timestamp_utc"] == "5/9/2022 14:21"
     assert json.loads(out[1]["value"])["temp_c"] is None
-    limited = replay_messages(df, limit=2, block_size=2).collect()
-    assert sorted(r["line_no"] for r in limited) == [2, 4]
     counts = {r["writer"]: r["messages"] for r in publish_counts(replay_messages(df)).collect()}
     assert counts == {0: 2, 1: 1, None: 3}
 

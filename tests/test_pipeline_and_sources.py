@@ -63,14 +63,14 @@ def test_csv_files(spark):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, "upload_a.csv"), "w", newline="") as f:
         f.write("timestamp_utc,timestamp_epoch,temp_f,temp_c,device_id\r\n")
-        f.write("2/7/2021 0:03,      1612656199,   63.3,   17.4, 2.70718E+15\r\n")
-        f.write("2/7/2021 0:04,      1612656244,   warm,   17.6, 2.70718E+15\r\n")
+        f.write("5/9/2022 14:21,      1652106071,   81.5,   27.5, 4.40213E+15\r\n")
+        f.write("5/9/2022 14:37,      1652107052,   warm,   27.2, 4.40213E+15\r\n")
     typed = csv_scan_typed(spark, folder).orderBy("timestamp_epoch").collect()
-    assert typed[0]["temp_f"] == 63.3 and typed[0]["device_id"] == 2.70718e15
+    assert typed[0]["temp_f"] == 81.5 and typed[0]["device_id"] == 4.40213e15
     assert typed[1]["temp_f"] is None
     lines = csv_as_lines(spark, folder).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == [1, 2, 3]
-    assert lines[1]["line"].startswith("2/7/2021 0:03")
+    assert lines[1]["line"].startswith("5/9/2022 14:21")
 
 
 def test_csv_lines_keep_order_across_splits(spark):

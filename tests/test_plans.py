@@ -45,16 +45,3 @@ def test_results_do_not_depend_on_partitioning(spark, small_folder):
     one = devices.device_reporting_gaps(messages.coalesce(1)).collect()
     many = devices.device_reporting_gaps(messages.repartition(7)).collect()
     assert not compare_rows(one, many, rel=0.0, abs_tol=0.0)
-
-
-def test_spread_only_repartitions_small_scans(spark, small_folder):
-    from thermocline.plans.common import spread
-    from thermocline.sources.session import work_folder
-
-    single = spark.read.parquet(os.path.join(small_folder, "topic_messages.parquet"))
-    assert "REPARTITION_BY_NUM" in _plan(spread(single, spark, ("partition", "offset")))
-    many = work_folder(spark, "test_spread")
-    single.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    wide = spark.read.option("maxPartitionBytes", "1024").parquet(many)
-    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "Exchange" not in _plan(spread(wide, spark, ("partition", "offset")))

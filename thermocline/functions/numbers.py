@@ -10,8 +10,8 @@ INF = float("inf")
 # A decimal or E-notation number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. No hex, no type suffixes,
 # no inner spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_finite(c: Column) -> Column:
@@ -45,9 +45,15 @@ def epoch_to_time(seconds: Column) -> Column:
     return F.when(is_finite(seconds) & (F.abs(seconds) < F.lit(9.2e12)), F.timestamp_seconds(seconds))
 
 
+def whole_units(seconds: Column, unit_seconds: int) -> Column:
+    """How many whole units (minutes, hours) an epoch holds; null beyond the timestamp range."""
+    in_range = F.when(is_finite(seconds) & (F.abs(seconds) < F.lit(9.2e12)), seconds)
+    return F.floor(in_range / F.lit(unit_seconds))
+
+
 def floor_epoch(seconds: Column, unit_seconds: int) -> Column:
     """Epoch seconds cut down to a whole unit (minute, hour), as a timestamp."""
-    return epoch_to_time(F.floor(seconds / F.lit(unit_seconds)) * F.lit(unit_seconds))
+    return epoch_to_time(whole_units(seconds, unit_seconds) * F.lit(unit_seconds))
 
 
 def positive_zero(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline import reference_sql_parts as _sql
-from thermocline.functions.numbers import epoch_to_time, floor_epoch, positive_zero
+from thermocline.functions.numbers import epoch_to_time, floor_epoch, positive_zero, whole_units
 from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
 from thermocline.operators.readings import MESSAGE_KEY, decode_messages, valid_readings
 from thermocline.operators.sequences import previous_in_group
@@ -171,7 +171,7 @@ def sensor_daily_coverage(messages: DataFrame) -> DataFrame:
     minute costs one row per minute in the second aggregation.
     """
     valid = valid_readings(messages, ())
-    minute = F.floor(F.col("timestamp_epoch") / F.lit(60))
+    minute = whole_units(F.col("timestamp_epoch"), 60)
     per_minute = valid.groupBy("device_id", minute.alias("m")).agg(F.count(F.lit(1)).alias("n"))
     day = F.to_date(epoch_to_time(F.col("m") * F.lit(60)))
     return per_minute.groupBy("device_id", day.alias("day")).agg(

@@ -92,12 +92,9 @@ def load_model(models: DataFrame, version: int | None = None) -> LinearModel:
     return _from_row(rows[0])
 
 
-def load_all_models(models: DataFrame, max_models: int = 1000) -> list[LinearModel]:
+def load_all_models(models: DataFrame) -> list[LinearModel]:
     """Every saved model, lowest version first (a model table holds few rows)."""
-    rows = models.orderBy("model_version").limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} saved models; compare them in smaller sets")
-    return [_from_row(r) for r in rows]
+    return [_from_row(r) for r in models.orderBy("model_version").collect()]
 
 
 def model_frame(spark: SparkSession, models: list[LinearModel]) -> DataFrame:

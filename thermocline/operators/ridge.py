@@ -37,11 +37,15 @@ def _moments(features: list[str], label: str, cond: Column | None, p: str) -> li
     def v(name: str) -> Column:
         return F.col(name) if cond is None else F.when(cond, F.col(name))
 
+    def spread(name: str) -> Column:
+        # Merged partial variances of equal values can end a little above zero.
+        return F.when(F.min(v(name)) == F.max(v(name)), F.lit(0.0)).otherwise(F.var_pop(v(name)))
+
     count = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-    aggs = [count.alias(f"{p}n"), F.avg(v(label)).alias(f"{p}my"), F.var_pop(v(label)).alias(f"{p}vy")]
+    aggs = [count.alias(f"{p}n"), F.avg(v(label)).alias(f"{p}my"), spread(label).alias(f"{p}vy")]
     for j, f in enumerate(features):
         aggs.append(F.avg(v(f)).alias(f"{p}m{j}"))
-        aggs.append(F.var_pop(v(f)).alias(f"{p}v{j}"))
+        aggs.append(spread(f).alias(f"{p}v{j}"))
         aggs.append(F.covar_pop(v(f), v(label)).alias(f"{p}cy{j}"))
         for i in range(j):
             aggs.append(F.covar_pop(v(features[i]), v(f)).alias(f"{p}c{i}_{j}"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline import reference_sql_parts as _sql
-from thermocline.functions.numbers import epoch_to_time, floor_epoch
+from thermocline.functions.numbers import epoch_to_time, floor_epoch, whole_units
 from thermocline.functions.timeparse import DAY_FIRST
 from thermocline.operators.devices import event_day
 from thermocline.operators.model import LinearModel
@@ -161,7 +161,7 @@ def model_drift_alerts(messages: DataFrame, model: LinearModel, ratio: float = 2
     """
     scored = with_residual(valid_readings(messages, ()), model)
     r = F.col("residual")
-    hours = scored.groupBy("device_id", F.floor(F.col("timestamp_epoch") / F.lit(3600)).alias("h")).agg(
+    hours = scored.groupBy("device_id", whole_units(F.col("timestamp_epoch"), 3600).alias("h")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(r * r).alias("sse")
     )
     trailing = Window.partitionBy("device_id").orderBy("h").rangeBetween(-trailing_hours, -1)

@@ -8,37 +8,22 @@ from thermocline.sources import tables
 from thermocline.sources.session import use_utc, work_folder
 
 
-def spread(df: DataFrame, spark: SparkSession, keys: tuple[str, ...]) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task, and the
-    per-row work after it (JSON decoding, CSV splitting) would run on one
-    core. Such a scan is hash-partitioned on its key first. A scan that
-    already has enough splits, as any large table does, is left alone, so
-    this never adds a shuffle at scale.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored topic rows of ``folder``, spread over the cores when stored as one split."""
+    """The stored topic rows of ``folder``."""
     use_utc(spark)
-    return spread(tables.read_table(spark, folder, tables.TOPIC_MESSAGES), spark, ("partition", "offset"))
+    return tables.read_table(spark, folder, tables.TOPIC_MESSAGES)
 
 
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploaded file lines of ``folder``, spread over the cores when stored as one split."""
+    """The uploaded file lines of ``folder``."""
     use_utc(spark)
-    return spread(tables.read_table(spark, folder, tables.CSV_LINES), spark, ("file_name", "line_no"))
+    return tables.read_table(spark, folder, tables.CSV_LINES)
 
 
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The prediction log of ``folder``, spread over the cores when stored as one split."""
+    """The prediction log of ``folder``."""
     use_utc(spark)
-    return spread(tables.read_table(spark, folder, tables.PREDICTION_LOG), spark, ("seq",))
+    return tables.read_table(spark, folder, tables.PREDICTION_LOG)
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,6 @@ from thermocline.sources.topic import write_messages
 
 log = logging.getLogger(__name__)
 
-# Replay files are published in full up to this many data lines each.
-REPLAY_LIMIT = 1_000_000
 WRITERS = 2
 
 
@@ -66,7 +64,7 @@ def score_csv_readings(spark: SparkSession, folder: str, model_version: int | No
     return spark.read.parquet(path).select(*scored.columns)
 
 
-def replay_messages(lines: DataFrame, limit: int = REPLAY_LIMIT, writers: int = WRITERS,
+def replay_messages(lines: DataFrame, writers: int = WRITERS,
                     block_size: int = 1 << 18) -> DataFrame:
     """Replay-file rows as JSON messages with inferred types, dealt round robin to writers."""
     replay = lines.where(F.col("file_name").startswith("replay_"))
@@ -75,7 +73,7 @@ def replay_messages(lines: DataFrame, limit: int = REPLAY_LIMIT, writers: int =
         F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols")
     ).select("file_name", F.col("cols.column_name").alias("names"), F.col("cols.inferred_type").alias("types"))
     data = csv_files.data_lines(replay)
-    ranked = rank_in_group(data, ["file_name"], "line_no", block_size).where(F.col("rank") < limit)
+    ranked = rank_in_group(data, ["file_name"], "line_no", block_size)
     dealt = ranked.withColumn("writer", F.pmod(F.col("rank"), F.lit(writers)).cast("int"))
     return csv_files.encode_typed_lines(dealt, schemas, carry=("writer",))
 

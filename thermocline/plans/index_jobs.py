@@ -24,9 +24,10 @@ def time_cursor_pass(spark: SparkSession, log: DataFrame, index_path: str, state
                      previous: dt.datetime, last_seq: int | None = None):
     """One pass with the event-time cursor; returns the cursor-advance row."""
     new_rows = index_sync.after_time_cursor(log, previous)
-    winners = index_sync.winning_writes(new_rows)
-    upsert_index(spark, index_path, winners)
+    # The cursor comes first: rows that arrive during the pass are left to the next one.
     advance = index_sync.advance_time_cursor(new_rows, previous).first()
+    seen = new_rows.where(F.col("timestamp") <= F.lit(advance["next_cursor"]))
+    upsert_index(spark, index_path, index_sync.winning_writes(seen))
     if advance["rows_read"] > 0 or not path_exists(spark, state_path):
         write_state(spark, state_path, "timestamp", advance["next_cursor"], last_seq)
     return advance
@@ -36,9 +37,9 @@ def seq_cursor_pass(spark: SparkSession, log: DataFrame, index_path: str, state_
                     last_seq: int, last_value: dt.datetime | None = None) -> int:
     """One pass with the write-order cursor; returns the new ``last_seq``."""
     new_rows = index_sync.after_seq_cursor(log, last_seq)
-    upsert_index(spark, index_path, index_sync.winning_writes(new_rows))
     top = new_rows.agg(F.max("seq")).first()[0]
     next_seq = last_seq if top is None else max(int(top), last_seq)
+    upsert_index(spark, index_path, index_sync.winning_writes(new_rows.where(F.col("seq") <= next_seq)))
     if top is not None or not path_exists(spark, state_path):
         write_state(spark, state_path, "seq", last_value, next_seq)
     return next_seq

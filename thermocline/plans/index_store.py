@@ -1,6 +1,6 @@
 """Storage of the serving index and the sync cursor.
 
-The index is a parquet table partitioned by the event date of each document.
+The index is a parquet table partitioned by the date that each document id starts with.
 An upsert rewrites only the dates it touches: the touched partitions are
 read (partition pruning), merged with the new documents, staged in a work
 folder, and then written back with dynamic partition overwrite. Staging
@@ -52,10 +52,15 @@ STORED_SCHEMA = T.StructType(
 )
 
 
+def _id_day():
+    """The date in a document id. A stored timestamp may be null or differ, the id is what a write replaces."""
+    return F.substring("document_id", 1, 10).try_cast("date")
+
+
 def _dated(index: DataFrame) -> DataFrame:
     if "seq" not in index.columns:
         index = index.withColumn("seq", F.lit(None).cast("bigint"))
-    return index.select(*_STORED).withColumn(_DAY, F.to_date("timestamp"))
+    return index.select(*_STORED).withColumn(_DAY, _id_day())
 
 
 def _write_partitions(df: DataFrame, path: str, dynamic: bool = False, by_day: bool = True) -> None:
@@ -103,7 +108,7 @@ def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
     try:
         # The touched dates are few (one per calendar day in the pass), so they
         # are listed on the driver and pruned statically from the stored table.
-        days = [r[0] for r in winners.select(F.to_date("timestamp")).distinct().collect()]
+        days = [r[0] for r in winners.select(_id_day()).distinct().collect()]
         if not days:
             return
         stored = _stored(spark, path)

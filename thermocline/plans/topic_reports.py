@@ -91,8 +91,8 @@ def device_summary(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_device_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly series per sensor, written as a table partitioned by event date."""
     series = devices.hourly_device_temperatures(topic_messages(spark, folder))
-    # One task per date (a date holds one row per sensor and hour) gives one file per date.
-    dated = series.withColumn("event_date", F.to_date("hour")).repartition("event_date")
+    # Rebalancing gathers each date into few files and still splits a date that is too large for one task.
+    dated = series.withColumn("event_date", F.to_date("hour")).hint("rebalance", "event_date")
     return store(dated, spark, "hourly_device_temperatures", partition_by=("event_date",)).drop("event_date")
 
 

@@ -35,11 +35,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a stored table as a stream: new parquet files become new rows.
 
-    ``path`` is a folder, or one ``.parquet`` file (its folder is watched and
+    ``path`` is a folder of part files, or one file (its folder is watched and
     only that file name is taken).
     """
     reader = spark.readStream.schema(schema)
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))
         path = posixpath.dirname(path)
     if max_files_per_trigger:
@@ -47,6 +47,13 @@ def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the session's file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -10,12 +10,12 @@ columns, so every operator works on either.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermocline.sources.tables import table_stream
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -70,13 +70,7 @@ def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     ``path`` is a folder of parquet files, or one parquet file (its folder is
     watched and only that file name is taken).
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if path.endswith(".parquet"):
-        reader = reader.option("pathGlobFilter", posixpath.basename(path))
-        path = posixpath.dirname(path)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _normalize(reader.parquet(path))
+    return _normalize(table_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger))
 
 
 def folder_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -103,7 +103,7 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 def _run_keyed(spark: SparkSession, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
     prefer_rocksdb_state(spark)
     root = work_folder(spark, name)
-    run_to_end(start(stream, batch_folder_writer(f"{root}/changes"), f"{root}/checkpoint", output_mode="update"))
+    run_to_end(start(stream, batch_folder_writer(f"{root}/changes", skip_empty=False), f"{root}/checkpoint", output_mode="update"))
     changes = read_batches(spark, f"{root}/changes", stream.schema)
     return latest_per_key(changes, keys).select(*stream.columns)
 
@@ -111,7 +111,7 @@ def _run_keyed(spark: SparkSession, name: str, stream: DataFrame, keys: list[str
 def _run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
     prefer_rocksdb_state(spark)
     root = work_folder(spark, name)
-    run_to_end(start(stream, batch_folder_writer(f"{root}/rows"), f"{root}/checkpoint"))
+    run_to_end(start(stream, batch_folder_writer(f"{root}/rows", skip_empty=False), f"{root}/checkpoint"))
     return read_batches(spark, f"{root}/rows", stream.schema).select(*stream.columns)
 
 

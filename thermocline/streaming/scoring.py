@@ -23,8 +23,9 @@ from thermocline.operators.scoring import score_clean_readings
 from thermocline.plans.common import model_versions
 from thermocline.sources import tables
 from thermocline.sources.session import use_utc, work_folder
+from thermocline.sources.tables import path_exists
 from thermocline.sources.topic import folder_stream
-from thermocline.streaming.sinks import batch_folder_writer, read_batches, run_to_end, start
+from thermocline.streaming.sinks import batch_folder_writer, batch_path, read_batches, run_to_end, start
 
 PREDICTION_SCHEMA = T.StructType(
     [
@@ -87,15 +88,23 @@ LOG_SCHEMA = T.StructType(
         T.StructField("predicted_temp_c", T.DoubleType()),
     ]
 )
-# Positions inside one micro-batch fit below this power of two.
-_BATCH_SHIFT = 40
+
+
+def _next_seq(spark: SparkSession, path: str, target: str) -> int:
+    """One past the highest ``seq`` in the log, leaving out the batch that is being written again."""
+    if not path_exists(spark, path):
+        return 0
+    others = spark.read.schema(LOG_SCHEMA).parquet(path).where(~F.input_file_name().contains(target.split(path)[-1] + "/"))
+    top = others.agg(F.max("seq")).first()[0]
+    return 0 if top is None else top + 1
 
 
 def log_writer(path: str):
     """A ``foreachBatch`` function appending predictions to a log with ``seq`` and ``batch_id``.
 
-    ``seq`` is unique and grows with write order: ``batch_id << 40`` plus the
-    row's position in its batch. The position comes from per-partition row
+    ``seq`` is unique and grows with write order, also when a new query appends
+    to the log: it goes on from the highest one stored by other batches, with the
+    row's position in its batch added. The position comes from per-partition row
     counts of the persisted batch (a dense index without a global sort or a
     single-task window). A replayed batch overwrites its own folder with the
     same rows.
@@ -117,10 +126,9 @@ def log_writer(path: str):
             pid = F.spark_partition_id()
             in_partition = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)
             start_of_partition = F.element_at(F.array(*[F.lit(x) for x in starts]), pid + 1)
-            seq = F.lit(batch_id << _BATCH_SHIFT) + start_of_partition + in_partition
-            rows.select(seq.alias("seq"), *PREDICTION_SCHEMA.names).write.mode("overwrite").parquet(
-                f"{path}/batch_id={batch_id}"
-            )
+            target = batch_path(batch, path, batch_id)
+            seq = F.lit(_next_seq(batch.sparkSession, path, target)) + start_of_partition + in_partition
+            rows.select(seq.alias("seq"), *PREDICTION_SCHEMA.names).write.mode("overwrite").parquet(target)
         finally:
             rows.unpersist()
 

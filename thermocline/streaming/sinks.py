@@ -27,9 +27,18 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+def batch_path(batch: DataFrame, path: str, batch_id: int) -> str:
+    """The folder of one micro-batch of one streaming query.
+
+    Batch ids start again at 0 with a new checkpoint, so each query has its own folder.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{path}/query={query}/{BATCH}={batch_id}"
+
+
 def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                         skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch under ``path/batch_id=<id>``.
+    """A ``foreachBatch`` function storing each micro-batch under ``path``, by query and batch id.
 
     The folder is overwritten when a batch is replayed after a restart, so
     each batch is stored exactly once. Batches left empty are skipped.
@@ -37,16 +46,9 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        if not skip_empty:
-            out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-            return
-        # The emptiness check and the write read the same rows: keep them once.
-        out = out.persist()
-        try:
-            if not out.isEmpty():
-                out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-        finally:
-            out.unpersist()
+        # The check reads no further than the first row; stateful streams write without it.
+        if not skip_empty or not out.isEmpty():
+            out.write.mode("overwrite").parquet(batch_path(batch, path, batch_id))
 
     return write
 
@@ -76,9 +78,10 @@ def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every stored micro-batch as one table (empty with ``schema`` when none was stored)."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path).select(*stored.names)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
