@@ -168,7 +168,8 @@ def mix_plan(
         .withColumn("end", F.least("size", (F.col("block") + 1) * block_words - F.col("first")))
         .select("source_no", "block", "first", "begin", (F.col("end") - F.col("begin")).alias("words"))
     )
-    taken = slots.join(pieces, ["source_no", "block"]).drop("block")
+    # The slots come from a handful of source rows, so their size would be misjudged and they would be broadcast.
+    taken = slots.hint("merge").join(pieces, ["source_no", "block"]).drop("block")
     return laid, taken
 
 
