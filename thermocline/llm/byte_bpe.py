@@ -24,6 +24,10 @@ SPLIT_PATTERN = (
 PART_CHARS = 200_000
 #: The end of a run of letters or digits always ends a piece of the split pattern.
 SAFE_BOUNDARY = re.compile(r"[^\W_](?=[\W_])")
+#: White space as the split pattern knows it.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Runs of white space too long for the lookahead of the split pattern, which fails on about a million characters.
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{100000,}}")
 
 
 @functools.lru_cache(maxsize=4)
@@ -50,7 +54,14 @@ def parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
 
 def encode_text(coder, text: str | None) -> bytes:
     """Token ids of one text as little-endian unsigned 32-bit integers."""
-    ids = [i for part in parts(text or "") for i in coder.encode_ordinary(part)]
+    text, ids, start = text or "", [], 0
+    for run in LONG_SPACE.finditer(text):
+        # A run of white space is one piece, without its last character if anything follows.
+        end = run.end() - (run.end() < len(text))
+        ids += [i for part in parts(text[start : run.start()]) for i in coder.encode_ordinary(part)]
+        ids += coder._encode_single_piece(text[run.start() : end])
+        start = end
+    ids += [i for part in parts(text[start:]) for i in coder.encode_ordinary(part)]
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
