@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tests.compare import compare_with_reference
 from tests.conftest import data_root
 from thermocline import reference_sql
-from thermocline.plans import csv_reports, index_jobs, model_reports, prediction_reports, topic_reports, training
+from thermocline.plans import (
+    csv_reports,
+    index_jobs,
+    model_reports,
+    prediction_reports,
+    sensor_index,
+    topic_offsets,
+    topic_reports,
+    training,
+)
 from thermocline.streaming import index as stream_index
 from thermocline.streaming import monitors, scoring
 
@@ -81,6 +90,8 @@ JOBS = {
     "model_error_by_temperature_band": model_reports.model_error_by_temperature_band,
     "model_drift_alerts": model_reports.model_drift_alerts,
     "sensor_daily_coverage": topic_reports.sensor_daily_coverage,
+    "topic_backlog": topic_offsets.topic_backlog,
+    "score_topics_from_offsets": topic_offsets.score_topics_from_offsets,
 }
 
 WRITE_TIME_JOBS = {
@@ -88,6 +99,7 @@ WRITE_TIME_JOBS = {
     "sync_index_by_sequence": index_jobs.sync_index_by_sequence,
     "upsert_index_documents": index_jobs.upsert_index_documents,
     "stream_index_upsert": stream_index.stream_index_upsert,
+    "upsert_index_by_sensor": sensor_index.upsert_index_by_sensor,
 }
 
 FOLDERS = ["sf0.001", "odd"]

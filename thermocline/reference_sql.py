@@ -9,8 +9,8 @@ the write, compared on the other columns.
 
 from __future__ import annotations
 
-from thermocline.operators import csv_files, devices, index_sync, predictions, readings, scoring, topic_health
-from thermocline.plans import csv_reports, training
+from thermocline.operators import csv_files, devices, index_sync, predictions, readings, scoring, topic_health, topic_offsets
+from thermocline.plans import csv_reports, sensor_index, training
 from thermocline.streaming import monitors
 from thermocline.streaming import scoring as stream_scoring
 
@@ -80,6 +80,8 @@ def all_queries() -> dict[str, str]:
         "model_error_by_temperature_band": scoring.MODEL_ERROR_BY_TEMPERATURE_BAND_SQL,
         "model_drift_alerts": scoring.MODEL_DRIFT_ALERTS_SQL,
         "sensor_daily_coverage": devices.SENSOR_DAILY_COVERAGE_SQL,
+        "topic_backlog": topic_offsets.TOPIC_BACKLOG_SQL,
+        "score_topics_from_offsets": topic_offsets.SCORE_TOPICS_FROM_OFFSETS_SQL,
     }
 
 
@@ -90,4 +92,5 @@ def without_write_time() -> dict[str, str]:
         "sync_index_by_sequence": index_sync.SYNC_INDEX_BY_SEQUENCE_SQL,
         "upsert_index_documents": index_sync.UPSERT_INDEX_DOCUMENTS_SQL,
         "stream_index_upsert": index_sync.UPSERT_INDEX_DOCUMENTS_SQL,
+        "upsert_index_by_sensor": sensor_index.UPSERT_INDEX_BY_SENSOR_SQL,
     }

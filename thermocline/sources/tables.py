@@ -12,6 +12,10 @@ PREDICTION_LOG = "prediction_log"
 INDEX_DOCUMENTS = "index_documents"
 SYNC_STATE = "sync_state"
 MODEL_VERSIONS = "model_versions"
+SITE_MESSAGES = "site_messages"
+TOPIC_OFFSETS = "topic_offsets"
+SENSOR_PREDICTIONS = "sensor_predictions"
+SENSOR_INDEX = "sensor_index"
 
 
 def table_path(folder: str, name: str) -> str:
