@@ -24,6 +24,11 @@ def test_cells_respect_quotes(spark):
     assert got == [["3/4/2022 9:05", "1", "a,b", "", "x"], [""], ["a", "b", ""]]
 
 
+def test_cells_keep_control_characters(spark):
+    df = spark.createDataFrame([('a\u0001b,"c,\u0001c",\u0001e',)], "line string")
+    assert df.select(csv_cells(F.col("line"))).first()[0] == ["a\u0001b", "c,\u0001c", "\u0001e"]
+
+
 def test_number_rule(spark):
     texts = ["  1648976700", " 1.25000E+15", "59  ", "warm", "n/a", "#VALUE!", "", "1e400", "0x10", "1d", "\t5", "-.5"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -96,6 +96,30 @@ def test_decoding_parses_json_once(spark):
     assert plan.count("from_json") == 1
 
 
+def test_only_one_whole_object_counts(spark):
+    # Payloads with something after the object, made up for the test.
+    rests = [" junk", " {}", ",{}", "}", "]", "] junk", ",", ",null", ",{}]"]
+    messages = _messages(spark, [VALID, VALID + " \n", *[VALID + rest for rest in rests], f"[{VALID}]", "null", ""])
+    assert [r["offset"] for r in readings.clean_readings(messages).orderBy("offset").collect()] == [0, 1]
+    reasons = {r["offset"]: r["reason"] for r in readings.quarantine_messages(messages).collect()}
+    assert set(reasons) == set(range(2, len(rests) + 5))
+    assert all(reasons[n] == "not_object" for n in range(2, len(rests) + 4))
+
+
+def test_field_profile_tells_time_types_apart(spark):
+    payloads = [
+        '{"timestamp_utc":"3/4/2022 9:05"}',
+        '{"timestamp_utc":5}',
+        '{"timestamp_utc":NaN}',
+        '{"timestamp_utc":null}',
+        '{"x":{"timestamp_utc":"nested"},"timestamp_utc":7}',
+        '{"x":{"timestamp_utc":"nested"}}',
+    ]
+    profile = {r["field"]: r for r in readings.message_field_profile(_messages(spark, payloads)).collect()}
+    time = profile["timestamp_utc"]
+    assert (time["usable"], time["wrong_type"], time["null_value"], time["absent"]) == (1, 3, 1, 1)
+
+
 def test_field_profile_adds_up(spark):
     profile = readings.message_field_profile(_messages(spark, [c for c, _ in CASES])).collect()
     for row in profile:

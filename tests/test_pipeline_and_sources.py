@@ -65,11 +65,13 @@ def test_csv_files(spark):
         f.write("timestamp_utc,timestamp_epoch,temp_f,temp_c,device_id\r\n")
         f.write("5/9/2022 14:21,      1652106071,   81.5,   27.5, 4.40213E+15\r\n")
         f.write("5/9/2022 14:37,      1652107052,   warm,   27.2, 4.40213E+15\r\n")
+        f.write("5/9/2022 14:52,      1652107920,   59d,   NaN, 4.40213E+15\r\n")
     typed = csv_scan_typed(spark, folder).orderBy("timestamp_epoch").collect()
     assert typed[0]["temp_f"] == 81.5 and typed[0]["device_id"] == 4.40213e15
-    assert typed[1]["temp_f"] is None
+    assert typed[1]["temp_f"] is None and typed[1]["temp_c"] == 27.2
+    assert typed[2]["temp_f"] is None and typed[2]["temp_c"] is None
     lines = csv_as_lines(spark, folder).orderBy("line_no").collect()
-    assert [r["line_no"] for r in lines] == [1, 2, 3]
+    assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
     assert lines[1]["line"].startswith("5/9/2022 14:21")
 
 

@@ -12,7 +12,8 @@ scorer applies:
   spaces count) and other keys are ignored;
 * a missing or null field, or a number written as a quoted string, is null;
   ``NaN`` and ``Infinity`` (bare or quoted) are those doubles;
-* anything that is not a JSON object gives five nulls.
+* anything that is not exactly one JSON object, with nothing after it, gives
+  five nulls.
 
 Everything is a JVM-side expression (``from_json``), so decoding stays inside
 whole-stage code generation and works the same on a batch table and on a
@@ -47,9 +48,17 @@ def unescape_slashes(text: Column) -> Column:
     return F.replace(text, F.lit("\\/"), F.lit("/"))
 
 
-def decode_text(text: Column) -> Column:
-    """Parse JSON text into the reading struct (permissive: bad fields -> null)."""
-    return F.from_json(text, READING_SCHEMA)
+def one_object(text: Column, schema: T.DataType) -> Column:
+    """An array with one element: ``text`` parsed by ``schema``, or null unless it is one JSON object.
+
+    Spark's parser stops at the end of an object and ignores what follows. So
+    the text is parsed as the first element of an array that ends in a null:
+    with anything after the object, that null is not the second element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema))
+    return F.transform(
+        F.array(elements), lambda x: F.when((F.size(x) == 2) & F.get(x, F.lit(1)).isNull(), F.get(x, F.lit(0)))
+    )
 
 
 def message_text(value: Column, unescape: bool = True) -> Column:
@@ -58,11 +67,6 @@ def message_text(value: Column, unescape: bool = True) -> Column:
     return unescape_slashes(text) if unescape else text
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``NaN``/``Infinity`` allowed)."""
-    return F.from_json(text, _ANY_OBJECT).isNotNull()
-
-
 def with_decoded(messages: DataFrame, value_col: str = "value", unescape: bool = True,
                  keep: tuple[str, ...] | None = None) -> DataFrame:
     """Append the five decoded reading fields to ``messages``.
@@ -72,8 +76,8 @@ def with_decoded(messages: DataFrame, value_col: str = "value", unescape: bool =
     ``keep`` limits the carried columns (default: all of ``messages``).
     """
     carried = list(messages.columns if keep is None else keep)
-    parsed = decode_text(message_text(F.col(value_col), unescape))
-    return messages.select(*carried, F.inline(F.array(parsed)))
+    parsed = one_object(message_text(F.col(value_col), unescape), READING_SCHEMA)
+    return messages.select(*carried, F.inline(parsed))
 
 
 def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c: Column,
@@ -99,4 +103,4 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
 
 def object_map(text: Column) -> Column:
     """The payload as a string map; null unless the text is one JSON object."""
-    return F.from_json(text, _ANY_OBJECT)
+    return F.get(one_object(text, _ANY_OBJECT), F.lit(0))

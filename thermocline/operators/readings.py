@@ -17,7 +17,6 @@ from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import (
     NUMERIC_FIELDS,
     READING_FIELDS,
-    decode_text,
     message_text,
     object_map,
     with_decoded,
@@ -145,14 +144,14 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     Per field: ``absent`` (key missing, exact spelling), ``null_value``,
     ``wrong_type`` (text for a number, or a non-text time), ``non_finite``
     (NaN or an infinity), ``usable``; the five add up to ``messages``. Two
-    parses per payload: a string map for presence and JSON nulls, and the
-    typed reading struct.
+    parses per payload: a string map for presence and JSON nulls, and a
+    struct of doubles with the time as a variant, which knows its JSON type.
     """
     text = message_text(F.col("value"))
+    typed_fields = "timestamp_utc variant, " + ", ".join(f"{name} double" for name in NUMERIC_FIELDS)
     parsed = messages.select(
-        text.alias("text"),
         object_map(text).alias("obj"),
-        decode_text(text).alias("typed"),
+        F.from_json(text, typed_fields).alias("typed"),
     ).where(F.col("obj").isNotNull())
 
     cats = ("absent", "null_value", "wrong_type", "non_finite", "usable")
@@ -160,7 +159,7 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     for name in READING_FIELDS:
         present = F.map_contains_key("obj", F.lit(name))
         if name == "timestamp_utc":
-            wrong = ~F.col("text").rlike(r'"timestamp_utc"\s*:\s*"')
+            wrong = F.coalesce(F.schema_of_variant(F.col("typed")[name]) != "STRING", F.lit(True))
             non_finite = F.lit(False)
         else:
             typed = F.col("typed")[name]

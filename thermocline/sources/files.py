@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocline.functions.codec import READING_SCHEMA
+from thermocline.functions.numbers import number_from_text
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema=READING_SCHEMA) -> DataFrame:
     """Read headed CSV files with a declared schema, binding columns by position.
 
-    Padded and E-notation numbers parse; bad or missing cells become null
-    (permissive mode). The source file is kept in ``file_name``.
+    Padded and E-notation numbers parse; bad or missing cells become null.
+    Doubles follow the rule of the file jobs: words such as ``NaN`` and type
+    suffixes are no numbers. The source file is kept in ``file_name``.
     """
-    df = spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE",
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema.fields])
+    df = spark.read.csv(path, header=True, schema=texts, mode="PERMISSIVE",
                         ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
+
+    def typed(field: T.StructField) -> Column:
+        cell = F.col(field.name)
+        value = number_from_text(cell) if field.dataType == T.DoubleType() else cell.try_cast(field.dataType)
+        return value.alias(field.name)
+
+    return df.select(*map(typed, schema.fields), F.col("_metadata.file_name").alias("file_name"))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:

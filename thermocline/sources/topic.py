@@ -28,6 +28,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+#: A long backlog is worked off in micro-batches of this many files; none is left out.
+FILES_PER_BATCH = 1000
+
 
 def _normalize(df: DataFrame) -> DataFrame:
     if "timestampType" in df.columns:
@@ -64,8 +67,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
     return _normalize(reader.load())
 
 
-def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay stored topic rows as a stream.
+def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Replay stored topic rows as a stream, a bounded number of files in each micro-batch.
 
     ``path`` is a folder of parquet files, or one parquet file (its folder is
     watched and only that file name is taken).

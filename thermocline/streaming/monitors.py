@@ -46,18 +46,26 @@ def clean_counts(messages: DataFrame, pattern: str = DAY_FIRST) -> DataFrame:
     ).withColumn("rejected", F.col("received") - F.col("kept"))
 
 
-def minute_averages(messages: DataFrame, pattern: str = DAY_FIRST) -> DataFrame:
-    """Running per-event-minute count, means and distinct sensors of clean readings (no lateness cut).
+def sensor_minute_sums(messages: DataFrame, pattern: str = DAY_FIRST) -> DataFrame:
+    """Running count and sums of clean readings per event minute and sensor (no lateness cut).
 
-    The exact sensor count keeps, per minute, the set of sensors seen in it:
-    bounded by the fleet size, not by the number of readings.
+    One small state row per minute and sensor, so that a minute with many
+    sensors is spread over the tasks; ``minute_averages`` combines them.
     """
     clean = clean_readings(messages, pattern, keep=())
-    return clean.groupBy(F.col("timestamp").alias("minute")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("temp_c").alias("avg_temp_c"),
-        F.avg("temp_f").alias("avg_temp_f"),
-        F.size(F.collect_set("device_id")).cast("bigint").alias("devices"),
+    return clean.groupBy(F.col("timestamp").alias("minute"), "device_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("temp_c").alias("sum_temp_c"), F.sum("temp_f").alias("sum_temp_f")
+    )
+
+
+def minute_averages(sums: DataFrame) -> DataFrame:
+    """Count, means and number of sensors per minute, from the current row of each minute and sensor."""
+    readings = F.sum("readings")
+    return sums.groupBy("minute").agg(
+        readings.alias("readings"),
+        (F.sum("sum_temp_c") / readings).alias("avg_temp_c"),
+        (F.sum("sum_temp_f") / readings).alias("avg_temp_f"),
+        F.count(F.lit(1)).alias("devices"),
     )
 
 
@@ -122,7 +130,8 @@ def stream_clean_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic; running count, means and sensors per event minute, late rows included."""
-    return _run_keyed(spark, "stream_minute_averages", minute_averages(_topic(spark, folder)), ["minute"])
+    sums = sensor_minute_sums(_topic(spark, folder))
+    return minute_averages(_run_keyed(spark, "stream_minute_averages", sums, ["minute", "device_id"]))
 
 
 def stream_device_summary(spark: SparkSession, folder: str) -> DataFrame:
