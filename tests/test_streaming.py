@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import compare_rows
+from thermocline.operators import readings
 from thermocline.operators.model import load_model
 from thermocline.operators.scoring import score_clean_readings
 from thermocline.sources.session import work_folder
@@ -62,6 +63,19 @@ def test_running_counts_equal_batch_counts(spark, small_folder):
     assert not compare_rows(streamed.select(*batch.columns).collect(), batch.collect())
 
 
+def test_minute_averages_over_several_batches(spark, small_folder):
+    messages, topic = _split_topic(spark, small_folder)
+    stream = monitors.sensor_minute_sums(folder_stream(spark, topic, max_files_per_trigger=2))
+    root = work_folder(spark, "test_minutes")
+    run_to_end(start(stream, batch_folder_writer(f"{root}/changes"), f"{root}/checkpoint", output_mode="update"))
+    current = latest_per_key(read_batches(spark, f"{root}/changes", stream.schema), ["minute", "device_id"])
+    clean = readings.clean_readings(messages)
+    expected = clean.groupBy("timestamp").agg(
+        F.count("*"), F.avg("temp_c"), F.avg("temp_f"), F.count_distinct("device_id")
+    )
+    assert not compare_rows(monitors.minute_averages(current).collect(), expected.collect())
+
+
 def test_first_sightings_one_row_per_key(spark, small_folder):
     messages, topic = _split_topic(spark, small_folder)
     stream = monitors.first_sightings(folder_stream(spark, topic, max_files_per_trigger=3))
