@@ -53,15 +53,15 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             F.col("score").alias("more_score"),
             F.col("depth").alias("more_depth"),
         )
-        state = materialize(
-            state.join(above, ["tree", "jump"], "left").select(
-                "tree",
-                "node",
-                F.col("next_jump").alias("jump"),
-                (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
-            )
+        # A node that has reached its root is carried on as it is; every other one jumps to a known node.
+        climbed = state.where("jump is not null").join(above, ["tree", "jump"]).select(
+            "tree",
+            "node",
+            F.col("next_jump").alias("jump"),
+            (F.col("score") + F.col("more_score")).alias("score"),
+            (F.col("depth") + F.col("more_depth")).alias("depth"),
         )
+        state = materialize(state.where("jump is null").unionByName(climbed))
     return state.where("jump is null").drop("jump"), levels
 
 
