@@ -2,15 +2,18 @@
 
 A small window network reads the words before and after a masked one and gives
 a probability to each word class; the log probabilities of a text's words, each
-masked in turn, add up to its pseudo-likelihood. Vocabulary counts and training
-cover every document: each task improves the shared weights on its own part of
-the corpus, and the results are averaged by how much each has seen.
+masked in turn, add up to its pseudo-likelihood. The most frequent words are
+classes of their own; any other word's probability is that of its class times
+the word's share of the class, from a table of all words of the corpus.
+Vocabulary counts and training cover every document: each task improves the
+shared weights on its own part of the corpus, and the results are averaged by
+how much each has seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm.hashed_words import text_groups, word_hashes
+from thermocline.sources.session import materialize
 
 #: Classes 0 to WORDS - 1 are the most frequent words; the others share hash classes.
 WORDS, SHARED = 224, 32
 CLASSES = WORDS + SHARED
+#: Words that make up more than one in this many are looked up in memory, all others by a join.
+COMMON = 1 << 20
 REACH = 2
 EMBEDDED, HIDDEN = 16, 32
 #: One word in this many is masked for training in each round.
@@ -41,11 +47,18 @@ _SHAPES = {
 
 @dataclass(frozen=True)
 class WindowModel:
-    """Frequent words as sorted hashes with their classes, and the network's weights."""
+    """Frequent words as sorted hashes with their classes, and the network's weights.
+
+    ``common`` are sorted hashes of words that occur ``times``; ``totals`` counts
+    the words of each shared class, and one more for all that were never seen.
+    """
 
     hashes: np.ndarray
     classes: np.ndarray
     weights: dict[str, np.ndarray]
+    common: np.ndarray
+    times: np.ndarray
+    totals: np.ndarray
 
     def tokens(self, words: np.ndarray) -> np.ndarray:
         """The class of each word hash."""
@@ -55,6 +68,28 @@ class WindowModel:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.classes[at], shared).astype(np.int32)
 
+    def shares(self, words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log share of each word in its class, and which words still lack the log of their count."""
+        result, rare = np.zeros(len(words)), np.zeros(len(words), bool)
+        shared = np.flatnonzero(tokens >= WORDS)
+        result[shared] = -np.log(self.totals)[tokens[shared] - WORDS]
+        if len(self.common) == 0:
+            rare[shared] = True
+            return result, rare
+        at = np.minimum(np.searchsorted(self.common, words[shared]), len(self.common) - 1)
+        found = self.common[at] == words[shared]
+        result[shared[found]] += np.log(self.times)[at[found]]
+        rare[shared[~found]] = True
+        return result, rare
+
+
+@dataclass(frozen=True)
+class CorpusModel:
+    """The window model, and how often each ``word`` (a hash) of the corpus occurs (``times``)."""
+
+    window: WindowModel
+    counts: DataFrame
+
 
 def initial_weights(seed: int = 0) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
@@ -154,24 +189,32 @@ def _train_part(batches: Iterator[pa.RecordBatch], shared, number: int, rate: fl
         )
 
 
-def fit_window_model(documents: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = 0.05) -> WindowModel:
+def fit_window_model(
+    documents: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = 0.05, common: int = COMMON
+) -> CorpusModel:
     """Count words and train over all documents. Without any words the model stays untrained.
 
-    What reaches the driver, the frequent words and one value for each weight, is of fixed size.
+    The table of word counts grows with the corpus and stays in Spark. What reaches the
+    driver is bounded: one value for each weight, and fewer than ``common`` words.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(text_column).alias("text"))
-    frequent = (
-        texts.mapInArrow(_count_words, "word long, times long")
-        .groupBy("word")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "word")
-        .limit(WORDS)
-        .toPandas()
+    counts = materialize(
+        texts.mapInArrow(_count_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     )
+    frequent = counts.orderBy(F.desc("times"), "word").limit(WORDS).toPandas()
     hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    model = WindowModel(hashes[order], order.astype(np.int32), initial_weights())
+    # The remainder of an unsigned hash by a power of two is its lowest bits.
+    sums = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("class")).agg(F.sum("times").alias("times")).toPandas()
+    totals = np.ones(SHARED)
+    np.add.at(totals, sums["class"].to_numpy(np.int64), sums["times"].to_numpy(np.int64))
+    np.subtract.at(totals, (hashes % np.uint64(SHARED)).astype(np.int64), frequent["times"].to_numpy(np.int64))
+    known = counts.where(F.col("times") > int(sums["times"].sum()) / common).toPandas()
+    common_hashes = known["word"].to_numpy(np.int64).view(np.uint64)
+    by_hash = np.argsort(common_hashes)
+    looked_up = (common_hashes[by_hash], known["times"].to_numpy(np.int64)[by_hash], totals)
+    model = WindowModel(hashes[order], order.astype(np.int32), initial_weights(), *looked_up)
     for number in range(rounds):
         shared = spark.sparkContext.broadcast(model)
         step = rate / (number + 1)
@@ -186,36 +229,63 @@ def fit_window_model(documents: DataFrame, text_column: str = "text", rounds: in
             .sort_values("weight")
         )
         if len(averaged):
-            model = WindowModel(model.hashes, model.classes, unflat(averaged["value"].to_numpy()))
-    return model
+            model = replace(model, weights=unflat(averaged["value"].to_numpy()))
+    return CorpusModel(model, counts)
+
+
+_SCORED = "doc_id long, row long, word long, copies long, n_words long, log_likelihood double"
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """One row per text, and one for each of its words whose count is still to be looked up."""
     model: WindowModel = shared.value
+    names = [field.split()[0] for field in _SCORED.split(", ")]
     for batch in batches:
-        sizes, sums = [np.empty(0, np.int64)], [np.empty(0)]
-        for _, data, offsets in text_groups(batch.column("text")):
+        for row, data, offsets in text_groups(batch.column("text")):
             words, first = word_hashes(data, offsets)
-            padded, place = windows(model.tokens(words), first)
-            total = np.concatenate([[0], np.cumsum(log_probabilities(model.weights, padded, place))])
-            sizes.append(np.diff(first))
-            sums.append(total[first[1:]] - total[first[:-1]])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))],
-            ["doc_id", "n_words", "log_likelihood"],
-        )
-
-
-def score_documents(spark: SparkSession, model: WindowModel, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+            tokens = model.tokens(words)
+            padded, place = windows(tokens, first)
+            shares, rare = model.shares(words, tokens)
+            total = np.concatenate([[0], np.cumsum(log_probabilities(model.weights, padded, place) + shares)])
+            ids, rows = (batch.column(name).slice(row, len(first) - 1) for name in ("doc_id", "row"))
+            # A text's own row has its row hash for a word, which spreads these rows over the join.
+            ones = np.ones(len(ids), np.int64)
+            columns = [ids, rows, rows, ones, np.diff(first), total[first[1:]] - total[first[:-1]]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], names)
+            places = np.flatnonzero(rare)
+            text = pa.array(np.searchsorted(first, places, side="right") - 1)
+            none = pa.array(np.zeros(len(places), np.int64))
+            columns = [ids.take(text), rows.take(text), pa.array(words[places].view(np.int64)), none, none]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.zeros(len(places)))], names)
+
+
+def score_documents(spark: SparkSession, model: CorpusModel, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``log_likelihood`` and its mean per word.
 
     A text without words, or null, has a log likelihood of 0 and a null mean.
-    Repeated rows get equal scores; other columns are ignored.
+    A word that the corpus lacks counts like one that it has once. Repeated
+    rows get equal scores; other columns are ignored.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.window)
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    scored = rows.mapInArrow(
-        lambda batches: _score(batches, shared), "doc_id long, n_words long, log_likelihood double"
+    parts = rows.withColumn("row", F.xxhash64("doc_id", "text")).mapInArrow(lambda batches: _score(batches, shared), _SCORED)
+    # The log of a count of one is zero, so such words need no partner.
+    joined = parts.join(model.counts.where("times > 1"), "word", "left")
+    count = F.when(F.col("copies") == 0, F.log(F.coalesce("times", F.lit(1)))).otherwise(0.0)
+    scored = (
+        joined.groupBy("doc_id", "row")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.sum("n_words").alias("n_words"),
+            F.sum(F.col("log_likelihood") + count).alias("log_likelihood"),
+        )
+        .select(
+            "doc_id",
+            (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"),
+            (F.col("log_likelihood") / F.col("copies")).alias("log_likelihood"),
+            F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
+        )
+        .drop("copy")
     )
     return scored.withColumn(
         "mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
