@@ -5,9 +5,10 @@ a probability to each word class; the log probabilities of a text's words, each
 masked in turn, add up to its pseudo-likelihood. The most frequent words are
 classes of their own; any other word's probability is that of its class times
 the word's share of the class, from a table of all words of the corpus.
-Vocabulary counts and training cover every document: each task improves the
-shared weights on its own part of the corpus, and the results are averaged by
-how much each has seen.
+Vocabulary counts and training cover every word of every document: each task
+improves the shared weights on its own part of the corpus, and the results are
+averaged by how much each has seen. The weights thus depend a little on how the
+corpus is split into tasks.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ CLASSES = WORDS + SHARED
 COMMON = 1 << 20
 REACH = 2
 EMBEDDED, HIDDEN = 16, 32
-#: One word in this many is masked for training in each round.
-MASK_EVERY = 12
+#: Every word is masked for training in one of the rounds.
 ROUNDS = 2
 STEP_ROWS = 256
-SCORE_ROWS = 8192
+SCORE_ROWS = 512
 
 _SHAPES = {
     "embedding": (CLASSES + 1, EMBEDDED),
@@ -136,21 +136,23 @@ def log_probabilities(weights: dict[str, np.ndarray], padded: np.ndarray, place:
 
 def train(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], padded: np.ndarray, place: np.ndarray, rate: float) -> None:
     """Improve the weights in place by adaptive gradient steps over the tokens at ``place``."""
+    ones = np.ones(CLASSES, np.float32)
     for at in range(0, len(place), STEP_ROWS):
         here = place[at : at + STEP_ROWS]
         around = padded[here[:, None] + NEIGHBOURS]
         seen = weights["embedding"][around].reshape(len(here), -1)
         hidden = np.tanh(seen @ weights["inner"] + weights["inner_bias"])
-        logits = hidden @ weights["outer"] + weights["outer_bias"]
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(here)), padded[here]] -= 1
-        error /= len(here)
+        error = hidden @ weights["outer"]
+        error += weights["outer_bias"]
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= (error @ ones)[:, None] * len(here)
+        error[np.arange(len(here)), padded[here]] -= 1 / len(here)
         back = (error @ weights["outer"].T) * (1 - hidden**2)
-        embedding = np.zeros_like(weights["embedding"])
-        np.add.at(embedding, around.ravel(), (back @ weights["inner"].T).reshape(-1, EMBEDDED))
+        cells = (around.reshape(-1, 1) * EMBEDDED + np.arange(EMBEDDED)).ravel()
+        embedding = np.bincount(cells, (back @ weights["inner"].T).ravel(), weights["embedding"].size)
         gradients = {
-            "embedding": embedding,
+            "embedding": embedding.reshape(-1, EMBEDDED).astype(np.float32),
             "inner": seen.T @ back,
             "inner_bias": back.sum(axis=0),
             "outer": hidden.T @ error,
@@ -168,7 +170,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "times": times})
 
 
-def _train_part(batches: Iterator[pa.RecordBatch], shared, number: int, rate: float) -> Iterator[pa.RecordBatch]:
+def _train_part(
+    batches: Iterator[pa.RecordBatch], shared, number: int, rounds: int, rate: float
+) -> Iterator[pa.RecordBatch]:
     """Train on one part of the corpus; returns the weights times the number of words trained on."""
     model: WindowModel = shared.value
     weights = {name: value.copy() for name, value in model.weights.items()}
@@ -178,8 +182,9 @@ def _train_part(batches: Iterator[pa.RecordBatch], shared, number: int, rate: fl
         for _, data, offsets in text_groups(batch.column("text")):
             words, first = word_hashes(data, offsets)
             padded, place = windows(model.tokens(words), first)
-            # Which words are masked depends on the word's surroundings, not on how the corpus is split.
-            masked = np.random.default_rng(number).permutation(place[number::MASK_EVERY])
+            # A word's place in its text decides its round, however the corpus is split.
+            within = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
+            masked = np.random.default_rng(number).permutation(place[within % rounds == number])
             train(weights, squares, padded, masked, rate)
             trained += len(masked)
     if trained:
@@ -220,7 +225,7 @@ def fit_window_model(
         step = rate / (number + 1)
         averaged = (
             texts.mapInArrow(
-                lambda batches, shared=shared, number=number, step=step: _train_part(batches, shared, number, step),
+                lambda batches, shared=shared, number=number, step=step: _train_part(batches, shared, number, rounds, step),
                 "weight int, total double, trained long",
             )
             .groupBy("weight")
