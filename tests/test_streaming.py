@@ -169,3 +169,31 @@ def test_index_upsert_over_many_batches_equals_batch_upsert(spark, small_folder)
     streamed = read_index(spark, f"{root}/index").drop("indexed_at").collect()
     batch = upsert_index_documents(spark, small_folder).drop("indexed_at").collect()
     assert not compare_rows(streamed, batch, rel=0.0, abs_tol=0.0)
+
+
+def test_windows_do_not_depend_on_the_order_of_stored_files(spark):
+    import datetime as dt
+    import time
+
+    from thermocline.sources.topic import TOPIC_SCHEMA
+
+    def message(hour, event_hour):
+        # Made-up reading in the producers' format.
+        text = f'{{"timestamp_utc":"1/3/2021 {event_hour}:00","timestamp_epoch":1,"temp_f":60.0,"temp_c":15.6,"device_id":1.0}}'
+        return (None, text.encode(), "t", 0, hour, dt.datetime(2021, 3, 1, hour), 0)
+
+    folder = work_folder(spark, "test_file_order")
+    for hours in ([20, 21, 22, 23], [15, 16, 17, 18], [10, 11, 12, 13]):
+        rows = [message(hour, hour) for hour in hours]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+        time.sleep(1.1)  # the newest readings are in the oldest file
+    late = spark.createDataFrame([message(19, 1)], TOPIC_SCHEMA)
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        rows = monitors.stream_windows_with_watermark(spark, folder, files_per_batch=1).collect()
+    finally:
+        spark.conf.unset(merging)
+    # The reading of 1:00 came 18 hours late; the window of 23:00 is still open.
+    assert sorted(r["window_start"].hour for r in rows) == [10, 11, 12, 13, 15, 16, 17, 18, 20, 21, 22]

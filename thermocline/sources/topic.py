@@ -76,6 +76,24 @@ def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int = F
     return _normalize(table_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger))
 
 
+def write_in_broker_order(messages: DataFrame, path: str) -> None:
+    """Store topic rows as files in broker-time order, which ``folder_stream`` then keeps.
+
+    A file stream takes files by modification time. Tasks end in any order, so
+    the times are set anew, a millisecond apart. This needs a file system that
+    can set them, such as HDFS or a local disk.
+    """
+    messages.orderBy("timestamp", "topic", "partition", "offset").write.parquet(path)
+    context = messages.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    parts = [x for x in files.listStatus(folder) if x.getPath().getName().startswith("part-")]
+    parts.sort(key=lambda x: int(x.getPath().getName().split("-")[1]))
+    first = max((x.getModificationTime() for x in parts), default=0) - len(parts)
+    for number, part in enumerate(parts):
+        files.setTimes(part.getPath(), first + number, -1)
+
+
 def folder_batch(spark: SparkSession, path: str) -> DataFrame:
     """The stored topic rows as a batch table."""
     return _normalize(spark.read.parquet(path))

@@ -26,7 +26,7 @@ from thermocline.operators.readings import (
 )
 from thermocline.sources import tables
 from thermocline.sources.session import use_utc, work_folder
-from thermocline.sources.topic import folder_stream
+from thermocline.sources.topic import FILES_PER_BATCH, folder_batch, folder_stream, write_in_broker_order
 from thermocline.streaming.sinks import (
     batch_folder_writer,
     latest_per_key,
@@ -139,9 +139,19 @@ def stream_device_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _run_keyed(spark, "stream_device_summary", device_stats(_topic(spark, folder)), ["device_id"])
 
 
-def stream_windows_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic; per-minute windows closed by a 10-minute watermark."""
-    return _run_append(spark, "stream_windows_with_watermark", windows_with_watermark(_topic(spark, folder)))
+def stream_windows_with_watermark(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the topic in broker-time order; per-minute windows closed by a 10-minute watermark.
+
+    Stored files may hold any mix of times. They are put in order first, so that
+    a later micro-batch loses only rows that reached the broker late.
+    """
+    use_utc(spark)
+    ordered = f"{work_folder(spark, 'topic_in_order')}/messages"
+    write_in_broker_order(folder_batch(spark, tables.table_path(folder, tables.TOPIC_MESSAGES)), ordered)
+    stream = windows_with_watermark(folder_stream(spark, ordered, files_per_batch))
+    return _run_append(spark, "stream_windows_with_watermark", stream)
 
 
 def stream_dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
