@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm import (
+    benchmark_passages,
     byte_bpe,
     credentials,
     embedding_neighbours,
@@ -132,3 +133,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = pseudo_likelihood.fit_window_model(documents)
     return pseudo_likelihood.score_documents(spark, model, documents)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat passages of which benchmark items, and how many of their words lie in them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_passages.find_passages(documents, read_table(spark, folder, "benchmark"))
+    n_hit, items = benchmark_passages.words_in_passages(F.col("passages")), F.array_distinct("passages.item")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+        (F.size(items) > 0).alias("contaminated"),
+    )
