@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermocline.llm import (
     benchmark_passages,
     byte_bpe,
+    collocations,
     credentials,
     embedding_neighbours,
     exact_dedup,
@@ -148,3 +149,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
         (F.size(items) > 0).alias("contaminated"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most, best first."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
