@@ -7,9 +7,9 @@ chunk once, times its frequency. Where a word ends a chunk, the chunk goes on fo
 as many words as a phrase can reach beyond it; phrases that begin in that overlap
 belong to the next chunk.
 
-Phrases are counted only where all their word pairs are frequent. The pairs are
-counted by hash first, which can let through a rare phrase but never lose a
-frequent one; what is let through is counted by its text.
+Phrases are counted only where all their word pairs and triples are frequent.
+These are counted by hash first, which can let through a rare phrase but never
+lose a frequent one; what is let through is counted by its text.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ TOP = 2000
 LONG_PIECE = 32
 #: Chunks that a task holds before it hands them on.
 CHUNKS_HELD = 500_000
-#: Bits of the filter for frequent word pairs. A fuller filter costs time, not results.
-PAIR_BITS = 27
+#: Bits of the filter for frequent word pairs and triples. A fuller filter costs time, not results.
+FILTER_BITS = 27
 
 _FOLDED = bytes(
     ord("\n") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord("\t") else b + 32 if 65 <= b <= 90 else b for b in range(256)
@@ -89,30 +89,32 @@ def parse(documents: DataFrame, lang_column: str = "lang", text_column: str = "t
     return parsed.groupBy("lang", "chunk", "over").agg(F.sum("times").alias("times"))
 
 
-def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Groups of chunks: first row, bytes, offsets, first words, each word's row, and a hash of it with the next word."""
+def _hashed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Groups of chunks: first row, bytes, offsets, first words, each word's row, and hashes of it with the next one and two."""
     langs = batch.column("lang").dictionary_encode()
     by_lang = np.array([zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()], np.uint64)
     codes = langs.indices.to_numpy()
     for row, data, offsets in text_groups(batch.column("chunk")):
         words, first = word_hashes(data, offsets)
         rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        after = np.append(words[1:], np.uint64(0))
-        pairs = mix(words * _FACTORS[0] + mix(after) * _FACTORS[1] + by_lang[codes[row + rows]] * _FACTORS[2])
-        yield row, data, offsets, first, rows, pairs
+        later = np.concatenate([words, np.zeros(2, np.uint64)])
+        pairs = mix(words * _FACTORS[0] + mix(later[1:-1]) * _FACTORS[1] + by_lang[codes[row + rows]] * _FACTORS[2])
+        yield row, data, offsets, first, rows, [pairs, mix(pairs * _FACTORS[0] + later[2:] * _FACTORS[2])]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs and triples of words that begin before their chunk's overlap."""
     for batch in batches:
         times, over = batch.column("times").to_numpy(), batch.column("over").to_numpy()
-        for row, _, _, first, rows, pairs in _pairs(batch):
-            # A pair needs a next word and begins before the overlap.
-            begins = np.arange(len(rows)) < (first[1:] - np.maximum(over[row : row + len(first) - 1], 1))[rows]
-            yield pa.RecordBatch.from_pydict({"pair": pairs[begins].view(np.int64), "times": times[row + rows[begins]]})
+        for row, _, _, first, rows, hashes in _hashed(batch):
+            for words, found in enumerate(hashes, 2):
+                ends = first[1:] - np.maximum(over[row : row + len(first) - 1], words - 1)
+                begins = np.arange(len(rows)) < ends[rows]
+                yield pa.RecordBatch.from_pydict({"hash": found[begins].view(np.int64), "times": times[row + rows[begins]]})
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of two and more words with frequent pairs alone."""
+    """Phrases of two and more words whose pairs and triples are all frequent."""
     counts: Counter[tuple[str, bytes]] = Counter()
 
     def counted() -> pa.RecordBatch:
@@ -126,9 +128,9 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_w
 
     for batch in batches:
         times, over, langs = batch.column("times").to_pylist(), batch.column("over").to_numpy(), batch.column("lang").to_pylist()
-        for row, data, offsets, first, rows, pairs in _pairs(batch):
-            slots = pairs & np.uint64((1 << bits) - 1)
-            follows = (frequent.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+        for row, data, offsets, first, rows, hashes in _hashed(batch):
+            slots = np.stack(hashes) & np.uint64((1 << bits) - 1)
+            pairs, triples = (frequent.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
             ends = np.append(np.flatnonzero(data == ord(" ")), offsets[1:])
             ends.sort()
             starts = np.append(np.flatnonzero(data == ord(" ")) + 1, offsets[:-1])
@@ -138,7 +140,8 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_w
             going = place < own
             for words in range(2, max_words + 1):
                 begins = np.flatnonzero(going[: len(going) - words + 1])
-                begins = begins[(begins + words <= last[begins]) & follows[begins + words - 2]]
+                known = pairs[begins] if words == 2 else triples[begins + words - 3]
+                begins = begins[(begins + words <= last[begins]) & known]
                 going = np.zeros(len(rows), bool)
                 going[begins] = True
                 found = zip((row + rows[begins]).tolist(), starts[begins].tolist(), ends[begins + words - 1].tolist(), strict=True)
@@ -150,13 +153,13 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_w
     yield counted()
 
 
-def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, bits: int = PAIR_BITS) -> DataFrame:
+def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, bits: int = FILTER_BITS) -> DataFrame:
     """``lang``, ``phrase`` and count ``f`` of all phrases of two to ``max_words`` words that occur ``min_count`` times."""
     spark = dictionary.sparkSession
-    pairs = dictionary.mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    slot = F.col("pair").bitwiseAND((1 << bits) - 1)
+    hashes = dictionary.mapInArrow(_count_hashes, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+    slot = F.col("hash").bitwiseAND((1 << bits) - 1)
     filled = (
-        pairs.where(F.col("times") >= min_count)
+        hashes.where(F.col("times") >= min_count)
         .groupBy(F.shiftright(slot, 6).alias("part"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits"))
         .toPandas()
