@@ -33,7 +33,7 @@ REACH = 2
 EMBEDDED, HIDDEN = 16, 32
 #: Every word is masked for training in one of the rounds.
 ROUNDS = 2
-STEP_ROWS = 256
+STEP_ROWS = 512
 SCORE_ROWS = 512
 
 _SHAPES = {
@@ -123,14 +123,19 @@ NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 
 def log_probabilities(weights: dict[str, np.ndarray], padded: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Log probability of the token at each place, given its neighbours alone."""
+    # What a class adds to the hidden layer depends only on where it stands, so it is looked up.
+    parts = [weights["embedding"] @ inner for inner in np.split(weights["inner"], 2 * REACH)]
     out = np.empty(len(place), np.float64)
     for at in range(0, len(place), SCORE_ROWS):
         here = place[at : at + SCORE_ROWS]
-        seen = weights["embedding"][padded[here[:, None] + NEIGHBOURS]].reshape(len(here), -1)
-        logits = np.tanh(seen @ weights["inner"] + weights["inner_bias"]) @ weights["outer"] + weights["outer_bias"]
+        seen = weights["inner_bias"] + parts[0][padded[here + NEIGHBOURS[0]]]
+        for part, offset in zip(parts[1:], NEIGHBOURS[1:], strict=True):
+            seen += part[padded[here + offset]]
+        logits = np.tanh(seen, out=seen) @ weights["outer"]
+        logits += weights["outer_bias"]
         logits -= logits.max(axis=1, keepdims=True)
         own = logits[np.arange(len(here)), padded[here]]
-        out[at : at + len(here)] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        out[at : at + len(here)] = own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
     return out
 
 
