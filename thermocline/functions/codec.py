@@ -49,16 +49,17 @@ def unescape_slashes(text: Column) -> Column:
 
 
 def one_object(text: Column, schema: T.DataType) -> Column:
-    """An array with one element: ``text`` parsed by ``schema``, or null unless it is one JSON object.
+    """``text`` parsed by ``schema``, or null unless it is one JSON object with nothing after it.
 
-    Spark's parser stops at the end of an object and ignores what follows. So
-    the text is parsed as the first element of an array that ends in a null:
-    with anything after the object, that null is not the second element.
+    Spark's parser stops at the end of an object and ignores what follows. If
+    the text ends at its first closing brace, nothing can follow. Any other text
+    must also be readable both as an array's element and as an object's member:
+    whatever follows an object can continue one of the two at most.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema))
-    return F.transform(
-        F.array(elements), lambda x: F.when((F.size(x) == 2) & F.get(x, F.lit(1)).isNull(), F.get(x, F.lit(0)))
-    )
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<string>")
+    in_object = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":0}')), "payload string, end int")
+    alone = (F.size(in_array) == 2) & F.get(in_array, F.lit(1)).isNull() & (in_object["end"] == 0)
+    return F.when((F.locate("}", text) == F.char_length(text)) | alone, F.from_json(text, schema))
 
 
 def message_text(value: Column, unescape: bool = True) -> Column:
@@ -76,8 +77,8 @@ def with_decoded(messages: DataFrame, value_col: str = "value", unescape: bool =
     ``keep`` limits the carried columns (default: all of ``messages``).
     """
     carried = list(messages.columns if keep is None else keep)
-    parsed = one_object(message_text(F.col(value_col), unescape), READING_SCHEMA)
-    return messages.select(*carried, F.inline(parsed))
+    texts = messages.select(*carried, message_text(F.col(value_col), unescape).alias("_text"))
+    return texts.select(*carried, F.inline(F.array(one_object(F.col("_text"), READING_SCHEMA))))
 
 
 def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c: Column,
@@ -103,4 +104,4 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
 
 def object_map(text: Column) -> Column:
     """The payload as a string map; null unless the text is one JSON object."""
-    return F.get(one_object(text, _ANY_OBJECT), F.lit(0))
+    return one_object(text, _ANY_OBJECT)

@@ -146,35 +146,47 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     (NaN or an infinity), ``usable``; the five add up to ``messages``. Two
     parses per payload: a string map for presence and JSON nulls, and a
     struct of doubles with the time as a variant, which knows its JSON type.
+    Payloads are first counted by how all five fields arrive together.
     """
-    text = message_text(F.col("value"))
+    text = F.col("text")
     typed_fields = "timestamp_utc variant, " + ", ".join(f"{name} double" for name in NUMERIC_FIELDS)
-    parsed = messages.select(
+    parsed = messages.select(message_text(F.col("value")).alias("text")).select(
         object_map(text).alias("obj"),
         F.from_json(text, typed_fields).alias("typed"),
-    ).where(F.col("obj").isNotNull())
+    )
 
     cats = ("absent", "null_value", "wrong_type", "non_finite", "usable")
-    aggs = [F.count(F.lit(1)).alias("messages")]
+    arrival = []
     for name in READING_FIELDS:
-        present = F.map_contains_key("obj", F.lit(name))
+        typed = F.col("typed")[name]
         if name == "timestamp_utc":
-            wrong = F.coalesce(F.schema_of_variant(F.col("typed")[name]) != "STRING", F.lit(True))
+            wrong = F.coalesce(F.schema_of_variant(typed) != "STRING", F.lit(True))
             non_finite = F.lit(False)
         else:
-            typed = F.col("typed")[name]
             wrong = typed.isNull()
             non_finite = ~is_finite(typed)
-        category = (
-            F.when(~present, "absent")
+        arrival.append(
+            F.when(~F.map_contains_key("obj", F.lit(name)), "absent")
             .when(F.col("obj")[name].isNull(), "null_value")
             .when(wrong, "wrong_type")
             .when(non_finite, "non_finite")
             .otherwise("usable")
+            .alias(name)
         )
-        for cat in cats:
-            aggs.append(F.count_if(category == cat).alias(f"{name}|{cat}"))
-    wide = parsed.agg(*aggs)
+    # Other payloads are left uncounted, not filtered out: a filter would parse everything again.
+    together = (
+        parsed.select(F.col("obj").isNotNull().cast("int").alias("is_object"), *arrival)
+        .groupBy(*READING_FIELDS)
+        .agg(F.sum("is_object").alias("messages"))
+    )
+
+    def total(counted: Column, name: str) -> Column:
+        return F.coalesce(F.sum(counted), F.lit(0)).alias(name)
+
+    wide = together.agg(
+        total(F.col("messages"), "messages"),
+        *[total(F.when(F.col(name) == cat, F.col("messages")), f"{name}|{cat}") for name in READING_FIELDS for cat in cats],
+    )
     rows = [
         F.struct(
             F.lit(name).alias("field"),
