@@ -44,7 +44,8 @@ def _sort_key(row):
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{v:.6e}"))
+            # Epochs and sensor ids are large whole numbers and exact; other numbers may differ in their last digits.
+            out.append((1, "nan" if math.isnan(v) else f"{v:.17e}" if v.is_integer() and abs(v) > 1e7 else f"{v:.6e}"))
         elif isinstance(v, tuple):
             out.append((2, repr(_sort_key(v))))
         else:

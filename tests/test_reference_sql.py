@@ -16,6 +16,7 @@ from tests.conftest import data_root
 from thermocline import reference_sql
 from thermocline.plans import (
     csv_reports,
+    history,
     index_jobs,
     model_reports,
     prediction_reports,
@@ -90,6 +91,8 @@ JOBS = {
     "model_error_by_temperature_band": model_reports.model_error_by_temperature_band,
     "model_drift_alerts": model_reports.model_drift_alerts,
     "sensor_daily_coverage": topic_reports.sensor_daily_coverage,
+    "build_reading_history": history.build_reading_history,
+    "unknown_message_fields": topic_reports.unknown_message_fields,
     "topic_backlog": topic_offsets.topic_backlog,
     "score_topics_from_offsets": topic_offsets.score_topics_from_offsets,
 }

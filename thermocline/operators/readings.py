@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocline import reference_sql_parts as _sql
 from thermocline.functions.codec import (
@@ -19,12 +20,14 @@ from thermocline.functions.codec import (
     READING_FIELDS,
     message_text,
     object_map,
+    one_object,
     with_decoded,
 )
 from thermocline.functions.numbers import epoch_to_time, floor_epoch, is_finite, is_nan
 from thermocline.functions.timeparse import DAY_FIRST, MONTH_FIRST, parse_event_time
 
 MESSAGE_KEY = ("topic", "partition", "offset")
+_VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 
 
 def _all(conditions: list[Column]) -> Column:
@@ -198,6 +201,34 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+#: How a variant's type is written, up to its first bracket, and the column that counts it. The rest are numbers.
+_KINDS = {"STRING": "strings", "BOOLEAN": "booleans", "OBJECT": "objects", "ARRAY": "arrays", "VOID": "nulls"}
+
+
+def unknown_message_fields(messages: DataFrame) -> DataFrame:
+    """Every key that decoding ignores, with the types of its values and when it was seen.
+
+    Only top-level keys of payloads that are one JSON object count, each once a
+    message: of a repeated key the last value does.
+    """
+    texts = messages.select("timestamp", message_text(F.col("value")).alias("text"))
+    entries = texts.select("timestamp", F.map_entries(one_object(F.col("text"), _VARIANT_MAP)).alias("entries"))
+    keys = F.transform("entries", lambda entry: entry["key"])
+    unknown = F.filter(
+        "entries",
+        lambda entry, at: ~entry["key"].isin(*READING_FIELDS) & ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+    )
+    kind = F.regexp_extract(F.schema_of_variant("entry.value"), "^[A-Z]+", 0)
+    named = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair]), kind), F.lit("numbers"))
+    seen = entries.select("timestamp", F.explode(unknown).alias("entry")).select(
+        F.col("entry.key").alias("field"), "timestamp", named.alias("kind")
+    )
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in ("strings", "numbers", "booleans", "objects", "arrays", "nulls")]
+    return seen.groupBy("field").agg(
+        F.count(F.lit(1)).alias("messages"), *counts, F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 def time_text_audit(messages: DataFrame) -> DataFrame:
     """Time text against epoch under both day-first and month-first reading.
 
@@ -315,6 +346,22 @@ FROM (SELECT {category} AS c FROM ({_DECODED}) WHERE is_object)"""
 
 MESSAGE_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(_profile_field(n) for n in READING_FIELDS)
 
+UNKNOWN_MESSAGE_FIELDS_SQL = f"""
+WITH keys AS (
+  SELECT unnest(list_distinct(json_keys(t))) AS field, t, "timestamp" AS seen FROM ({_DECODED}) WHERE is_object),
+kinds AS (
+  SELECT field, seen, json_type(json_extract(t, '$."' || field || '"')) AS kind FROM keys
+  WHERE field NOT IN ('timestamp_utc', 'timestamp_epoch', 'temp_f', 'temp_c', 'device_id'))
+SELECT field, count(*) AS messages,
+       count(*) FILTER (WHERE kind = 'VARCHAR') AS strings,
+       count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS numbers,
+       count(*) FILTER (WHERE kind = 'BOOLEAN') AS booleans,
+       count(*) FILTER (WHERE kind = 'OBJECT') AS objects,
+       count(*) FILTER (WHERE kind = 'ARRAY') AS arrays,
+       count(*) FILTER (WHERE kind = 'NULL') AS nulls,
+       {_sql.utc('min(seen)')} AS first_seen, {_sql.utc('max(seen)')} AS last_seen
+FROM kinds GROUP BY field"""
+
 TIME_TEXT_AUDIT_SQL = f"""
 SELECT topic, "partition", "offset", timestamp_utc, epoch_minute, day_first, month_first,
        CASE WHEN day_first = epoch_minute AND month_first = epoch_minute THEN 'both'

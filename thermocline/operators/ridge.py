@@ -28,12 +28,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _TRAIN = "t_"
 _TEST = "h_"
 
 
-def _moments(features: list[str], label: str, cond: Column | None, p: str) -> list[Column]:
+def moment_columns(features: list[str], label: str, cond: Column | None, p: str) -> list[Column]:
+    """Aggregates of the rows that meet ``cond``: their number, means, variances and covariances.
+
+    Names begin with ``p``: ``n``, then ``m`` and ``v`` with ``y`` for the label
+    or a feature's number, ``cy0`` (feature and label) and ``c0_1`` (two features).
+    """
     def v(name: str) -> Column:
         return F.col(name) if cond is None else F.when(cond, F.col(name))
 
@@ -59,7 +65,7 @@ def _cov(p: str, i: int, j: int) -> Column:
     return F.col(f"{p}c{a}_{b}")
 
 
-def _solve(df: DataFrame, k: int, reg_param: Column, p: str = _TRAIN) -> DataFrame:
+def solve(df: DataFrame, k: int, reg_param: Column, p: str = _TRAIN) -> DataFrame:
     """Add ``w0..w{k-1}`` (raw-unit weights) and ``b`` (raw intercept)."""
     sy = F.sqrt(F.col(f"{p}vy"))
     s = [F.sqrt(F.col(f"{p}v{j}")) for j in range(k)]
@@ -105,7 +111,7 @@ def _solve(df: DataFrame, k: int, reg_param: Column, p: str = _TRAIN) -> DataFra
     return df.withColumn("b", intercept).drop(*scratch)
 
 
-def _mean_square_error(k: int, p: str) -> Column:
+def mean_square_error(k: int, p: str = _TRAIN) -> Column:
     """Mean squared error of b + w.x on the rows summarized under prefix ``p``."""
     bias = F.col(f"{p}my") - F.col("b")
     for j in range(k):
@@ -140,9 +146,9 @@ def fit_ridge(
     features = list(features)
     k = len(features)
     train_cond = None if holdout is None else ~holdout
-    aggs = _moments(features, label, train_cond, _TRAIN)
+    aggs = moment_columns(features, label, train_cond, _TRAIN)
     if holdout is not None:
-        aggs += _moments(features, label, holdout, _TEST)
+        aggs += moment_columns(features, label, holdout, _TEST)
     grouped = rows.groupBy(*group_by) if group_by else rows.groupBy()
     moments = grouped.agg(*aggs)
 
@@ -152,7 +158,7 @@ def fit_ridge(
     else:
         moments = moments.withColumn("reg_param", F.explode(F.array(*[F.lit(float(x)) for x in grid])))
 
-    solved = _solve(moments, k, F.col("reg_param"))
+    solved = solve(moments, k, F.col("reg_param"))
     out = [
         *group_by,
         "reg_param",
@@ -162,7 +168,51 @@ def fit_ridge(
         F.col(f"{_TRAIN}my").alias("label_mean"),
         F.col(f"{_TRAIN}n").alias("train_rows"),
         (F.col(f"{_TEST}n") if holdout is not None else F.lit(0).cast("bigint")).alias("test_rows"),
-        F.sqrt(_mean_square_error(k, _TRAIN)).alias("train_rmse"),
-        (F.sqrt(_mean_square_error(k, _TEST)) if holdout is not None else F.lit(None).cast("double")).alias("rmse"),
+        F.sqrt(mean_square_error(k, _TRAIN)).alias("train_rmse"),
+        (F.sqrt(mean_square_error(k, _TEST)) if holdout is not None else F.lit(None).cast("double")).alias("rmse"),
     ]
     return solved.select(*out)
+
+
+def range_columns(features: list[str], label: str, cond: Column | None, p: str) -> list[Column]:
+    """The least (``l``) and greatest (``u``) value of the label and each feature, which ``merged_moments`` needs."""
+    named = {"y": label} | {str(j): name for j, name in enumerate(features)}
+    values = {tag: F.col(name) if cond is None else F.when(cond, F.col(name)) for tag, name in named.items()}
+    return [f(v).alias(f"{p}{x}{tag}") for tag, v in values.items() for x, f in (("l", F.min), ("u", F.max))]
+
+
+def merged_moments(moments: DataFrame, k: int, source: str, target: str, over: WindowSpec | None = None) -> DataFrame:
+    """The moments of several sets of rows taken together, without their rows.
+
+    Each input row holds one set's ``moment_columns`` and ``range_columns`` under
+    the prefix ``source``. With a window ``over``, each row gets those of its
+    frame under ``target`` besides its own; without, all sets give one row.
+    One small row goes to the driver: the overall means, which sums are taken
+    around so that raw epochs and ids keep their precision.
+    """
+    tags = ["y", *map(str, range(k))]
+    n = F.col(f"{source}n")
+    means = moments.agg(*[(F.sum(n * F.col(f"{source}m{t}")) / F.sum(n)).alias(t) for t in tags]).first()
+    away = {t: F.col(f"{source}m{t}") - F.lit(means[t] or 0.0) for t in tags}
+    pairs = {f"v{t}": (t, t) for t in tags} | {f"cy{j}": ("y", str(j)) for j in range(k)}
+    pairs |= {f"c{i}_{j}": (str(i), str(j)) for j in range(k) for i in range(j)}
+    added = {"n": n} | {f"s{t}": n * away[t] for t in tags}
+    added |= {f"q{name}": n * (F.col(f"{source}{name}") + away[a] * away[b]) for name, (a, b) in pairs.items()}
+    totals = {name: F.coalesce(_over(F.sum(value), over), F.lit(0)) for name, value in added.items()}
+    for t in tags:
+        totals |= {f"l{t}": _over(F.min(f"{source}l{t}"), over), f"u{t}": _over(F.max(f"{source}u{t}"), over)}
+    columns = [value.alias(target + name) for name, value in totals.items()]
+    summed = moments.agg(*columns) if over is None else moments.select("*", *columns)
+
+    count = F.nullif(F.col(f"{target}n"), F.lit(0))
+    shift = {t: F.col(f"{target}s{t}") / count for t in tags}
+    merged = {f"{target}m{t}": F.lit(means[t] or 0.0) + shift[t] for t in tags}
+    for name, (a, b) in pairs.items():
+        spread = F.col(f"{target}q{name}") / count - shift[a] * shift[b]
+        same = [F.col(f"{target}l{t}") == F.col(f"{target}u{t}") for t in (a, b)]
+        merged[target + name] = F.when(same[0] | same[1], F.lit(0.0)).otherwise(spread)
+    return summed.withColumns(merged).drop(*[target + name for name in added if name != "n"])
+
+
+def _over(total: Column, window: WindowSpec | None) -> Column:
+    return total if window is None else total.over(window)

@@ -43,6 +43,11 @@ def message_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return readings.message_field_profile(topic_messages(spark, folder))
 
 
+def unknown_message_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key that producers send and decoding ignores, with its types and when it was seen."""
+    return readings.unknown_message_fields(topic_messages(spark, folder))
+
+
 def time_text_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's time text checked against its epoch, read day first and month first."""
     return readings.time_text_audit(topic_messages(spark, folder))

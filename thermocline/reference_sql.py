@@ -10,7 +10,7 @@ the write, compared on the other columns.
 from __future__ import annotations
 
 from thermocline.operators import csv_files, devices, index_sync, predictions, readings, scoring, topic_health, topic_offsets
-from thermocline.plans import csv_reports, sensor_index, training
+from thermocline.plans import csv_reports, history, sensor_index, training
 from thermocline.streaming import monitors
 from thermocline.streaming import scoring as stream_scoring
 
@@ -80,6 +80,8 @@ def all_queries() -> dict[str, str]:
         "model_error_by_temperature_band": scoring.MODEL_ERROR_BY_TEMPERATURE_BAND_SQL,
         "model_drift_alerts": scoring.MODEL_DRIFT_ALERTS_SQL,
         "sensor_daily_coverage": devices.SENSOR_DAILY_COVERAGE_SQL,
+        "build_reading_history": history.BUILD_READING_HISTORY_SQL,
+        "unknown_message_fields": readings.UNKNOWN_MESSAGE_FIELDS_SQL,
         "topic_backlog": topic_offsets.TOPIC_BACKLOG_SQL,
         "score_topics_from_offsets": topic_offsets.SCORE_TOPICS_FROM_OFFSETS_SQL,
     }
