@@ -1,10 +1,11 @@
 """Mix sources to target weights, by blocks of words drawn through pseudorandom permutations.
 
 The words of a source, laid end to end, are cut into blocks of fixed length.
-Each output shard draws how many blocks it takes from every source; the draws
-are multinomial and add up to the source's target. The slots drawn from a source
-are numbered and mapped to blocks by a permutation that is computed, not stored:
-a source passes over its blocks once, in scattered order, before any repeats.
+Each output shard draws how many blocks it takes from every source, by a
+multinomial draw over what the shards before it have left of the targets. The
+slots drawn from a source are numbered and mapped to blocks by a permutation that
+is computed, not stored: a source passes over its blocks once, in scattered
+order, before any repeats.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.llm.running import with_running_total
@@ -25,6 +26,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 BLOCK_WORDS = 128
+#: Sources of few words have shorter blocks, so that they come as near to their targets.
+LEAST_BLOCKS = 64
+SHARDS = 16
 SLOTS_PER_SHARD = 1 << 17
 
 
@@ -70,21 +74,17 @@ def _source_seed(source_no: int, seed: int) -> int:
     return int.from_bytes(hashlib.sha256(f"{seed}:{source_no}".encode()).digest()[:7], "little")
 
 
-def _draw(source_rows: Iterator[pd.DataFrame], shards: int, seed: int) -> Iterator[pd.DataFrame]:
-    """How many of a source's slots each output shard gets, and the number of its first one."""
-    for rows in source_rows:
-        for row in rows.itertuples():
-            rng = np.random.default_rng(_source_seed(row.source_no, seed))
-            drawn = rng.multinomial(row.draws, np.full(shards, 1 / shards))
-            yield pd.DataFrame(
-                {
-                    "source_no": row.source_no,
-                    "blocks": row.blocks,
-                    "shard": np.arange(shards),
-                    "first_slot": np.cumsum(drawn) - drawn,
-                    "drawn": drawn,
-                }
-            )
+def draw_counts(slots: list[int], shards: int, seed: int) -> np.ndarray:
+    """How many slots each shard (row) takes from each source (column); all shards together take ``slots``."""
+    left, rng = np.array(slots, np.int64), np.random.default_rng(seed)
+    drawn = np.zeros((shards, len(slots)), np.int64)
+    for shard in range(shards):
+        size = round(left.sum() / (shards - shard))
+        drawn[shard] = left
+        if 0 < size < left.sum():
+            drawn[shard] = np.minimum(rng.multinomial(size, left / left.sum()), left)
+        left -= drawn[shard]
+    return drawn
 
 
 def _slots(drawn_rows: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
@@ -119,8 +119,9 @@ def mix_plan(
     ``source_no``, ``first`` (of the document), ``begin`` and ``words``.
 
     Sources in code-point order, null last, get ``weights`` in turn. A null
-    text has no words and is never taken. One row per source goes to the
-    driver. Reruns agree; repeated rows are separate documents.
+    text has no words and is never taken; texts of any length are read whole.
+    One row per source and shard goes through the driver. Reruns agree;
+    repeated rows are separate documents.
     """
     spark = documents.sparkSession
     sized = materialize(
@@ -135,37 +136,42 @@ def mix_plan(
     goals = targets([row["size"] for row in found], [weights[i % len(weights)] for i in range(len(found))])
     rows = []
     for number, (row, goal) in enumerate(zip(found, goals, strict=True)):
-        blocks = math.ceil(row["size"] / block_words)
+        length = max(1, min(block_words, row["size"] // LEAST_BLOCKS))
+        blocks = math.ceil(row["size"] / length)
         draws = min(MAX_PASSES * blocks, round(goal * blocks / row["size"])) if blocks else 0
-        rows.append((number, row["source"], row["size"], goal, blocks, draws))
+        rows.append((number, row["source"], row["size"], goal, length, blocks, draws))
     sources = spark.createDataFrame(
-        rows, "source_no int, mixed_source string, source_size long, target double, blocks long, draws long"
+        rows, "source_no int, mixed_source string, source_size long, target double, length long, blocks long, draws long"
     )
 
     same_source = F.col("source").eqNullSafe(F.col("mixed_source"))
-    known = sized.join(sources, same_source).select("doc_id", "size", "source_no", "source_size", "target")
+    known = sized.join(sources, same_source).select("doc_id", "size", "source_no", "source_size", "target", "length")
     laid = materialize(with_running_total(known, "source_no", "doc_id", "size", "first"))
 
-    shards = max(1, math.ceil(sum(row[5] for row in rows) / SLOTS_PER_SHARD))
-    draws = sources.where("draws > 0").select("source_no", "blocks", "draws")
-    drawn = draws.mapInPandas(
-        lambda batches: _draw(batches, shards, seed),
-        "source_no int, blocks long, shard int, first_slot long, drawn long",
-    )
+    shards = max(SHARDS, math.ceil(sum(row[-1] for row in rows) / SLOTS_PER_SHARD))
+    counts = draw_counts([row[-1] for row in rows], shards, seed)
+    firsts = np.cumsum(counts, axis=0) - counts
+    shard, source = np.nonzero(counts)
+    numbers = {
+        "source_no": source, "blocks": np.array([row[-2] for row in rows], np.int64)[source], "shard": shard,
+        "first_slot": firsts[shard, source], "drawn": counts[shard, source],
+    }
+    drawn = spark.createDataFrame(pd.DataFrame(numbers), "source_no int, blocks long, shard int, first_slot long, drawn long")
     slots = drawn.repartition("source_no", "shard").mapInPandas(
         lambda batches: _slots(batches, seed), "source_no int, shard int, slot long, pass int, block long"
     )
-    last = F.floor((F.col("first") + F.col("size") - 1) / block_words)
+    last = F.floor((F.col("first") + F.col("size") - 1) / F.col("length"))
     pieces = (
         laid.where("size > 0")
         .select(
             "source_no",
             "first",
             "size",
-            F.explode(F.sequence(F.floor(F.col("first") / block_words), last)).alias("block"),
+            "length",
+            F.explode(F.sequence(F.floor(F.col("first") / F.col("length")), last)).alias("block"),
         )
-        .withColumn("begin", F.greatest(F.lit(0), F.col("block") * block_words - F.col("first")))
-        .withColumn("end", F.least("size", (F.col("block") + 1) * block_words - F.col("first")))
+        .withColumn("begin", F.greatest(F.lit(0), F.col("block") * F.col("length") - F.col("first")))
+        .withColumn("end", F.least("size", (F.col("block") + 1) * F.col("length") - F.col("first")))
         .select("source_no", "block", "first", "begin", (F.col("end") - F.col("begin")).alias("words"))
     )
     # The slots come from a handful of source rows, so their size would be misjudged and they would be broadcast.
@@ -173,6 +179,34 @@ def mix_plan(
     return laid, taken
 
 
+def _cut(text_column: str, pieces: Column) -> Column:
+    """The texts of some pieces (``begin`` and number of ``words``), with the white space after each word."""
+    words = F.regexp_extract_all(text_column, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    return F.transform(
+        pieces, lambda x: F.array_join(F.slice(words, (x["begin"] + 1).cast("int"), x["words"].cast("int")), "")
+    )
+
+
+def mixed_shards(
+    documents: DataFrame, laid: DataFrame, taken: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The mix by output shard: ``shard``, ``doc_id`` and the ``text`` that the shard takes from the document.
+
+    ``laid`` and ``taken`` are the plan for these documents, whose ids must be unique.
+    """
+    by_shard = taken.groupBy("source_no", "first", "shard").agg(F.array_sort(F.collect_list(F.struct("pass", "begin", "words"))).alias("pieces"))
+    wanted = (
+        by_shard.groupBy("source_no", "first")
+        .agg(F.collect_list(F.struct("shard", "pieces")).alias("shards"))
+        .join(laid.where("size > 0").select("source_no", "first", "doc_id"), ["source_no", "first"])
+        .select(F.col("doc_id").alias("mixed_id"), "shards")
+    )
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    joined = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    cut = F.transform("shards", lambda x: F.struct(x["shard"].alias("shard"), F.array_join(_cut("text", x["pieces"]), " ").alias("text")))
+    return joined.select("doc_id", F.inline(cut)).select("shard", "doc_id", "text")
+
+
 def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The mixed documents, with the columns of the input.
 
@@ -190,15 +224,7 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
             F.when(F.col("words") < F.col("size"), F.col("pieces")).alias("_pieces"),
         )
     )
-    words = F.regexp_extract_all(text_column, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(
-        F.flatten(
-            F.transform(
-                "_pieces", lambda x: F.slice(words, (x["begin"] + 1).cast("int"), x["words"].cast("int"))
-            )
-        ),
-        "",
-    )
+    cut = F.array_join(_cut(text_column, F.col("_pieces")), "")
     joined = documents.join(copies, documents[id_column].eqNullSafe(copies["_mixed_id"]))
     mixed = joined.withColumn(text_column, F.when(F.col("_pieces").isNull(), F.col(text_column)).otherwise(cut))
     if "n_chars" in documents.columns:

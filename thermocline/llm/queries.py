@@ -20,6 +20,7 @@ from thermocline.llm import (
     pseudo_likelihood,
     sharding,
 )
+from thermocline.sources.session import work_folder
 from thermocline.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -29,11 +30,9 @@ GOOD_ENOUGH = 0.3
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are exact copies, which copy stays, and each text's digest."""
-    documents = read_table(spark, folder, "documents")
-    digests = documents.select(
-        "doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256")
-    )
-    return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
+    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_dedup.exact_duplicates(documents, carried=("text_sha256",))
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -71,19 +70,15 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """Every document's shard and slot, with shards of nearly equal bytes and equal texts together."""
-    text = F.col("text")
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-        F.sha2(F.coalesce(text, F.lit("")), 256).alias("content"),
-    )
-    placed = sharding.shard_by_size(rows, shards, "doc_id", "size", "content")
-    return placed.select(
+    """Write the documents as shards of nearly equal bytes, equal texts together, and list what each shard holds."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size")
+    rows = read_table(spark, folder, "documents").select("doc_id", "text", size)
+    placed = sharding.shard_by_size(rows, shards, "doc_id", "size", "text").drop("size")
+    stored = sharding.write_shards(placed, work_folder(spark, "document_shards"))
+    return stored.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size,
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -92,11 +87,12 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes."""
-    laid, taken = mixing.mix_plan(read_table(spark, folder, "documents"))
-    words = taken.groupBy("source_no", "first").agg(F.sum("words").alias("taken"))
-    counted = laid.where("size > 0").join(words, ["source_no", "first"], "left")
-    return counted.unionByName(laid.where("size = 0"), allowMissingColumns=True).select(
+    """Write a weighted mix of the sources as shards, and count the words that it takes of every document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    laid, taken = mixing.mix_plan(documents)
+    mixed = sharding.write_shards(mixing.mixed_shards(documents, laid, taken), work_folder(spark, "mixed_sources"))
+    words = mixed.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("taken"))
+    return laid.join(words, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 

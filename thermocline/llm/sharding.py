@@ -145,3 +145,9 @@ def shard_by_size(
     sharded = united.join(F.broadcast(placed), ["_unit", "_piece"]).drop("_unit", "_piece", "_size")
     one = sharded.withColumn("_one", F.lit(1))
     return with_running_total(one, "shard", id_column, "_one", "slot").drop("_one")
+
+
+def write_shards(rows: DataFrame, path: str) -> DataFrame:
+    """Store placed rows, with all their columns, in one folder per shard; returns them as they are read back."""
+    rows.write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
