@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -179,12 +179,18 @@ def mix_plan(
     return laid, taken
 
 
-def _cut(text_column: str, pieces: Column) -> Column:
-    """The texts of some pieces (``begin`` and number of ``words``), with the white space after each word."""
-    words = F.regexp_extract_all(text_column, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    return F.transform(
-        pieces, lambda x: F.array_join(F.slice(words, (x["begin"] + 1).cast("int"), x["words"].cast("int")), "")
-    )
+def _split_once(text_column: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the text's words, each with the white space after it.
+
+    The words are one element of an array. Inside ``use`` they would otherwise be split off again for every piece.
+    """
+    words = F.split(F.ltrim(F.col(text_column), F.lit(" \t\n\v\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.get(F.transform(F.array(words), use), F.lit(0))
+
+
+def _cut(words: Column, pieces: Column) -> Column:
+    """The texts of some pieces (``begin`` and number of ``words``)."""
+    return F.transform(pieces, lambda x: F.array_join(F.slice(words, (x["begin"] + 1).cast("int"), x["words"].cast("int")), ""))
 
 
 def mixed_shards(
@@ -203,8 +209,11 @@ def mixed_shards(
     )
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     joined = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    cut = F.transform("shards", lambda x: F.struct(x["shard"].alias("shard"), F.array_join(_cut("text", x["pieces"]), " ").alias("text")))
-    return joined.select("doc_id", F.inline(cut)).select("shard", "doc_id", "text")
+
+    def deal(words: Column) -> Column:
+        return F.transform("shards", lambda x: F.struct(x["shard"].alias("shard"), F.array_join(_cut(words, x["pieces"]), " ").alias("text")))
+
+    return joined.select("doc_id", F.inline(_split_once("text", deal))).select("shard", "doc_id", "text")
 
 
 def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
@@ -224,7 +233,7 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
             F.when(F.col("words") < F.col("size"), F.col("pieces")).alias("_pieces"),
         )
     )
-    cut = F.array_join(_cut(text_column, F.col("_pieces")), "")
+    cut = _split_once(text_column, lambda words: F.array_join(_cut(words, F.col("_pieces")), ""))
     joined = documents.join(copies, documents[id_column].eqNullSafe(copies["_mixed_id"]))
     mixed = joined.withColumn(text_column, F.when(F.col("_pieces").isNull(), F.col(text_column)).otherwise(cut))
     if "n_chars" in documents.columns:
