@@ -65,20 +65,6 @@ def winning_writes(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_documents(index: DataFrame, winners: DataFrame, indexed_at: Column | None = None) -> DataFrame:
-    """The index after writing ``winners`` (one row per key) into it.
-
-    Written keys take the winner's values and ``indexed_at``; every other
-    document is kept unchanged, old-format ids included.
-    """
-    stamp = F.current_timestamp() if indexed_at is None else indexed_at
-    written = winners.select(
-        "document_id", "timestamp", "actual_temp_c", "predicted_temp_c", stamp.alias("indexed_at")
-    )
-    untouched = index.select(*INDEX_COLUMNS).join(winners.select("document_id"), "document_id", "left_anti")
-    return untouched.unionByName(written)
-
-
 def snapshot_changes(index: DataFrame, winners: DataFrame) -> DataFrame:
     """What writing ``winners`` changes: 'added' or 'replaced', with old and new values."""
     old = index.select(
