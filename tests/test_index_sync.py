@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from thermocline.operators.index_sync import winning_writes
 from thermocline.plans.index_jobs import seq_cursor_pass, time_cursor_pass
-from thermocline.plans.index_store import create_index, merge_writes, read_index
+from thermocline.plans.index_store import create_index, minute_index, read_index
 from thermocline.sources.session import work_folder
 
 LOG_SCHEMA = "seq bigint, batch_id bigint, timestamp timestamp, actual_temp_c double, predicted_temp_c double"
@@ -61,17 +63,21 @@ def test_seq_cursor_keeps_late_rows(spark):
 
 def test_merge_is_order_independent_and_idempotent(spark):
     log = spark.createDataFrame(POLL_1 + POLL_2, LOG_SCHEMA)
-    stored = spark.createDataFrame([], INDEX_SCHEMA + ", seq bigint")
-    late_first = merge_writes(merge_writes(stored, winning_writes(log.where("seq > 3"))), winning_writes(log.where("seq <= 3")))
-    in_order = merge_writes(merge_writes(stored, winning_writes(log.where("seq <= 3"))), winning_writes(log.where("seq > 3")))
-    twice = merge_writes(in_order, winning_writes(log))
+    table = minute_index("unused")
+
+    def merge(stored, rows):
+        return table.current(stored.unionByName(winning_writes(rows).withColumn("indexed_at", F.current_timestamp())))
+
+    stored = spark.createDataFrame([], table.schema)
+    late_first = merge(merge(stored, log.where("seq > 3")), log.where("seq <= 3"))
+    in_order = merge(merge(stored, log.where("seq <= 3")), log.where("seq > 3"))
+    twice = merge(in_order, log)
     cols = ["document_id", "seq", "actual_temp_c"]
     assert sorted(late_first.select(cols).collect()) == sorted(in_order.select(cols).collect()) == sorted(twice.select(cols).collect())
 
 
 def test_upsert_rewrites_only_touched_days(spark):
     import glob
-    import os
 
     from thermocline.plans.index_store import upsert_index
 
@@ -83,11 +89,17 @@ def test_upsert_rewrites_only_touched_days(spark):
     ]
     create_index(spark.createDataFrame(docs, INDEX_SCHEMA), path)
     local = path.replace("file:", "")
-    untouched = {f: os.path.getmtime(f) for f in glob.glob(f"{local}/day=2022-04-01/*.parquet")}
+
+    def files(day):
+        return set(glob.glob(f"{local}/data/*/day={day}/*.parquet"))
+
+    untouched, rewritten = files("2022-04-01"), files("2022-04-02")
     writes = spark.createDataFrame([(7, 3, dt.datetime(2022, 4, 2, 9, 5), 9.0, 9.1)], LOG_SCHEMA)
     upsert_index(spark, path, winning_writes(writes))
     after = {r["document_id"]: r for r in read_index(spark, path).collect()}
     assert after["2022-04-02T09:05:00.000Z"]["actual_temp_c"] == 9.0
     assert after["2022-04-02 09:05:00"]["actual_temp_c"] == 2.5
     assert after["2022-04-01T09:05:00.000Z"]["indexed_at"] == dt.datetime(2022, 4, 1, 9, 6)
-    assert {f: os.path.getmtime(f) for f in glob.glob(f"{local}/day=2022-04-01/*.parquet")} == untouched
+    assert len(untouched) == 1 and files("2022-04-01") == untouched
+    # Written once, next to the files of the earlier snapshot.
+    assert len(files("2022-04-02")) == len(rewritten) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from thermocline.operators.model import LinearModel
-from thermocline.plans.sensor_index import create_sensor_index, upsert_sensor_index
+from thermocline.plans.sensor_index import create_sensor_index, sensor_index, upsert_sensor_index
 from thermocline.plans.topic_offsets import score_new_messages
 
 # Made-up readings for the test.
@@ -40,6 +40,6 @@ def test_sensors_of_one_minute_stay_apart(spark, tmp_path):
     writes = [(minute, 1, None, 5.0, 8), (minute, 1, 4.0, 4.0, 7), (minute, 2, 6.0, 6.0, 1), (None, 2, 0.0, 0.0, 9)]
     for _ in range(2):
         upsert_sensor_index(spark, path, spark.createDataFrame(writes, columns + ", seq long"))
-        rows = spark.read.parquet(path).select("timestamp", "device_id", "actual_temp_c", "predicted_temp_c").collect()
+        rows = sensor_index(path).read(spark).select("timestamp", "device_id", "actual_temp_c", "predicted_temp_c").collect()
         assert {tuple(r) for r in rows} == {(minute, 1, None, 5.0), (minute, 2, 6.0, 6.0), (next_day, 1, 2.0, 2.0)}
         assert len(rows) == 3

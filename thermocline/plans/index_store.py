@@ -1,16 +1,10 @@
-"""Storage of the serving index and the sync cursor.
+"""Storage of the minute-keyed serving index and of the sync cursor.
 
-The index is a parquet table partitioned by the date that each document id starts with.
-An upsert rewrites only the dates it touches: the touched partitions are
-read (partition pruning), merged with the new documents, staged in a work
-folder, and then written back with dynamic partition overwrite. Staging
-means the job never overwrites files it is still reading. One writer at a
-time may upsert a given index.
-
-Each stored document also keeps the ``seq`` of the write that produced it
-(null for documents loaded from elsewhere). A write replaces a document only
-when its ``seq`` is higher, so applying the same or older writes again, in any
-order or after a replayed micro-batch, changes nothing.
+The index is a keyed table: an upsert writes the dates that it touches and then
+switches to the new snapshot at once. Each stored document keeps the ``seq`` of
+the write that produced it (null for documents loaded from elsewhere). A write
+replaces a document only when its ``seq`` is higher, so applying the same or
+older writes again, in any order or after a replayed micro-batch, changes nothing.
 
 The cursor is a one-row table (``tracking_column``, ``last_value``,
 ``last_seq``, ``updated_at``), written only after the index write succeeded.
@@ -25,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermocline.operators.index_sync import INDEX_COLUMNS
-from thermocline.sources.session import work_folder
+from thermocline.sources.keyed_table import KeyedTable
 
 STATE_SCHEMA = T.StructType(
     [
@@ -35,10 +29,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("updated_at", T.TimestampType()),
     ]
 )
-_DAY = "day"
-
-
-_STORED = (*INDEX_COLUMNS, "seq")
 STORED_SCHEMA = T.StructType(
     [
         T.StructField("document_id", T.StringType()),
@@ -47,78 +37,30 @@ STORED_SCHEMA = T.StructType(
         T.StructField("predicted_temp_c", T.DoubleType()),
         T.StructField("indexed_at", T.TimestampType()),
         T.StructField("seq", T.LongType()),
-        T.StructField(_DAY, T.DateType()),
     ]
 )
+# The date that the id starts with: a stored timestamp may be null or differ, and the id is what a write replaces.
+_ID_DAY = "try_cast(substring(document_id, 1, 10) as date)"
 
 
-def _id_day():
-    """The date in a document id. A stored timestamp may be null or differ, the id is what a write replaces."""
-    return F.substring("document_id", 1, 10).try_cast("date")
-
-
-def _dated(index: DataFrame) -> DataFrame:
-    if "seq" not in index.columns:
-        index = index.withColumn("seq", F.lit(None).cast("bigint"))
-    return index.select(*_STORED).withColumn(_DAY, _id_day())
-
-
-def _write_partitions(df: DataFrame, path: str, dynamic: bool = False, by_day: bool = True) -> None:
-    # A day holds at most one document per minute, so one task per day is cheap
-    # and leaves one file per touched day. Staged data already has one file per
-    # day and is written back as it is read.
-    writer = (df.repartition(_DAY) if by_day else df).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(_DAY).parquet(path)
+def minute_index(path: str) -> KeyedTable:
+    """The index at ``path``: one document per id, the one written last."""
+    return KeyedTable(path, STORED_SCHEMA, ("document_id",), ("seq",), _ID_DAY)
 
 
 def create_index(index: DataFrame, path: str) -> None:
     """Store documents as a new index table at ``path``."""
-    _write_partitions(_dated(index), path)
-
-
-def merge_writes(stored: DataFrame, winners: DataFrame, indexed_at=None) -> DataFrame:
-    """Stored documents after applying ``winners``; the higher ``seq`` wins per document."""
-    stamp = F.current_timestamp() if indexed_at is None else indexed_at
-    writes = winners.select(
-        "document_id", "timestamp", "actual_temp_c", "predicted_temp_c", stamp.alias("indexed_at"), "seq"
-    )
-    both = stored.select(*_STORED).unionByName(writes)
-    rank = F.coalesce(F.col("seq"), F.lit(-(2**63)))
-    best = F.max_by(F.struct(*[c for c in _STORED if c != "document_id"]), rank).alias("_d")
-    return both.groupBy("document_id").agg(best).select(
-        "document_id", *[F.col(f"_d.{c}").alias(c) for c in _STORED if c != "document_id"]
-    )
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    minute_index(path).create(index.withColumn("seq", F.lit(None).cast("bigint")))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The index documents stored at ``path``."""
-    return _stored(spark, path).select(*INDEX_COLUMNS)
+    return minute_index(path).read(spark).select(*INDEX_COLUMNS)
 
 
 def upsert_index(spark: SparkSession, path: str, winners: DataFrame) -> None:
     """Write ``winners`` (one row per document key) into the index at ``path``."""
-    # Winners hold one row per key and are read twice (dates, merge): keep them.
-    winners = winners.persist()
-    try:
-        # The touched dates are few (one per calendar day in the pass), so they
-        # are listed on the driver and pruned statically from the stored table.
-        days = [r[0] for r in winners.select(_id_day()).distinct().collect()]
-        if not days:
-            return
-        stored = _stored(spark, path)
-        touched = stored.where(F.col(_DAY).isin(days))
-        merged = _dated(merge_writes(touched, winners))
-        staging = work_folder(spark, "index_staging")
-        _write_partitions(merged, staging)
-        _write_partitions(_stored(spark, staging), path, dynamic=True, by_day=False)
-    finally:
-        winners.unpersist()
+    minute_index(path).upsert(spark, winners.withColumn("indexed_at", F.current_timestamp()))
 
 
 def write_state(spark: SparkSession, path: str, tracking_column: str, last_value: dt.datetime | None,

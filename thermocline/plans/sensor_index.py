@@ -1,59 +1,46 @@
 """A serving index with one document per event minute and sensor.
 
-Sensors that report in the same minute keep separate documents. The index is
-partitioned by event date; an upsert rewrites only the dates it touches. One
-writer at a time may upsert a given index.
+Sensors that report in the same minute keep separate documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocline import reference_sql_parts as _sql
 from thermocline.sources import tables
-from thermocline.sources.session import materialize, use_utc, work_folder
+from thermocline.sources.keyed_table import KeyedTable
+from thermocline.sources.session import use_utc, work_folder
 
 KEYS = ("timestamp", "device_id")
-VALUES = ("actual_temp_c", "predicted_temp_c", "indexed_at", "seq")
-SCHEMA = (
-    "timestamp timestamp, device_id bigint, actual_temp_c double, predicted_temp_c double, "
-    "indexed_at timestamp, seq bigint, day date"
+SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("device_id", T.LongType()),
+        T.StructField("actual_temp_c", T.DoubleType()),
+        T.StructField("predicted_temp_c", T.DoubleType()),
+        T.StructField("indexed_at", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+    ]
 )
 
 
-def _write(documents: DataFrame, path: str, overwrite_mode: str = "static") -> None:
-    # Rebalancing gives a small date one file and lets a large one have several.
-    dated = documents.withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
-    dated.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy("day").parquet(path)
-
-
-def newest_documents(documents: DataFrame) -> DataFrame:
-    """Per minute and sensor the document with the highest ``seq``; one without a ``seq`` yields to any other."""
-    newest = F.max_by(F.struct(*VALUES), F.coalesce("seq", F.lit(-(2**63)))).alias("newest")
-    return documents.groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
+def sensor_index(path: str) -> KeyedTable:
+    """The index at ``path``: one document per minute and sensor, the one with the highest ``seq``."""
+    return KeyedTable(path, SCHEMA, KEYS, ("seq",), "to_date(timestamp)")
 
 
 def create_sensor_index(documents: DataFrame, path: str) -> None:
-    """Store documents as a new index at ``path``."""
-    _write(documents.withColumn("seq", F.lit(None).cast("bigint")).select(*KEYS, *VALUES), path)
+    """Store documents as a new index at ``path``; they yield to any write."""
+    sensor_index(path).create(documents.withColumn("seq", F.lit(None).cast("bigint")))
 
 
 def upsert_sensor_index(spark: SparkSession, path: str, predictions: DataFrame) -> None:
-    """Write predictions into the index; the highest ``seq`` of a minute and sensor wins.
-
-    Rows without a timestamp or a sensor are skipped. Writing the same rows
-    again changes nothing but ``indexed_at``.
-    """
+    """Write predictions into the index; rows without a timestamp or a sensor are skipped."""
     writes = predictions.where("timestamp is not null and device_id is not null")
-    written = materialize(newest_documents(writes.withColumn("indexed_at", F.current_timestamp())))
-    days = [row[0] for row in written.select(F.to_date("timestamp")).distinct().collect()]
-    if not days:
-        return
-    touched = spark.read.schema(SCHEMA).parquet(path).where(F.col("day").isin(days)).drop("day")
-    staging = work_folder(spark, "sensor_index_staging")
-    newest_documents(touched.unionByName(written)).write.parquet(staging)
-    _write(spark.read.parquet(staging), path, "dynamic")
+    sensor_index(path).upsert(spark, writes.withColumn("indexed_at", F.current_timestamp()))
 
 
 def upsert_index_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +49,7 @@ def upsert_index_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "upsert_index_by_sensor")
     create_sensor_index(tables.read_table(spark, folder, tables.SENSOR_INDEX), path)
     upsert_sensor_index(spark, path, tables.read_table(spark, folder, tables.SENSOR_PREDICTIONS))
-    return spark.read.schema(SCHEMA).parquet(path).drop("seq", "day")
+    return sensor_index(path).read(spark).drop("seq")
 
 
 # Reference SQL (DuckDB) for the job above, without the time of the write.
