@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from thermocline.operators import readings
-from thermocline.plans.csv_reports import publish_counts, replay_messages
+from thermocline.plans.csv_reports import publish, replay_messages
 from thermocline.plans.topic_reports import encode_clean_messages
-from thermocline.sources.topic import TOPIC_SCHEMA
+from thermocline.sources.session import work_folder
+from thermocline.sources.topic import TOPIC_SCHEMA, write_messages
 
 reading = st.tuples(
     st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2099, 12, 31)).map(lambda d: d.replace(second=0, microsecond=0)),
@@ -59,8 +61,9 @@ def test_replay_messages(spark):
     assert first["timestamp_epoch"] == 1652106071 and isinstance(first["timestamp_epoch"], int)
     assert first["device_id"] == 4.40213e15 and first["timestamp_utc"] == "5/9/2022 14:21"
     assert json.loads(out[1]["value"])["temp_c"] is None
-    counts = {r["writer"]: r["messages"] for r in publish_counts(replay_messages(df)).collect()}
-    assert counts == {0: 2, 1: 1, None: 3}
+    target = work_folder(spark, "published")
+    assert publish(replay_messages(df), partial(write_messages, target=target)) == {0: 2, 1: 1, None: 3}
+    assert sorted(r["value"] for r in spark.read.text(target).collect()) == sorted(r["value"] for r in out)
 
 
 def test_infinite_values_are_bare_tokens(spark):

@@ -20,6 +20,7 @@ from thermocline.plans import (
     index_jobs,
     model_reports,
     prediction_reports,
+    replay,
     sensor_index,
     topic_offsets,
     topic_reports,
@@ -65,6 +66,8 @@ JOBS = {
     "index_snapshot_changes": index_jobs.index_snapshot_changes,
     "score_messages_batch": model_reports.score_messages_batch,
     "score_reading_stream": scoring.score_reading_stream,
+    "score_stream_with_model_updates": scoring.score_stream_with_model_updates,
+    "replay_files_to_index": replay.replay_files_to_index,
     "score_with_epoch_time": scoring.score_with_epoch_time,
     "evaluate_model_versions": model_reports.evaluate_model_versions,
     "residual_outliers": model_reports.residual_outliers,

@@ -27,7 +27,11 @@ def test_second_run_scores_only_what_arrived_since(spark, tmp_path):
 
     stored = spark.read.parquet(f"{tmp_path}/1")
     assert {tuple(r) for r in stored.collect()} == {("a", 0, 10), ("b", 0, 1), ("c", 0, 3)}
-    score_new_messages(first.union(messages(("b", 1))), stored, model, f"{tmp_path}/out", f"{tmp_path}/2")
+    # The second attempt stands for a run after one whose offsets were lost.
+    for attempt in (2, 3):
+        score_new_messages(first.union(messages(("b", 1))), stored, model, f"{tmp_path}/out", f"{tmp_path}/{attempt}")
+        assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    score_new_messages(first, spark.read.parquet(f"{tmp_path}/3"), model, f"{tmp_path}/out", f"{tmp_path}/4")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 

@@ -69,8 +69,8 @@ def message_text(value: Column, unescape: bool = True) -> Column:
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value", unescape: bool = True,
-                 keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Append the five decoded reading fields to ``messages``.
+                 keep: tuple[str, ...] | None = None, schema: T.StructType = READING_SCHEMA) -> DataFrame:
+    """Append the decoded fields of ``schema`` (the five of a reading) to ``messages``.
 
     The JSON is parsed once: the struct is flattened with ``inline`` so the
     optimizer cannot copy ``from_json`` into every later predicate.
@@ -78,16 +78,17 @@ def with_decoded(messages: DataFrame, value_col: str = "value", unescape: bool =
     """
     carried = list(messages.columns if keep is None else keep)
     texts = messages.select(*carried, message_text(F.col(value_col), unescape).alias("_text"))
-    return texts.select(*carried, F.inline(F.array(one_object(F.col("_text"), READING_SCHEMA))))
+    return texts.select(*carried, F.inline(F.array(one_object(F.col("_text"), schema))))
 
 
 def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c: Column,
-                   device_id: Column) -> Column:
-    """One JSON object with the five reading keys, nulls written explicitly.
+                   device_id: Column, *more: Column) -> Column:
+    """One JSON object with the five reading keys and those of ``more``, nulls written explicitly.
 
     Spark's JSON writer quotes non-finite doubles; the numeric fields get the
     bare ``Infinity`` / ``-Infinity`` / ``NaN`` tokens instead, which the
-    decoder reads back.
+    decoder reads back. A backslash before a slash is written as a code, as the
+    decoder takes the pair itself for an escaped slash.
     """
     text = F.to_json(
         F.struct(
@@ -96,9 +97,11 @@ def encode_reading(timestamp_text: Column, epoch: Column, temp_f: Column, temp_c
             temp_f.alias("temp_f"),
             temp_c.alias("temp_c"),
             device_id.alias("device_id"),
+            *more,
         ),
         {"ignoreNullFields": "false"},
     )
+    text = F.replace(text, F.lit("\\\\/"), F.lit("\\u005c/"))
     return F.regexp_replace(text, '"(timestamp_epoch|temp_f|temp_c|device_id)":"(-?Infinity|NaN)"', '"$1":$2')
 
 

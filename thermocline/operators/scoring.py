@@ -49,6 +49,32 @@ def score_messages_batch(messages: DataFrame, model: LinearModel, pattern: str =
     )
 
 
+def score_with_models_in_use(messages: DataFrame, models: list[LinearModel], pattern: str = DAY_FIRST) -> DataFrame:
+    """Score every clean message with the newest model trained at or before its broker time.
+
+    Of models trained at the same time, the highest version counts. A message that
+    arrived before every model keeps its row, without version and prediction.
+    """
+    clean = clean_readings(messages.withColumnRenamed("timestamp", "arrived"), pattern, (*MESSAGE_KEY, "arrived"))
+    trained = sorted((m for m in models if m.trained_at), key=lambda m: (m.trained_at, m.model_version), reverse=True)
+    version, prediction = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    if trained:
+        since = [F.col("arrived") >= F.lit(m.trained_at).cast("timestamp") for m in trained]
+        version = F.when(since[0], F.lit(trained[0].model_version))
+        prediction = F.when(since[0], trained[0].prediction())
+        for model, applies in zip(trained[1:], since[1:], strict=True):
+            version = version.when(applies, F.lit(model.model_version))
+            prediction = prediction.when(applies, model.prediction())
+    return clean.select(
+        *MESSAGE_KEY,
+        "timestamp",
+        "device_id",
+        F.col("temp_c").alias("actual_temp_c"),
+        prediction.alias("predicted_temp_c"),
+        version.cast("bigint").alias("model_version"),
+    )
+
+
 def with_residual(valid: DataFrame, model: LinearModel) -> DataFrame:
     """Add the model's ``prediction`` and ``residual`` (temp_c minus prediction)."""
     return valid.withColumn("prediction", model.prediction()).withColumn(
@@ -281,3 +307,13 @@ t AS (
 SELECT device_id, make_timestamp(h * 3600 * 1000000) AS hour, rows, sqrt(sse / rows) AS rmse,
        t_rows AS trailing_rows, sqrt(t_sse / t_rows) AS trailing_rmse, sqrt(sse / rows) / sqrt(t_sse / t_rows) AS ratio
 FROM t WHERE rows >= 5 AND t_rows IS NOT NULL AND sqrt(sse / rows) / sqrt(t_sse / t_rows) > 2.0"""
+
+# Each model applies until the next one was trained.
+SCORE_STREAM_WITH_MODEL_UPDATES_SQL = f"""
+SELECT topic, "partition", "offset", {_sql.parse_time('timestamp_utc')} AS "timestamp", device_id, temp_c AS actual_temp_c,
+       CASE WHEN m.model_version IS NOT NULL THEN {_sql.model_prediction()} END AS predicted_temp_c, m.model_version
+FROM ({_sql.decoded_messages()}) AS d
+LEFT JOIN (SELECT *, lead(trained_at) OVER (ORDER BY trained_at, model_version) AS until
+           FROM model_versions WHERE trained_at IS NOT NULL) AS m
+  ON d."timestamp" >= m.trained_at AND (m.until IS NULL OR d."timestamp" < m.until)
+WHERE {_sql.COMPLETE} AND {_sql.parse_time('timestamp_utc')} IS NOT NULL"""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline import reference_sql_parts as _sql
 from thermocline.functions.timeparse import DAY_FIRST, parse_event_time
 from thermocline.operators import csv_files
+from thermocline.operators.model import LinearModel
 from thermocline.operators.readings import complete_reading
 from thermocline.operators.sequences import rank_in_group
 from thermocline.plans.common import csv_lines, store
@@ -42,9 +45,13 @@ def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.csv_file_summary(csv_lines(spark, folder))
 
 
-def score_csv_rows(lines: DataFrame, model, pattern: str = DAY_FIRST) -> DataFrame:
+def score_csv_rows(lines: DataFrame, model: LinearModel, pattern: str = DAY_FIRST) -> DataFrame:
     """Predictions for the kept rows of uploaded files, keyed by file and line."""
-    rows = csv_files.parse_reading_lines(lines)
+    return score_rows(csv_files.parse_reading_lines(lines), model, pattern)
+
+
+def score_rows(rows: DataFrame, model: LinearModel, pattern: str = DAY_FIRST) -> DataFrame:
+    """Predictions for the complete readings among ``rows`` whose time text parses, keyed by file and line."""
     kept = rows.where(complete_reading()).withColumn("timestamp", parse_event_time(F.col("timestamp_utc"), pattern))
     return kept.where(F.col("timestamp").isNotNull()).select(
         "file_name",
@@ -78,23 +85,27 @@ def replay_messages(lines: DataFrame, writers: int = WRITERS,
     return csv_files.encode_typed_lines(dealt, schemas, carry=("writer",))
 
 
-def publish_counts(messages: DataFrame) -> DataFrame:
-    """Messages per writer and in total (writer null)."""
-    return messages.rollup("writer").agg(F.count(F.lit(1)).alias("messages"))
+def publish(messages: DataFrame, send: Callable[[DataFrame], None], writers: int = WRITERS) -> dict[int | None, int]:
+    """Send every message; returns how many each writer sent, and under None how many in total.
+
+    The messages are counted while they are written, not by reading them again.
+    """
+    sent = Observation("published")
+    by_writer = [F.count_if(F.col("writer") == writer).alias(str(writer)) for writer in range(writers)]
+    send(messages.observe(sent, F.count(F.lit(1)).alias("total"), *by_writer).select("value"))
+    counts = sent.get
+    return {None: counts["total"]} | {writer: counts[str(writer)] for writer in range(writers)}
 
 
 def publish_replay_files(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the topic from replay files: write every message, then report counts.
 
-    Messages are staged as a table first, so the topic write and the counts
-    read the same rows; a failed write raises and fails the job.
+    Messages are staged as a table first, which is returned; a failed write
+    raises and fails the job.
     """
     outbox = store(replay_messages(csv_lines(spark, folder)), spark, "replay_outbox")
-    write_messages(outbox.select("value"), work_folder(spark, "replay_topic"))
-    counts = store(publish_counts(outbox), spark, "publish_counts")
-    for row in counts.collect():
-        who = "total" if row["writer"] is None else f"writer {row['writer']}"
-        log.info("published %s messages (%s)", row["messages"], who)
+    for writer, count in publish(outbox, partial(write_messages, target=work_folder(spark, "replay_topic"))).items():
+        log.info("published %s messages (%s)", count, "total" if writer is None else f"writer {writer}")
     return outbox
 
 

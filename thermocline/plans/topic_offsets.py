@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermocline.operators import topic_offsets
 from thermocline.operators.model import LinearModel
@@ -24,17 +25,20 @@ def topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_messages(messages: DataFrame, offsets: DataFrame, model: LinearModel, predictions_path: str,
                        offsets_path: str) -> None:
-    """Append predictions for the unread messages, then store the offsets to go on from.
+    """Add predictions for the unread messages, then store the offsets to go on from.
 
     The new offsets are fixed first, so messages that arrive during the run are
     left to the next one. ``offsets_path`` gets a new table and must not be
-    where ``offsets`` is read from. A run that fails between the two writes is
-    scored again by the next.
+    where ``offsets`` is read from. Each run has a folder of its own, named for
+    the offsets that it starts from: if a run fails before its offsets are
+    stored, the next one starts from the same and replaces what it left.
     """
     unread = topic_offsets.unread_messages(messages, offsets)
     ahead = materialize(topic_offsets.advance_offsets(unread, offsets))
     scored = score_messages_batch(topic_offsets.messages_before(unread, ahead), model).drop("model_version")
-    tables.write_table(scored, predictions_path, mode="append")
+    # The total grows with every message that is read, so no two finished runs share it.
+    start = offsets.select("topic", "partition", "next_offset").distinct().agg(F.sum("next_offset")).first()[0] or 0
+    tables.write_table(scored, f"{predictions_path}/start={start}")
     tables.write_table(ahead, offsets_path, mode="errorifexists")
 
 
@@ -43,4 +47,4 @@ def score_topics_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     messages, offsets = _site_topics(spark, folder)
     root = work_folder(spark, "score_topics_from_offsets")
     score_new_messages(messages, offsets, current_model(spark, folder), f"{root}/predictions", f"{root}/offsets")
-    return spark.read.parquet(f"{root}/predictions")
+    return spark.read.parquet(f"{root}/predictions").drop("start")

@@ -10,7 +10,7 @@ the write, compared on the other columns.
 from __future__ import annotations
 
 from thermocline.operators import csv_files, devices, index_sync, predictions, readings, scoring, topic_health, topic_offsets
-from thermocline.plans import csv_reports, history, sensor_index, training
+from thermocline.plans import csv_reports, history, replay, sensor_index, training
 from thermocline.streaming import monitors
 from thermocline.streaming import scoring as stream_scoring
 
@@ -54,6 +54,7 @@ def all_queries() -> dict[str, str]:
         "index_snapshot_changes": index_sync.INDEX_SNAPSHOT_CHANGES_SQL,
         "score_messages_batch": scoring.SCORE_MESSAGES_BATCH_SQL,
         "score_reading_stream": scoring.SCORE_READING_STREAM_SQL,
+        "score_stream_with_model_updates": scoring.SCORE_STREAM_WITH_MODEL_UPDATES_SQL,
         "score_with_epoch_time": scoring.SCORE_WITH_EPOCH_TIME_SQL,
         "evaluate_model_versions": scoring.EVALUATE_MODEL_VERSIONS_SQL,
         "residual_outliers": scoring.RESIDUAL_OUTLIERS_SQL,
@@ -83,6 +84,7 @@ def all_queries() -> dict[str, str]:
         "build_reading_history": history.BUILD_READING_HISTORY_SQL,
         "unknown_message_fields": readings.UNKNOWN_MESSAGE_FIELDS_SQL,
         "topic_backlog": topic_offsets.TOPIC_BACKLOG_SQL,
+        "replay_files_to_index": replay.REPLAY_FILES_TO_INDEX_SQL,
         "score_topics_from_offsets": topic_offsets.SCORE_TOPICS_FROM_OFFSETS_SQL,
     }
 

@@ -76,6 +76,13 @@ def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int = F
     return _normalize(table_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger))
 
 
+def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The messages that ``write_messages`` stored in a folder, as a stream; only ``value`` is known."""
+    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(path)
+    unknown = [F.lit(None).alias(name) for name in TOPIC_SCHEMA.names if name != "value"]
+    return _normalize(lines.select("value", *unknown))
+
+
 def write_in_broker_order(messages: DataFrame, path: str) -> None:
     """Store topic rows as files in broker-time order, which ``folder_stream`` then keeps.
 

@@ -7,6 +7,8 @@ micro-batch costs one pass over its messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +19,9 @@ from thermocline.functions.codec import READING_FIELDS
 from thermocline.functions.numbers import floor_epoch, is_finite
 from thermocline.functions.timeparse import DAY_FIRST
 from thermocline.operators import scoring as _scoring_sql
-from thermocline.operators.model import LinearModel, load_model
+from thermocline.operators.model import LinearModel, load_all_models, load_model
 from thermocline.operators.readings import MESSAGE_KEY, decode_messages
-from thermocline.operators.scoring import score_clean_readings
+from thermocline.operators.scoring import score_clean_readings, score_with_models_in_use
 from thermocline.plans.common import model_versions
 from thermocline.sources import tables
 from thermocline.sources.session import use_utc, work_folder
@@ -34,6 +36,18 @@ PREDICTION_SCHEMA = T.StructType(
         T.StructField("predicted_temp_c", T.DoubleType()),
     ]
 )
+VERSIONED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("device_id", T.DoubleType()),
+        T.StructField("actual_temp_c", T.DoubleType()),
+        T.StructField("predicted_temp_c", T.DoubleType()),
+        T.StructField("model_version", T.LongType()),
+    ]
+)
 TAP_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -141,6 +155,21 @@ def start_scoring_to_log(messages: DataFrame, model: LinearModel, log_path: str,
     return start(score_stream(messages, model), log_writer(log_path), checkpoint, trigger=trigger)
 
 
+def start_scoring_with_model_updates(messages: DataFrame, models: Callable[[], DataFrame], predictions_path: str,
+                                     checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """The scoring stream that takes newly saved models into use while it runs.
+
+    ``models`` reads the model table; it is called for every micro-batch. Each
+    message gets the newest model trained before it arrived, so how messages
+    are dealt to micro-batches changes nothing.
+    """
+
+    def score(batch: DataFrame) -> DataFrame:
+        return score_with_models_in_use(batch, load_all_models(models()))
+
+    return start(messages, batch_folder_writer(predictions_path, score), checkpoint, trigger=trigger)
+
+
 def start_scoring_with_tap(messages: DataFrame, tap_source: DataFrame, model: LinearModel, root: str,
                            trigger: str | None = "5 seconds", tap_trigger: str | None = "10 seconds"):
     """Start the scoring stream and, beside it, the raw payload tap as its own query.
@@ -186,6 +215,14 @@ def score_stream_to_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.select("seq", "batch_id", "timestamp", "actual_temp_c", "predicted_temp_c")
 
 
+def score_stream_with_model_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic and score each message with the model that was in use when it arrived."""
+    root = work_folder(spark, "score_stream_with_model_updates")
+    run_to_end(start_scoring_with_model_updates(_topic_stream(spark, folder), lambda: model_versions(spark, folder),
+                                                f"{root}/predictions", f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/predictions", VERSIONED_SCHEMA).select(*VERSIONED_SCHEMA.names)
+
+
 def raw_payload_tap(spark: SparkSession, folder: str) -> DataFrame:
     """A second, independent stream on the topic showing raw payloads and their parsed fields."""
     root = work_folder(spark, "raw_payload_tap")
