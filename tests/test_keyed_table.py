@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import types as T
 
 from thermocline.sources.keyed_table import KeyedTable
 from thermocline.sources.session import work_folder
@@ -13,7 +12,6 @@ COLUMNS = "site string, day_text string, value double, version bigint, writer st
 
 def _table(spark, name: str) -> KeyedTable:
     schema = spark.createDataFrame([], COLUMNS).schema
-    assert isinstance(schema, T.StructType)
     return KeyedTable(work_folder(spark, name), schema, ("site", "day_text"), ("version", "writer"), "try_cast(day_text as date)")
 
 

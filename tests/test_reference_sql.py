@@ -22,6 +22,7 @@ from thermocline.plans import (
     prediction_reports,
     replay,
     sensor_index,
+    temperature_tables,
     topic_offsets,
     topic_reports,
     training,
@@ -68,6 +69,8 @@ JOBS = {
     "score_reading_stream": scoring.score_reading_stream,
     "score_stream_with_model_updates": scoring.score_stream_with_model_updates,
     "replay_files_to_index": replay.replay_files_to_index,
+    "build_temperature_aggregations": temperature_tables.build_temperature_aggregations,
+    "gap_free_sensor_series": temperature_tables.gap_free_sensor_series,
     "score_with_epoch_time": scoring.score_with_epoch_time,
     "evaluate_model_versions": model_reports.evaluate_model_versions,
     "residual_outliers": model_reports.residual_outliers,

@@ -24,6 +24,12 @@ _MODULES = (
     "thermocline.plans.model_reports",
     "thermocline.plans.prediction_reports",
     "thermocline.plans.index_jobs",
+    "thermocline.plans.sensor_index",
+    "thermocline.plans.topic_offsets",
+    "thermocline.plans.history",
+    "thermocline.plans.retraining",
+    "thermocline.plans.replay",
+    "thermocline.plans.temperature_tables",
     "thermocline.streaming.scoring",
     "thermocline.streaming.monitors",
     "thermocline.streaming.index",

@@ -10,7 +10,7 @@ the write, compared on the other columns.
 from __future__ import annotations
 
 from thermocline.operators import csv_files, devices, index_sync, predictions, readings, scoring, topic_health, topic_offsets
-from thermocline.plans import csv_reports, history, replay, sensor_index, training
+from thermocline.plans import csv_reports, history, replay, sensor_index, temperature_tables, training
 from thermocline.streaming import monitors
 from thermocline.streaming import scoring as stream_scoring
 
@@ -85,6 +85,8 @@ def all_queries() -> dict[str, str]:
         "unknown_message_fields": readings.UNKNOWN_MESSAGE_FIELDS_SQL,
         "topic_backlog": topic_offsets.TOPIC_BACKLOG_SQL,
         "replay_files_to_index": replay.REPLAY_FILES_TO_INDEX_SQL,
+        "build_temperature_aggregations": temperature_tables.BUILD_TEMPERATURE_AGGREGATIONS_SQL,
+        "gap_free_sensor_series": temperature_tables.GAP_FREE_SENSOR_SERIES_SQL,
         "score_topics_from_offsets": topic_offsets.SCORE_TOPICS_FROM_OFFSETS_SQL,
     }
 
