@@ -9,10 +9,10 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ SPLIT_PATTERN = (
 )
 #: Texts longer than this many characters are encoded in parts.
 PART_CHARS = 200_000
+#: Results are handed on once they take this many bytes.
+SLICE_BYTES = 1 << 20
 #: The end of a run of letters or digits always ends a piece of the split pattern.
 SAFE_BOUNDARY = re.compile(r"[^\W_](?=[\W_])")
 #: White space as the split pattern knows it.
@@ -65,6 +67,24 @@ def encode_text(coder, text: str | None) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
+def in_slices(batches: Iterator[pa.Array], convert: Callable, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Convert every value to bytes, handing results on after about ``slice_bytes`` of them.
+
+    Spark's batches are cut by rows, so those of long texts are large; a worker
+    holds one of them, but never all of its results.
+    """
+    for batch in batches:
+        held, size = [], 0
+        for value in batch:
+            held.append(convert(value.as_py()))
+            size += len(held[-1] or b"")
+            if size >= slice_bytes:
+                yield pa.array(held, pa.binary())
+                held, size = [], 0
+        if held:
+            yield pa.array(held, pa.binary())
+
+
 class BytePairCodec:
     """Columns that encode texts and decode token ids with one rank file.
 
@@ -76,23 +96,17 @@ class BytePairCodec:
         with open(rank_file, "rb") as file:
             ranks = spark.sparkContext.broadcast(file.read())
 
-        @F.pandas_udf("binary")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("binary")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = encoding(ranks.value, pattern)
-            for texts in batches:
-                yield pd.Series([encode_text(coder, text) for text in texts], dtype=object)
+            return in_slices(batches, lambda text: encode_text(coder, text))
 
-        @F.pandas_udf("binary")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("binary")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = encoding(ranks.value, pattern)
-            for packed in batches:
-                yield pd.Series(
-                    [
-                        None if ids is None else coder.decode_bytes(np.frombuffer(ids, "<u4").tolist())
-                        for ids in packed
-                    ],
-                    dtype=object,
-                )
+            return in_slices(
+                batches, lambda ids: None if ids is None else coder.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+            )
 
         self._encode, self._decode = encode, decode
 
