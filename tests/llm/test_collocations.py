@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from thermocline.llm.collocations import chunks, mine_collocations, uncovered
+from thermocline.llm.collocations import _parse, chunks, mine_collocations, uncovered
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -77,6 +78,13 @@ def test_chunks_hold_every_phrase_once():
         assert Counter({tuple(w.replace(b"\x1c", b"w") for w in key): n for key, n in found.items()}) == expected
 
 
+def test_chunks_are_handed_on_before_they_fill_a_worker():
+    texts = [". ".join(f"w{n} x" for n in range(at, at + 100)) for at in range(0, 150_000, 100)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    found = list(_parse(iter([batch]), 4))
+    assert sum(len(part) for part in found) == 150_000 and max(len(part) for part in found) < 60_000
+
+
 def test_phrases_inside_longer_ones_are_left_out(spark):
     phrases = spark.createDataFrame([("en", "a b", 3), ("en", "a b c", 2), ("de", "a b", 3), ("de", "x a b", 3)], "lang string, phrase string, f long")
     assert {(row["lang"], row["phrase"]) for row in uncovered(phrases).collect()} == {("en", "a b"), ("en", "a b c"), ("de", "x a b")}

@@ -33,8 +33,9 @@ MIN_COUNT = 100
 TOP = 2000
 #: Pieces of more words are cut where one of them has a checksum divisible by this.
 LONG_PIECE = 32
-#: Chunks that a task holds before it hands them on.
-CHUNKS_HELD = 500_000
+#: Distinct chunks, and phrases, that a task holds before it hands them on. Spark adds up what it gets twice.
+CHUNKS_HELD = 50_000
+PHRASES_HELD = 250_000
 #: Bits of the filter for frequent word pairs and triples. A fuller filter costs time, not results.
 FILTER_BITS = 27
 
@@ -147,7 +148,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_w
                 found = zip((row + rows[begins]).tolist(), starts[begins].tolist(), ends[begins + words - 1].tolist(), strict=True)
                 for chunk, start, end in found:
                     counts[langs[chunk], text[start:end]] += times[chunk]
-            if len(counts) > CHUNKS_HELD:
+            if len(counts) > PHRASES_HELD:
                 yield counted()
                 counts.clear()
     yield counted()
