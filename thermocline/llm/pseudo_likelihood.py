@@ -35,6 +35,8 @@ EMBEDDED, HIDDEN = 16, 32
 ROUNDS = 2
 STEP_ROWS = 512
 SCORE_ROWS = 512
+#: The exponential of a logit of this size, of either sign, is a normal 32-bit number.
+SAFE_LOGIT = 60
 
 _SHAPES = {
     "embedding": (CLASSES + 1, EMBEDDED),
@@ -121,47 +123,63 @@ def windows(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 
 
+def output_layer(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """The weights that turn a hidden layer, followed by a one, into a logit for each class."""
+    return np.vstack([weights["outer"], weights["outer_bias"]])
+
+
+def class_logits(hidden: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """Logits whose exponentials are finite. No part of the hidden layer exceeds one, so only steep weights need a shift."""
+    logits = hidden @ layer
+    if np.abs(layer).sum(axis=0).max() > SAFE_LOGIT:
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
 def log_probabilities(weights: dict[str, np.ndarray], padded: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Log probability of the token at each place, given its neighbours alone."""
     # What a class adds to the hidden layer depends only on where it stands, so it is looked up.
     parts = [weights["embedding"] @ inner for inner in np.split(weights["inner"], 2 * REACH)]
+    parts[0] += weights["inner_bias"]
+    layer, ones = output_layer(weights), np.ones(CLASSES, np.float32)
     out = np.empty(len(place), np.float64)
     for at in range(0, len(place), SCORE_ROWS):
         here = place[at : at + SCORE_ROWS]
-        seen = weights["inner_bias"] + parts[0][padded[here + NEIGHBOURS[0]]]
+        hidden = np.ones((len(here), HIDDEN + 1), np.float32)
+        seen = parts[0].take(padded[here + NEIGHBOURS[0]], axis=0)
         for part, offset in zip(parts[1:], NEIGHBOURS[1:], strict=True):
-            seen += part[padded[here + offset]]
-        logits = np.tanh(seen, out=seen) @ weights["outer"]
-        logits += weights["outer_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
+            seen += part.take(padded[here + offset], axis=0)
+        np.tanh(seen, out=hidden[:, :HIDDEN])
+        logits = class_logits(hidden, layer)
         own = logits[np.arange(len(here)), padded[here]]
-        out[at : at + len(here)] = own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+        out[at : at + len(here)] = own - np.log(np.exp(logits, out=logits) @ ones)
     return out
 
 
 def train(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], padded: np.ndarray, place: np.ndarray, rate: float) -> None:
     """Improve the weights in place by adaptive gradient steps over the tokens at ``place``."""
     ones = np.ones(CLASSES, np.float32)
+    cells = np.arange(weights["embedding"].size).reshape(-1, EMBEDDED)
     for at in range(0, len(place), STEP_ROWS):
         here = place[at : at + STEP_ROWS]
         around = padded[here[:, None] + NEIGHBOURS]
-        seen = weights["embedding"][around].reshape(len(here), -1)
-        hidden = np.tanh(seen @ weights["inner"] + weights["inner_bias"])
-        error = hidden @ weights["outer"]
-        error += weights["outer_bias"]
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= (error @ ones)[:, None] * len(here)
-        error[np.arange(len(here)), padded[here]] -= 1 / len(here)
-        back = (error @ weights["outer"].T) * (1 - hidden**2)
-        cells = (around.reshape(-1, 1) * EMBEDDED + np.arange(EMBEDDED)).ravel()
-        embedding = np.bincount(cells, (back @ weights["inner"].T).ravel(), weights["embedding"].size)
+        seen = weights["embedding"].take(around, axis=0).reshape(len(here), -1)
+        hidden = np.ones((len(here), HIDDEN + 1), np.float32)
+        np.tanh(seen @ weights["inner"] + weights["inner_bias"], out=hidden[:, :HIDDEN])
+        # Each row of errors is left too large by its sum of exponentials; the narrow hidden layer makes up for it.
+        error = class_logits(hidden, output_layer(weights))
+        sums = np.exp(error, out=error) @ ones
+        error[np.arange(len(here)), padded[here]] -= sums
+        scale = (1 / (sums * len(here)))[:, None]
+        hidden = hidden[:, :HIDDEN]
+        back = (error @ weights["outer"].T) * scale * (1 - hidden**2)
+        embedding = np.bincount(cells.take(around, axis=0).ravel(), (back @ weights["inner"].T).ravel(), cells.size)
         gradients = {
             "embedding": embedding.reshape(-1, EMBEDDED).astype(np.float32),
             "inner": seen.T @ back,
             "inner_bias": back.sum(axis=0),
-            "outer": hidden.T @ error,
-            "outer_bias": error.sum(axis=0),
+            "outer": (error.T @ (hidden * scale)).T,
+            "outer_bias": scale[:, 0] @ error,
         }
         for name, gradient in gradients.items():
             squares[name] += gradient**2
