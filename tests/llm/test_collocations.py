@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from thermocline.llm.collocations import _parse, chunks, mine_collocations, uncovered
+from thermocline.llm.collocations import _count_phrases, _parse, chunks, mine_collocations, uncovered
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -85,6 +87,14 @@ def test_chunks_are_handed_on_before_they_fill_a_worker():
     assert sum(len(part) for part in found) == 150_000 and max(len(part) for part in found) < 60_000
 
 
+def test_each_word_gives_one_phrase_at_most():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "chunk": ["a b ç d e f", "g h i"], "over": pa.array([2, 0], pa.int32()), "times": [3, 1]})
+    all_frequent = SimpleNamespace(value=np.full(1, 2**64 - 1, np.uint64))
+    found = [tuple(row.values()) for part in _count_phrases(iter([batch]), all_frequent, 6, 5) for row in part.to_pylist()]
+    begun = [("en", "a b ç d e", 3), ("en", "b ç d e f", 3), ("en", "ç d e f", 3), ("en", "d e f", 3)]
+    assert found == [*begun, ("de", "g h i", 1), ("de", "h i", 1)]
+
+
 def test_phrases_inside_longer_ones_are_left_out(spark):
     phrases = spark.createDataFrame([("en", "a b", 3), ("en", "a b c", 2), ("de", "a b", 3), ("de", "x a b", 3)], "lang string, phrase string, f long")
     assert {(row["lang"], row["phrase"]) for row in uncovered(phrases).collect()} == {("en", "a b"), ("en", "a b c"), ("de", "x a b")}

@@ -9,7 +9,9 @@ belong to the next chunk.
 
 Phrases are counted only where all their word pairs and triples are frequent.
 These are counted by hash first, which can let through a rare phrase but never
-lose a frequent one; what is let through is counted by its text.
+lose a frequent one; what is let through is counted by its text. For that, each
+word gives one row at most, the longest such phrase that begins there; once equal
+ones are added up, each counts for the shorter phrases that it begins with.
 """
 
 from __future__ import annotations
@@ -33,9 +35,10 @@ MIN_COUNT = 100
 TOP = 2000
 #: Pieces of more words are cut where one of them has a checksum divisible by this.
 LONG_PIECE = 32
-#: Distinct chunks, and phrases, that a task holds before it hands them on. Spark adds up what it gets twice.
+#: Distinct chunks that a task holds before it hands them on. Spark adds up what it gets twice.
 CHUNKS_HELD = 50_000
-PHRASES_HELD = 250_000
+#: Phrases that a task hands on at once.
+PHRASES_HELD = 100_000
 #: Bits of the filter for frequent word pairs and triples. A fuller filter costs time, not results.
 FILTER_BITS = 27
 
@@ -114,44 +117,36 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_pydict({"hash": found[begins].view(np.int64), "times": times[row + rows[begins]]})
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of two and more words whose pairs and triples are all frequent."""
-    counts: Counter[tuple[str, bytes]] = Counter()
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts from each start to its end in UTF-8 bytes."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    found = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(found)).cast(pa.string())
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(
-            {
-                "lang": pa.array([lang for lang, _ in counts], pa.string()),
-                "phrase": pa.array([phrase for _, phrase in counts], pa.binary()).cast(pa.string()),
-                "times": pa.array(list(counts.values()), pa.int64()),
-            }
-        )
 
+def _count_phrases(batches: Iterator[pa.RecordBatch], frequent, bits: int, max_words: int) -> Iterator[pa.RecordBatch]:
+    """The longest phrase that begins at each word and whose pairs and triples are all frequent, from two words on."""
     for batch in batches:
-        times, over, langs = batch.column("times").to_pylist(), batch.column("over").to_numpy(), batch.column("lang").to_pylist()
+        over = batch.column("over").to_numpy()
         for row, data, offsets, first, rows, hashes in _hashed(batch):
             slots = np.stack(hashes) & np.uint64((1 << bits) - 1)
             pairs, triples = (frequent.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
-            ends = np.append(np.flatnonzero(data == ord(" ")), offsets[1:])
-            ends.sort()
-            starts = np.append(np.flatnonzero(data == ord(" ")) + 1, offsets[:-1])
-            starts.sort()
-            text, place = data.tobytes(), np.arange(len(rows))
+            spaces = np.flatnonzero(data == ord(" "))
+            starts, ends = np.sort(np.append(spaces + 1, offsets[:-1])), np.sort(np.append(spaces, offsets[1:]))
             last, own = first[1:][rows], (first[1:] - over[row : row + len(first) - 1])[rows]
-            going = place < own
+            begins = np.flatnonzero(np.arange(len(rows)) < own)
+            size = np.ones(len(rows), np.int64)
             for words in range(2, max_words + 1):
-                begins = np.flatnonzero(going[: len(going) - words + 1])
-                known = pairs[begins] if words == 2 else triples[begins + words - 3]
-                begins = begins[(begins + words <= last[begins]) & known]
-                going = np.zeros(len(rows), bool)
-                going[begins] = True
-                found = zip((row + rows[begins]).tolist(), starts[begins].tolist(), ends[begins + words - 1].tolist(), strict=True)
-                for chunk, start, end in found:
-                    counts[langs[chunk], text[start:end]] += times[chunk]
-            if len(counts) > PHRASES_HELD:
-                yield counted()
-                counts.clear()
-    yield counted()
+                begins = begins[begins + words <= last[begins]]
+                begins = begins[pairs[begins] if words == 2 else triples[begins + words - 3]]
+                size[begins] = words
+            found = np.flatnonzero(size > 1)
+            for at in range(0, len(found), PHRASES_HELD):
+                begins = found[at : at + PHRASES_HELD]
+                chunk = batch.select(["lang", "times"]).take(pa.array(row + rows[begins]))
+                phrases = _slices(data, starts[begins], ends[begins + size[begins] - 1])
+                yield pa.RecordBatch.from_pydict({"lang": chunk["lang"], "phrase": phrases, "times": chunk["times"]})
 
 
 def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, bits: int = FILTER_BITS) -> DataFrame:
@@ -168,9 +163,14 @@ def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, max_word
     frequent = np.zeros(1 << (bits - 6), np.uint64)
     frequent[filled["part"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
     shared = spark.sparkContext.broadcast(frequent)
-    counted = dictionary.mapInArrow(
-        lambda batches: _count_phrases(batches, shared, bits, max_words), "lang string, phrase string, times long"
+    longest = (
+        dictionary.mapInArrow(lambda batches: _count_phrases(batches, shared, bits, max_words), "lang string, phrase string, times long")
+        .groupBy("lang", "phrase")
+        .agg(F.sum("times").alias("times"))
     )
+    words = F.split("phrase", " ")
+    begun = F.transform(F.sequence(F.lit(2), F.size(words)), lambda count: _part(words, F.lit(1), count))
+    counted = longest.select("lang", F.explode(begun).alias("phrase"), "times")
     return counted.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).where(F.col("f") >= min_count)
 
 
